@@ -4,6 +4,7 @@ None of these depends on `spark.sql.session.timeZone`.
 """
 
 import zoneinfo
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column
@@ -54,26 +55,31 @@ def weekday_name(weekday: Column) -> Column:
     return F.get(F.lit(list(WEEKDAYS)), weekday)
 
 
-def local_date(ts: Column | str, zone: Column) -> Column:
-    """The date on the clocks of `zone`; null without a zone."""
-    return utc_date(F.from_utc_timestamp(ts, zone))
+def wall_clock(ts: Column | str, zone: Column, common_zones: Sequence[str] = ()) -> Column:
+    """The instant whose UTC date and hour are those on the clocks of `zone`; null without a zone.
+
+    Spark parses a zone that comes from a column anew for every row, but a literal one only once.
+    Rows in one of `common_zones` take that several times faster way.
+    """
+    quick = [F.when(zone == name, F.from_utc_timestamp(ts, name)) for name in common_zones]
+    return F.coalesce(*quick, F.from_utc_timestamp(ts, zone))
 
 
-def local_hour(ts: Column | str, zone: Column) -> Column:
-    """The hour on the clocks of `zone`; null without a zone."""
-    return utc_hour(F.from_utc_timestamp(ts, zone))
+def local_date(ts: Column | str, zone: Column) -> Column:
+    """The date on the clocks of `zone`; null without a zone."""
+    return utc_date(wall_clock(ts, zone))
 
 
 def local_iso_text(ts: Column | str, zone: Column) -> Column:
     """An instant as local ISO 8601 text, such as 2026-04-01T10:00:00.000000+05:30."""
-    shifted = F.from_utc_timestamp(ts, zone)
-    wall_clock = F.timestamp_add(
+    shifted = wall_clock(ts, zone)
+    zoneless = F.timestamp_add(
         "MICROSECOND", F.unix_micros(shifted), F.lit("1970-01-01").cast("timestamp_ntz")
     )
     minutes = ((F.unix_seconds(shifted) - F.unix_seconds(ts)) / 60).cast("int")
     return F.format_string(
         "%s.%06d%s%02d:%02d",
-        F.translate(F.substring(wall_clock.cast("string"), 1, 19), " ", "T"),
+        F.translate(F.substring(zoneless.cast("string"), 1, 19), " ", "T"),
         F.pmod(F.unix_micros(ts), F.lit(1_000_000)),
         F.when(minutes < 0, "-").otherwise("+"),
         F.floor(F.abs(minutes) / 60),

@@ -3,13 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from queuelens.functions.clock import parse_day, valid_zone
+from queuelens.functions.clock import parse_day, valid_zone, wall_clock
 from queuelens.settings import TIERS
 from queuelens.sources.tables import Tables
 
 DEFAULT_OPERATOR = "Independent"
 SHEET_KEY = ["sheet_park", "sheet_ride"]
 
+# Most branches that an expression on every measurement is unrolled into.
+MOST_BRANCHES = 16
+
 
 def operator_name() -> Column:
     """The `operator` column; parks without one are independent."""
@@ -37,8 +40,34 @@ def event_on(day: Column) -> Column:
 
     The short list travels with the park's other attributes, which saves a join to a calendar.
     """
-    covering = F.filter("events", lambda event: day.between(event.first_day, event.last_day))
-    return F.get(covering, 0).event_name
+    return F.get(F.filter("events", lambda event: _covers(event, day)), 0).event_name
+
+
+def measurement_event(tables: Tables, day: Column) -> Column:
+    """`event_on` for large inputs.
+
+    A lambda takes its stage out of generated code, so short lists are searched place by place.
+    """
+    longest = tables.read("park_config").agg(F.max(F.array_size("eventos"))).first()[0]
+    if not longest or longest > MOST_BRANCHES:
+        return event_on(day)
+    events = [F.get("events", place) for place in range(longest)]
+    return F.coalesce(*(F.when(_covers(event, day), event.event_name) for event in events))
+
+
+def measurement_clock(tables: Tables) -> Column:
+    """The `wall_clock` of `ts` in the park's `timezone`, made quick for the commonest zones."""
+    zones = with_clock(tables.read("park_config").withColumn("timezone", _zone()))
+    common = zones.groupBy("timezone").count().orderBy(F.desc("count"), "timezone")
+    return wall_clock("ts", F.col("timezone"), [row.timezone for row in common.take(MOST_BRANCHES)])
+
+
+def _covers(event: Column, day: Column) -> Column:
+    return day.between(event.first_day, event.last_day)
+
+
+def _zone() -> Column:
+    return valid_zone(F.col("timezone"))
 
 
 def configured_parks(tables: Tables) -> DataFrame:
@@ -48,7 +77,7 @@ def configured_parks(tables: Tables) -> DataFrame:
         "entity_id",
         "country",
         "continent",
-        valid_zone(F.col("timezone")).alias("timezone"),
+        _zone().alias("timezone"),
         operator_name().alias("operator"),
         usable_events().alias("events"),
     )

@@ -48,7 +48,7 @@ def export_tier_template(
     )
     sheet = with_place(rides, [F.desc("avg_wait_min"), "ride_name"], within=["park_name"])
     path = write_csv(sheet.orderBy("park_name", "place"), f"{warehouse.output}/tier_template")
-    return read_csv(spark, path, SHEET).fillna("", ["park_name", "ride_name"])
+    return read_csv(spark, path, SHEET)
 
 
 def _corrected(sheet: DataFrame, corrections: Mapping[str, int]) -> DataFrame:

@@ -47,9 +47,14 @@ def named_days(tables: Tables) -> DataFrame:
 
 
 def report_cells(waits: DataFrame, rides: DataFrame, days: DataFrame) -> DataFrame:
-    """Cells per ride and hour, from which every part of a report follows."""
+    """Cells per ride and hour, from which every part of a report follows.
+
+    A ride has at most 24 cells a day, however often it is measured. They are grouped by park-day
+    once, so that the parts need no shuffles of their own.
+    """
     hours = days.select(*DAY, "opening_time", "closing_time")
-    return day_cells(waits, rides, hours, "ride_id", "ride_name", "tier", "utc_hour")
+    cells = day_cells(waits, rides, hours, "ride_id", "ride_name", "tier", "utc_hour")
+    return cells.repartition(*DAY)
 
 
 def compose_reports(cells: DataFrame, days: DataFrame) -> DataFrame:

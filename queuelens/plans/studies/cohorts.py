@@ -6,15 +6,16 @@ whole history of the parks whose local time is known, without outliers and witho
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from queuelens.functions.clock import local_hour, utc_date, utc_hour, utc_weekday, weekday_name
+from queuelens.functions.clock import utc_date, utc_hour, utc_weekday, weekday_name
 from queuelens.operators.distributions import highest_median
 from queuelens.operators.joins import join_lookup
 from queuelens.plans.dimensions import (
     configured_directory,
-    event_on,
+    measurement_clock,
+    measurement_event,
     ride_directory,
     with_clock,
     with_sheet_tier,
@@ -43,9 +44,9 @@ def typical(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("wait_time") <= TYPICAL_LIMIT)
 
 
-def park_hour() -> Column:
-    """The hour of `ts` in the park's own `timezone`."""
-    return local_hour("ts", F.col("timezone"))
+def with_local_hour(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Add the hour of `ts` in the park's own `timezone`."""
+    return rows.withColumn("local_hour", utc_hour(measurement_clock(tables)))
 
 
 def as_weighted(rows: DataFrame) -> DataFrame:
@@ -105,9 +106,11 @@ def distinct_rows(tables: Tables, *carry: str, any_status: bool = False) -> Data
     else:
         waits = waits.where(F.col("status") == OPERATING)
     directory = with_clock(_directory(tables, True, "tier" in carry))
-    rows = join_lookup(waits, directory, "ride_id").withColumns(
-        {"local_hour": park_hour(), "event_name": event_on(utc_date("ts"))}
-    )
+    rows = join_lookup(waits.withColumn("utc_date", utc_date("ts")), directory, "ride_id")
+    if "local_hour" in carry:
+        rows = with_local_hour(rows, tables)
+    if "event_name" in carry:
+        rows = rows.withColumn("event_name", measurement_event(tables, F.col("utc_date")))
     return as_weighted(rows.select(*reading, *carry).distinct())
 
 

@@ -6,7 +6,7 @@ They need no configuration, so they also cover the parks that have none.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from queuelens.functions.clock import local_hour
+from queuelens.functions.clock import utc_hour
 
 # The zone that stands for each continent; any other continent uses UTC.
 CONTINENT_ZONES = {
@@ -25,7 +25,10 @@ DEFAULT_HOURS = (9, 22)
 def with_continent_clock(rows: DataFrame) -> DataFrame:
     """Add `clock_hour`, the hour on the park's continent, and whether it is `usually_open`."""
     continent, hour = F.col("continent"), F.col("clock_hour")
-    zones = [F.when(continent == name, zone) for name, zone in CONTINENT_ZONES.items()]
+    clocks = [
+        F.when(continent == name, F.from_utc_timestamp("ts", zone))
+        for name, zone in CONTINENT_ZONES.items()
+    ]
     usual = [F.when(continent == name, hour.between(*span)) for name, span in USUAL_HOURS.items()]
-    clocked = rows.withColumn("clock_hour", local_hour("ts", F.coalesce(*zones, F.lit("UTC"))))
+    clocked = rows.withColumn("clock_hour", utc_hour(F.coalesce(*clocks, "ts")))
     return clocked.withColumn("usually_open", F.coalesce(*usual, hour.between(*DEFAULT_HOURS)))

@@ -3,10 +3,10 @@
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuelens.functions.clock import weekday_name
+from queuelens.functions.clock import utc_weekday, weekday_name
 from queuelens.functions.ratios import percent
 from queuelens.operators.distributions import describe, row_count, tally_sets
 from queuelens.operators.ranking import top, with_place
@@ -15,12 +15,11 @@ from queuelens.plans.studies.cohorts import (
     OUTLIER_LIMIT,
     RECENT_DAYS,
     as_weighted,
-    park_hour,
     plausible,
     recent_counts,
     recent_rows,
+    with_local_hour,
 )
-from queuelens.session import materialize
 from queuelens.settings import AS_OF
 from queuelens.sources.tables import Source, open_tables, open_warehouse
 
@@ -42,9 +41,9 @@ def column_profile(
     spark: SparkSession, source: Source, *, as_of: datetime = AS_OF, days: int = RECENT_DAYS
 ) -> DataFrame:
     """Give the type, the nulls and the exact number of distinct values of each analysis column."""
-    rows = recent_rows(open_tables(spark, source), as_of, days, clock=True)
-    tallies = tally_sets(rows.withColumn("local_hour", park_hour()), *PROFILED_COLUMNS)
-    return reduce(DataFrame.unionByName, map(_profile, tallies))
+    tables = open_tables(spark, source)
+    rows = with_local_hour(recent_rows(tables, as_of, days, clock=True), tables)
+    return reduce(DataFrame.unionByName, map(_profile, tally_sets(rows, *PROFILED_COLUMNS)))
 
 
 def _profile(rows: DataFrame) -> DataFrame:
@@ -62,25 +61,20 @@ def _profile(rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
-def _readings(rows: DataFrame, *carry: str) -> DataFrame:
-    """One row per reading, with `n` as the number of times it was saved."""
-    copies = rows.groupBy(*READING, *carry).agg(F.count("*").alias("copies"))
-    return as_weighted(copies).withColumn("n", F.col("copies")).drop("copies")
-
-
 def quality_report(
     spark: SparkSession, source: Source, *, as_of: datetime = AS_OF, days: int = RECENT_DAYS
 ) -> DataFrame:
     """Count the outliers among recent measurements, and every other defect among the rest."""
     rows = recent_rows(open_tables(spark, source), as_of, days, clock=True)
-    readings = _readings(rows.withColumn("no_clock", F.col("timezone").isNull()), "no_clock")
+    no_clock = F.col("timezone").isNull().alias("no_clock")
+    readings = rows.groupBy(*READING, no_clock).agg(F.count("*").alias("n"))
     kept = F.col("wait_time") <= OUTLIER_LIMIT
     defects = {
         "negative_waits": F.col("wait_time") < 0,
         "null_status": F.col("status").isNull(),
         "null_events": F.col("evento").isNull(),
         "empty_events": F.col("evento") == "",
-        "weekday_mismatches": ~F.col("weekday").eqNullSafe(weekday_name(F.col("dayofweek"))),
+        "weekday_mismatches": ~F.col("weekday").eqNullSafe(weekday_name(utc_weekday("ts"))),
         "no_local_hour": F.col("no_clock"),
     }
     return readings.agg(
@@ -146,10 +140,10 @@ def clean_waits(
     `parks_without_timezone` and `sparse_parks`. The clean `weekday` is that of the UTC day.
     """
     warehouse = open_warehouse(spark, source, output)
-    rows = recent_rows(warehouse, as_of, days, clock=True).withColumn("local_hour", park_hour())
-    readings = materialize(_readings(rows, "country", "continent", "local_hour"))
+    rows = with_local_hour(recent_rows(warehouse, as_of, days, clock=True), warehouse)
     kept = F.col("wait_time") <= limit
-    clean = readings.where(kept).select(
+    readings = rows.where(kept).select(*READING, "country", "continent", "local_hour").distinct()
+    clean = as_weighted(readings).select(
         "park_name",
         "country",
         "continent",
@@ -163,22 +157,23 @@ def clean_waits(
         "wait_time",
         F.coalesce(F.nullif(F.trim("evento"), F.lit("")), F.lit(NO_EVENT)).alias("evento"),
     )
-    summary = readings.agg(
-        row_count().alias("rows_read"),
-        row_count(~kept).alias("outliers_removed"),
-        (row_count(kept) - F.count_if(kept)).alias("duplicates_removed"),
-        F.count_if(kept).alias("rows_kept"),
+    clean = warehouse.replaced("clean_waits").write(clean)
+    rows_kept = clean.agg(F.count("*")).scalar()
+    summary = (
+        recent_counts(warehouse, as_of, days, "wait_time")
+        .agg(row_count().alias("rows_read"), row_count(~kept).alias("outliers_removed"))
+        .withColumn("duplicates_removed", F.col("rows_read") - F.col("outliers_removed") - rows_kept)
+        .withColumn("rows_kept", rows_kept)
     )
     no_clock = clean.where(F.col("local_hour").isNull()).groupBy("park_name")
-    stored = warehouse.publish(
+    warehouse.publish(
         {
-            "clean_waits": clean,
             "cleaning_summary": summary,
             "parks_without_timezone": no_clock.agg(F.count("*").alias("n_rows")),
             "sparse_parks": _days_per_park(clean).where("sparse").drop("sparse"),
         }
     )
-    return stored["clean_waits"].read()
+    return clean
 
 
 def unmatched_keys(spark: SparkSession, source: Source) -> DataFrame:
@@ -231,7 +226,7 @@ def unmatched_keys(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _problem_rows(facts: DataFrame, subject: str, problems: dict) -> DataFrame:
+def _problem_rows(facts: DataFrame, subject: str, problems: dict[str, Column]) -> DataFrame:
     found = F.array(*(F.when(applies, name) for name, applies in problems.items()))
     return facts.select(
         F.explode(F.array_compact(found)).alias("problem"),

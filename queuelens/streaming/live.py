@@ -50,7 +50,8 @@ def with_verdict(polls: DataFrame, tables: Tables) -> DataFrame:
         .otherwise("open")
     )
     return (
-        join_lookup(polls, with_clock(feed_parks(tables)), "entity_id", "left")
+        join_lookup(polls, feed_parks(tables), "entity_id", "left")
+        .withColumn("park_name", F.when(configured, F.col("park_name")))
         .withColumn("local_date", local_date("polled_at", F.col("timezone")))
         .withColumn("evento", F.when(configured, or_empty(event_on(F.col("local_date")))))
         .join(hours, ["park_id", "local_date"], "left")

@@ -20,6 +20,11 @@ _ISO_DAY = r"^\d{4}-\d{2}-\d{2}\z"
 _ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)\z"
 
 
+def instant_literal(micros: int | None) -> Column:
+    """An instant that was fetched as `unix_micros`, which no zone can shift on the way."""
+    return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
 def utc_date(ts: Column | str) -> Column:
     """The UTC date of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / SECONDS_PER_DAY).cast("int"))

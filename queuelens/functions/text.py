@@ -5,6 +5,9 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# File names may have 255 bytes, and escaping can triple a name's length.
+LONGEST_FOLDER_BYTES = 80
+
 
 def or_empty(text: Column | str) -> Column:
     """`text`, with null as the empty string."""
@@ -41,6 +44,12 @@ def profile_name(park_name: Column | str) -> Column:
     return F.translate(park_name, " /'.", "__")
 
 
+def folder_name(name: Column) -> Column:
+    """`name`, or its start and a digest if a file system could refuse it as too long."""
+    abridged = F.concat_ws("-", F.substring(name, 1, 20), F.md5(name))
+    return F.when(F.octet_length(name) > LONGEST_FOLDER_BYTES, abridged).otherwise(name)
+
+
 def backup_name(park_name: Column | str) -> Column:
     """The name of a park's backup folder: spaces and slashes as "_"."""
     return F.translate(park_name, " /", "__")

@@ -21,17 +21,18 @@ def top_per_group(
 ) -> DataFrame:
     """The first `k` rows of each group, numbered from 1. `order` must leave no ties.
 
-    Up to a threshold for `k`, Spark itself trims each group before the shuffle. Beyond it, the
-    share of a group that each input partition holds is trimmed in a step of its own.
+    Up to a threshold for `k`, Spark itself trims each group before the shuffle. Beyond it, a
+    group is salted, and its parts are trimmed in a step of their own.
     """
 
     def first_rows(frame: DataFrame, *group: str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return frame.withColumn(name, place).where(F.col(name) <= k)
 
-    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        shares = rows.withColumn("_share", F.spark_partition_id())
-        rows = first_rows(checkpoint(shares), *keys, "_share").drop("_share")
+    conf = rows.sparkSession.conf
+    if k >= int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salt = F.pmod(F.xxhash64(*rows.columns), int(conf.get("spark.sql.shuffle.partitions")))
+        rows = first_rows(rows.withColumn("_salt", salt), *keys, "_salt").drop("_salt")
     return first_rows(rows, *keys)
 
 

@@ -4,6 +4,8 @@ Lags count rows, not minutes, because polls are irregular and pause overnight. N
 row includes that row's own wait. Calendar features are those of UTC.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -119,18 +121,18 @@ def _history_features(rows: DataFrame, series: WindowSpec) -> DataFrame:
     ).drop("_sum")
 
 
-def feature_rows(tables: Tables, codes: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def feature_rows(
+    tables: Tables, codes: DataFrame, before: datetime | None = None, chunk_rows: int = CHUNK_ROWS
+) -> DataFrame:
     """The features and the wait of every modelled measurement that has enough history."""
+    waits = modelled_waits(tables).where(F.col("ride_id").isNotNull())
+    if before is not None:
+        waits = waits.where(F.col("ts") < before)
     rides = with_park_code(tiered_rides(tables), codes).select(
         "ride_id", "park_id", "park_encoded", "tier", "country"
     )
     series = over_trailing_rows(
-        modelled_waits(tables).where(F.col("ride_id").isNotNull()),
-        ["ride_id"],
-        SERIES_ORDER,
-        max(LAGS),
-        _history_features,
-        chunk_rows,
+        waits, ["ride_id"], SERIES_ORDER, max(LAGS), _history_features, chunk_rows
     )
     warmed_up = series.where(F.col(f"lag_{WARM_UP_ROWS}").isNotNull())
     return (

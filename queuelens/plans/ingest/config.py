@@ -55,7 +55,7 @@ def load_park_config(
             "timezone",
             operator_name().alias("operator"),
             "park_id",
-            *(F.coalesce(count, F.lit(0)).cast("long").alias(name) for name, count in counts.items()),
+            *(F.coalesce(n, F.lit(0)).cast("long").alias(name) for name, n in counts.items()),
         )
     )
     stored = warehouse.publish(

@@ -159,10 +159,11 @@ def clean_waits(
     )
     clean = warehouse.replaced("clean_waits").write(clean)
     rows_kept = clean.agg(F.count("*")).scalar()
+    duplicates = F.col("rows_read") - F.col("outliers_removed") - rows_kept
     summary = (
         recent_counts(warehouse, as_of, days, "wait_time")
         .agg(row_count().alias("rows_read"), row_count(~kept).alias("outliers_removed"))
-        .withColumn("duplicates_removed", F.col("rows_read") - F.col("outliers_removed") - rows_kept)
+        .withColumn("duplicates_removed", duplicates)
         .withColumn("rows_kept", rows_kept)
     )
     no_clock = clean.where(F.col("local_hour").isNull()).groupBy("park_name")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from queuelens.sources.schemas import TABLE_SCHEMAS
+from queuelens.sources.tables import Tables
 
 # The integer column by whose ranges each table is read in parallel.
 SPLIT_COLUMNS = {
@@ -34,7 +35,7 @@ ROWS_PER_FETCH = 10_000
 ROWS_PER_INSERT = 1_000
 
 
-def from_database_layout(rows: DataFrame, table: str) -> DataFrame:
+def _as_declared(rows: DataFrame, table: str) -> DataFrame:
     """Give the rows of a database table the declared names and types."""
     columns = [
         F.col(DATABASE_NAMES.get(field.name, field.name)).cast(field.dataType).alias(field.name)
@@ -43,21 +44,37 @@ def from_database_layout(rows: DataFrame, table: str) -> DataFrame:
     return rows.select(*columns)
 
 
-def read_table(
-    spark: SparkSession, url: str, table: str, properties: Mapping[str, str], connections: int = 16
-) -> DataFrame:
-    """Read a table over several connections, each taking a range of its ids."""
-    column = SPLIT_COLUMNS[table]
-    options = {"fetchsize": str(ROWS_PER_FETCH), **properties}
-    bounds = f"(SELECT min({column}) AS low, max({column}) AS high FROM {table}) bounds"
-    low, high = spark.read.jdbc(url, bounds, properties=options).first()
-    rows = spark.read.jdbc(url, table, column, low or 0, high or 0, connections, properties=options)
-    return from_database_layout(rows, table)
-
-
-def append_table(
-    rows: DataFrame, url: str, table: str, properties: Mapping[str, str], connections: int = 16
-) -> None:
-    """Append rows in batched inserts. A task that is retried after its commit inserts twice."""
-    options = {"batchsize": str(ROWS_PER_INSERT), "numPartitions": str(connections), **properties}
-    rows.withColumnsRenamed(DATABASE_NAMES).write.jdbc(url, table, "append", options)
+class DatabaseTables(Tables):
+    """A source for batch jobs: the database's six tables, and all others from a folder."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        url: str,
+        properties: Mapping[str, str],
+        connections: int = 16,
+    ):
+        super().__init__(spark, folder)
+        self.url = url
+        self.properties = properties
+        self.connections = connections
+
+    def read(self, name: str) -> DataFrame:
+        """Read a table over several connections, each taking a range of its ids."""
+        if name not in SPLIT_COLUMNS:
+            return super().read(name)
+        column = SPLIT_COLUMNS[name]
+        options = {"fetchsize": str(ROWS_PER_FETCH), **self.properties}
+        bounds = f"(SELECT min({column}) AS low, max({column}) AS high FROM {name}) bounds"
+        low, high = self.spark.read.jdbc(self.url, bounds, properties=options).first()
+        rows = self.spark.read.jdbc(
+            self.url, name, column, low or 0, high or 0, self.connections, properties=options
+        )
+        return _as_declared(rows, name)
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Append rows in batched inserts. A task that is retried after its commit inserts twice."""
+        options = {"batchsize": str(ROWS_PER_INSERT), "numPartitions": str(self.connections)}
+        writer = rows.withColumnsRenamed(DATABASE_NAMES).write
+        writer.jdbc(self.url, name, "append", {**options, **self.properties})

@@ -17,6 +17,9 @@ from queuelens.sources.filesystem import glob
 MARKER = "_SUCCESS"
 COMPACTED = "compacted"
 
+# A table without partition folders is always read whole, so it is compacted at this many revisions.
+MOST_REVISIONS = 100
+
 
 def complete_revisions(spark: SparkSession, folder: str) -> list[str]:
     """The finished revisions in `folder`, oldest first."""
@@ -92,6 +95,8 @@ class AppendTable:
             for path in complete_revisions(self.spark, self.path):
                 if path.endswith(f"_{label}"):
                     return path
+        if not self.partition_by and len(self.live_folders()) >= MOST_REVISIONS:
+            self.compact()
         return self._save(rows, label)
 
     def compact(self) -> None:

@@ -3,8 +3,9 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from queuelens.operators.ranking import number_rows
 from queuelens.session import output_folder, run_together
@@ -57,12 +58,14 @@ class Warehouse(Tables):
     and queue entries.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, output: str | None = None):
-        super().__init__(spark, folder)
-        self.source = Tables(spark, folder)
+    def __init__(self, spark: SparkSession, source: str | Tables, output: str | None = None):
+        self.source = open_tables(spark, source)
+        super().__init__(spark, self.source.folder)
         self.output = output_folder(spark, output)
 
-    def appended(self, name: str, schema: str | None = None, by: str | None = None) -> AppendTable:
+    def appended(
+        self, name: str, schema: StructType | str | None = None, by: str | None = None
+    ) -> AppendTable:
         """An output table that only grows, in folders `by` a column if one is named."""
         return AppendTable(self.spark, f"{self.output}/{name}", schema, by)
 
@@ -124,14 +127,18 @@ class Warehouse(Tables):
             rows = rows.join(changed, UPDATE_KEYS[name], "left_anti")
         return changed.unionByName(rows)
 
-    def insert_absent(self, name: str, candidates: DataFrame) -> DataFrame:
+    def insert_absent(
+        self, name: str, candidates: DataFrame, near: Column | None = None
+    ) -> DataFrame:
         """Store the candidates whose natural key is new, so that a rerun adds nothing.
 
+        `near` is a condition on the key that all candidates meet; only such rows are searched.
         Returns the whole table, with `inserted` marking the rows that this call added.
         """
         key = NATURAL_KEYS[name]
         existing = self.read(name)
-        absent = candidates.join(existing, key, "left_anti")
+        searched = existing if near is None else existing.where(near)
+        absent = candidates.join(searched, key, "left_anti")
         if name in SERIAL_IDS:
             absent = self._with_new_ids(name, absent, key)
         inserted = self.changes(name).write(absent).withColumn("inserted", F.lit(True))
@@ -151,7 +158,9 @@ class Warehouse(Tables):
             for revision in reversed(changes.revisions()):
                 if (found := changes.scan([revision]).agg(highest).first()[0]) is not None:
                     return found
-        return self.read(name).agg(highest).first()[0] or 0
+        every_version = changes.scan(changes.revisions())
+        rows = self.source.read(name).unionByName(every_version, allowMissingColumns=True)
+        return rows.agg(highest).first()[0] or 0
 
 
 Source = str | Tables
@@ -164,6 +173,6 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
 
 def open_warehouse(spark: SparkSession, source: Source, output: str | None) -> Warehouse:
     """The tables of a job that writes. Without an output folder, it gets a new shared one."""
-    if isinstance(source, Warehouse) and output is None:
+    if isinstance(source, Warehouse) and output in (None, source.output):
         return source
-    return Warehouse(spark, open_tables(spark, source).folder, output)
+    return Warehouse(spark, source, output)

@@ -35,12 +35,19 @@ ERRORS_SHOWN = 3
 ERROR_LENGTH = 100
 
 
-def with_verdict(polls: DataFrame, tables: Tables) -> DataFrame:
+def schedules_around(batch: DataFrame, tables: Tables) -> DataFrame:
+    """The schedules of the dates on which a batch's polls can fall in some zone."""
+    day = utc_date("polled_at")
+    first, last = batch.agg(F.min(day) - 1, F.max(day) + 1).first()
+    return tables.read("park_schedules").where(F.col("schedule_date").between(first, last))
+
+
+def with_verdict(polls: DataFrame, tables: Tables, schedules: DataFrame) -> DataFrame:
     """Add each poll's park, `local_date`, `evento` and its `verdict` by that date's schedule.
 
     The verdict is unconfigured, no_schedule, before_opening, after_closing or open.
     """
-    hours = tables.read("park_schedules").withColumnRenamed("schedule_date", "local_date")
+    hours = schedules.withColumnRenamed("schedule_date", "local_date")
     configured = F.col("timezone").isNotNull()
     verdict = (
         F.when(~configured, "unconfigured")
@@ -78,7 +85,8 @@ def stream_open_hours_gate(
 
     def judge(batch: DataFrame, label: str) -> None:
         polls = batch.distinct().withColumn("utc_date", utc_date("polled_at"))
-        verdicts.save(with_verdict(verdicts.unseen(polls, ["poll_id"]), warehouse), label)
+        new = verdicts.unseen(polls, ["poll_id"])
+        verdicts.save(with_verdict(new, warehouse, schedules_around(batch, warehouse)), label)
 
     stream = warehouse.stream("live_polls", files_per_batch).select(*POLL)
     run_stream(warehouse, "gate", stream, judge, every_seconds)
@@ -142,8 +150,8 @@ def _advance_counters(counters: DataFrame, polls: DataFrame) -> DataFrame:
         [F.desc("polled_at"), F.desc("poll_id")],
         ERRORS_SHOWN,
     )
-    errors = newest.groupBy("entity_id").agg(F.sort_array(F.collect_list(error)).alias("last_errors"))
-    return totals.join(errors, "entity_id", "left")
+    oldest_first = F.sort_array(F.collect_list(error)).alias("last_errors")
+    return totals.join(newest.groupBy("entity_id").agg(oldest_first), "entity_id", "left")
 
 
 def stream_collection_summary(

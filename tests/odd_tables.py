@@ -106,7 +106,8 @@ def _history(world, rng, rides):
                 schedules.append((*key, at(day, hours=opens), at(day, hours=closes)))
             for _ in range(rng.choice([0, 1, 1, 2])):
                 status = rng.choice(["pending", "pending", "pending", "processing", "error"])
-                queue.append((3 * len(queue), *key, at(day, hours=rng.choice([closes, 10])), status))
+                queued_closing = at(day, hours=rng.choice([closes, 10]))
+                queue.append((3 * len(queue), *key, queued_closing, status))
     world.add("park_schedules", *schedules)
     world.add("report_queue", *queue)
 

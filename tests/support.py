@@ -25,8 +25,8 @@ def at(text, **later):
 
 
 def attraction(ride_id, wait=10, name="Ride", status="OPERATING"):
-    queue = {"STANDBY": {"waitTime": wait}}
-    return {"id": ride_id, "name": name, "entityType": "ATTRACTION", "status": status, "queue": queue}
+    entry = {"id": ride_id, "name": name, "entityType": "ATTRACTION", "status": status}
+    return {**entry, "queue": {"STANDBY": {"waitTime": wait}}}
 
 
 def answer(*entries):
@@ -68,7 +68,7 @@ class World:
     def park(self, park_id, name, zone="UTC", rides=(), **config):
         """A registered, configured park with entity id `e<park_id>` and (id, name, tier) rides."""
         self.add("parks", (park_id, name, "Norland", "Europe"))
-        self.add("park_config", {"name": name, "entity_id": f"e{park_id}", "timezone": zone, **config})
+        self.add("park_config", dict(name=name, entity_id=f"e{park_id}", timezone=zone, **config))
         self.add("rides", *((ride, park_id, title, tier, True) for ride, title, tier in rides))
 
     def hours(self, park_id, day, opens=9, closes=18):
@@ -142,7 +142,7 @@ def assert_as_defined(frame, name, folder):
         if not found[column].equals(wanted[column]):
             pairs = zip(found[column].to_pylist(), wanted[column].to_pylist())
             for row, pair in enumerate(pairs):
-                assert _same(*pair), (found.slice(row, 1).to_pylist(), wanted.slice(row, 1).to_pylist())
+                assert _same(*pair), (column, *pair, found.slice(row, 1).to_pylist())
 
 
 def _exact_first(schema):

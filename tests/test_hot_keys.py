@@ -26,7 +26,8 @@ def skewed(spark):
 
 
 def numbered_in_one_window(rows, *keys):
-    return rows.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy("time", "id")))
+    window = Window.partitionBy(*keys).orderBy("time", "id")
+    return rows.withColumn("place", F.row_number().over(window))
 
 
 def final_plan(frame, capsys):
@@ -83,7 +84,7 @@ def test_throttle_is_exact_however_few_candidates_it_takes(spark, candidates):
         "dense": [rng.randrange(5000) for _ in range(4000)],
         "bursts": [0, 1700, *range(1800, 2700), 3499, 3500],
     }
-    times = [(park, at("2026-04-01", seconds=s)) for park, seconds in offsets.items() for s in seconds]
+    times = [(park, at("2026-04-01", seconds=s)) for park in offsets for s in offsets[park]]
     rng.shuffle(times)
     polls = [(park, poll_id, ts) for poll_id, (park, ts) in enumerate(times)]
     frame = spark.createDataFrame(polls, "park string, poll_id bigint, polled_at timestamp")
@@ -113,6 +114,6 @@ def test_a_hot_key_is_split_when_the_lookup_is_shuffled(spark, capsys):
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
     ride = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).alias("ride_id")
     waits = session.range(300_000, numPartitions=8).select("id", ride)
-    rides = session.range(1000).select(F.col("id").alias("ride_id"), (F.col("id") % 7).alias("park"))
+    rides = session.range(1000).selectExpr("id AS ride_id", "id % 7 AS park")
     totals = join_lookup(waits, rides, "ride_id").groupBy("park").agg(F.sum("id"))
     assert "skew=true" in final_plan(totals, capsys)

@@ -50,7 +50,8 @@ def test_rerunning_a_date_replaces_only_that_date(park):
         park.waits("a", f"{day} 11:10", [500])
     park.run(daily_report, day=date.fromisoformat(NEXT_DAY))
     stored = records(park.warehouse.replaced_by("daily_reports", "report_date").read())
-    assert pick(stored, "report_date", "peak_hour") == [(date(2026, 3, 2), 10), (date(2026, 3, 3), 11)]
+    peaks = pick(stored, "report_date", "peak_hour")
+    assert peaks == [(date(2026, 3, 2), 10), (date(2026, 3, 3), 11)]
 
 
 def test_captions_mark_missing_figures_and_fit_the_limit(world):

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from queuelens.session import materialize, shared_folder
-from queuelens.sources import jdbc
+from queuelens.sources import stored
+from queuelens.sources.jdbc import DatabaseTables
 from queuelens.sources.text_files import read_csv, read_numbered_lines, write_csv
 from tests.support import at, pick, records
 
@@ -69,6 +70,15 @@ def test_the_newest_row_of_a_key_wins_also_after_compaction(world, rows):
     assert len(table.expired()) == 2
 
 
+def test_a_table_compacts_itself_as_revisions_pile_up(world, rows, monkeypatch):
+    monkeypatch.setattr(stored, "MOST_REVISIONS", 3)
+    table = world.warehouse.appended("t", SCHEMA)
+    for value in range(5):
+        table.save(rows(("a", value, MONDAY)))
+    assert len(table.revisions()) <= 3
+    assert content(table) == [("a", value) for value in range(5)]
+
+
 def test_unseen_rows_are_found_in_their_dates_only(world, rows, capsys):
     table = world.warehouse.appended("t", SCHEMA, by="day")
     table.save(rows((None, 1, MONDAY), ("a", None, MONDAY), ("b", 2, TUESDAY)))
@@ -90,7 +100,8 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 
 
 def test_csv_round_trip(spark, tmp_path):
-    texts = [None, "", " ", " a ", 'a "b", c', '"', '""', "\\", "\\N", "#", "a\nb", "a\r\nb", "a\rb", "é🎢"]
+    texts = [None, "", " ", " a ", 'a "b", c', '"', '""', "\\", "\\N", "#", "é🎢"]
+    texts += ["a\nb", "a\r\nb", "a\rb"]
     frame = spark.createDataFrame(
         [(text, n, at("2026-01-01", microseconds=n), text) for n, text in enumerate(texts)],
         "first string, n int, ts timestamp, last string",
@@ -125,7 +136,7 @@ def test_database_tables_are_read_by_id_range_under_their_declared_names(spark,
         return answers[len(calls) - 1]
 
     monkeypatch.setattr(DataFrameReader, "jdbc", stand_in)
-    holidays = jdbc.read_table(spark, "jdbc:none", "holidays", {}, connections=4)
+    holidays = DatabaseTables(spark, "", "jdbc:none", {}, connections=4).read("holidays")
     assert calls[1] == ("jdbc:none", "holidays", "holiday_id", 3, 90, 4)
     assert holidays.dtypes[:2] == [("holiday_id", "bigint"), ("holiday_date", "date")]
 
@@ -133,5 +144,5 @@ def test_database_tables_are_read_by_id_range_under_their_declared_names(spark,
 def test_database_appends_are_batched(spark, monkeypatch):
     calls = []
     monkeypatch.setattr(DataFrameWriter, "jdbc", lambda _, *arguments: calls.append(arguments))
-    jdbc.append_table(spark.range(1), "jdbc:none", "parks", {"numPartitions": "2"})
+    DatabaseTables(spark, "", "jdbc:none", {}, connections=2).append("parks", spark.range(1))
     assert calls == [("jdbc:none", "parks", "append", {"batchsize": "1000", "numPartitions": "2"})]

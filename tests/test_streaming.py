@@ -144,7 +144,8 @@ def test_an_earlier_sighting_renames_a_new_ride_but_keeps_its_tier(park):
     park.add("live_polls", poll(1, "09:00", attraction("n", name="First")))
     park.add("live_polls", poll(3, "11:00", attraction("n", name="Third")))
     rides = park.run(register_rides, files_per_batch=1)
-    assert pick(rides, "ride_name", "tier", "inserted") == [("Comet", 1, False), ("First", 2, False)]
+    assert pick(rides, "ride_name", "tier") == [("Comet", 1), ("First", 2)]
+    assert not any(ride["inserted"] for ride in rides)
 
 
 def test_the_gate_picks_up_schedules_stored_between_batches(world, monkeypatch):

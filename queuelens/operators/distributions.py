@@ -74,8 +74,8 @@ def with_total(rows: DataFrame, column: str, label: object) -> DataFrame:
 
 
 def with_share(groups: DataFrame) -> DataFrame:
-    """Add `share_pct`, each group's percentage of the `n_rows` of all groups."""
-    total = groups.agg(F.sum("n_rows")).scalar()
+    """Add `share_pct` to a few groups, such as tiers: their percentage of all `n_rows`."""
+    total = F.sum("n_rows").over(Window.partitionBy())
     return groups.withColumn("share_pct", percent(F.col("n_rows"), total))
 
 

@@ -1,5 +1,7 @@
 """Joins of measurements to dimensions that grow with the data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +28,23 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return size <= byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Broadcast `lookup` while it is small. Beyond that, shuffle; Spark splits hot keys."""
-    return rows.join(F.broadcast(lookup) if fits_broadcast(lookup) else lookup, key, how)
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join so that adaptive execution can always split a key that is hot in `rows`.
+
+    Spark leaves a skewed join alone if a neighbouring step shares its partitioning, such as an
+    aggregate on the same keys. Joining on a hash of the keys as well rules that out.
+    """
+    left, right = (side.withColumn("_hash", F.hash(*keys)) for side in (rows, lookup))
+    return left.join(right, [*keys, "_hash"], how).drop("_hash")
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Broadcast `lookup` while it is small, and beyond that shuffle with hot keys split."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_skewed(rows, lookup, keys, how)
 
 
 def join_opening_hours(waits: DataFrame, rides: DataFrame, days: DataFrame) -> DataFrame:

@@ -71,13 +71,11 @@ def tiered_rides(tables: Tables) -> DataFrame:
 
 def with_holiday(rows: DataFrame, tables: Tables, ts: str = "ts") -> DataFrame:
     """Add `is_holiday` for the `country` and the UTC date; several on a day count once."""
-    holidays = tables.read("holidays").select("country", "holiday_date").distinct()
-    return (
-        rows.withColumn("holiday_date", utc_date(ts))
-        .join(holidays.withColumn("is_holiday", F.lit(1)), ["country", "holiday_date"], "left")
-        .fillna(0, "is_holiday")
-        .drop("holiday_date")
-    )
+    key = ["country", "holiday_date"]
+    holidays = tables.read("holidays").select(*key).distinct()
+    dated = rows.withColumn("holiday_date", utc_date(ts))
+    flagged = join_lookup(dated, holidays.withColumn("is_holiday", F.lit(1)), *key, how="left")
+    return flagged.fillna(0, "is_holiday").drop("holiday_date")
 
 
 def calendar_features(ts: Column | str) -> dict[str, Column]:

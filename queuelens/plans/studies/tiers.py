@@ -12,7 +12,6 @@ from queuelens.operators.distributions import (
     box_stats,
     describe,
     row_count,
-    tally,
     tally_sets,
     weekday_medians,
     with_share,
@@ -24,6 +23,7 @@ from queuelens.sources.tables import Source, open_tables, open_warehouse
 
 NO_TIER = 0
 UNTIERED_PLACES = 20
+TIME_GRAIN = ["tier", "local_hour", "dayofweek", "wait_time"]
 
 
 def _ride_sizes(rows: DataFrame) -> DataFrame:
@@ -41,8 +41,8 @@ def _untiered(rows: DataFrame) -> DataFrame:
     return ranked.select("place", "park_name", "ride_name", "n_rows")
 
 
-def _heatmap(rows: DataFrame) -> DataFrame:
-    waits = tally(tiered(rows), "tier", "local_hour", "dayofweek")
+def _heatmap(by_time: DataFrame) -> DataFrame:
+    waits = tiered(by_time)
     scale_max = describe(waits, [], "p95").select("p95").scalar()
     cells = weekday_medians(with_total(waits, "tier", ALL_TIERS), ["tier", "local_hour"])
     return cells.select("tier", "local_hour", *WEEKDAY_COLUMNS, scale_max.alias("scale_max"))
@@ -74,7 +74,8 @@ def tier_heatmap(spark: SparkSession, source: Source) -> DataFrame:
 
     `scale_max`, the 95th percentile of all waits, lets the panels share one colour scale.
     """
-    return _heatmap(sheet_rows(open_tables(spark, source), "local_hour"))
+    rows = tiered(sheet_rows(open_tables(spark, source), "local_hour"))
+    return _heatmap(*tally_sets(rows, TIME_GRAIN))
 
 
 def hourly_wait_band(spark: SparkSession, source: Source) -> DataFrame:
@@ -91,9 +92,7 @@ def tier_study(spark: SparkSession, source: Source, *, output: str | None = None
     """Write all tier tables from one pass; return each tier's waits, peak hour and peak weekday."""
     warehouse = open_warehouse(spark, source, output)
     by_time, by_ride = tally_sets(
-        sheet_rows(warehouse, "local_hour"),
-        ["tier", "local_hour", "dayofweek", "wait_time"],
-        ["tier", "park_name", "ride_name"],
+        sheet_rows(warehouse, "local_hour"), TIME_GRAIN, ["tier", "park_name", "ride_name"]
     )
     waits = describe(tiered(by_time), ["tier"], "median_wait", "p75", "p95")
     summary = waits.drop("min_wait", "max_wait").join(peak_times(tiered(by_time), "tier"), "tier")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from queuelens.operators.joins import join_skewed
 from queuelens.sources.filesystem import glob
 
 MARKER = "_SUCCESS"
@@ -74,7 +75,7 @@ class AppendTable:
 
     def read_touched(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The stored rows that share their date and `key` with one of `rows`."""
-        return self.read_dates_of(rows).join(rows.select(*key).distinct(), list(key), "left_semi")
+        return join_skewed(self.read_dates_of(rows), rows.select(*key).distinct(), key, "left_semi")
 
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Those of `rows` whose `key` isn't stored under their date. Nulls equal nulls."""

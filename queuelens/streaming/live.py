@@ -57,7 +57,7 @@ def with_verdict(polls: DataFrame, tables: Tables, schedules: DataFrame) -> Data
         .otherwise("open")
     )
     return (
-        join_lookup(polls, feed_parks(tables), "entity_id", "left")
+        join_lookup(polls, feed_parks(tables), "entity_id", how="left")
         .withColumn("park_name", F.when(configured, F.col("park_name")))
         .withColumn("local_date", local_date("polled_at", F.col("timezone")))
         .withColumn("evento", F.when(configured, or_empty(event_on(F.col("local_date")))))
@@ -181,6 +181,7 @@ def stream_collection_summary(
     stream = warehouse.stream("live_polls", files_per_batch)
     run_stream(warehouse, "summary", stream, count, every_seconds)
     last_errors = or_empty(F.array_join("last_errors.error_msg", "\n")).alias("last_errors")
-    return join_lookup(counters.read(), configured_parks(warehouse), "entity_id", "left").select(
+    named = join_lookup(counters.read(), configured_parks(warehouse), "entity_id", how="left")
+    return named.select(
         "entity_id", "park_name", "polls", "readings", "last_reading_at", "errors", last_errors
     )

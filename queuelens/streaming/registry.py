@@ -25,12 +25,10 @@ def register_sighted_rides(warehouse: Warehouse, polls: DataFrame, label: str) -
     """
     sightings = warehouse.keyed("ride_sightings", SIGHTINGS, RIDE_KEY)
     seen = flatten_readings(polls.where(F.col("park_id").isNotNull()))
-    unlisted = seen.where(F.col("ride_id") != "").join(
-        warehouse.source.read("rides"), RIDE_KEY, "left_anti"
-    )
     moment = F.struct(*SIGHTING_ORDER)
     earlier = (
-        top_per_group(unlisted, RIDE_KEY, SIGHTING_ORDER, 1)
+        top_per_group(seen.where(F.col("ride_id") != ""), RIDE_KEY, SIGHTING_ORDER, 1)
+        .join(warehouse.source.read("rides"), RIDE_KEY, "left_anti")
         .join(sightings.read().select(*RIDE_KEY, moment.alias("known")), RIDE_KEY, "left")
         .where(F.col("known").isNull() | (moment < F.col("known")))
     )

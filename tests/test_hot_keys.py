@@ -110,10 +110,12 @@ def test_a_hot_key_is_split_when_the_lookup_is_shuffled(spark, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
     ride = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).alias("ride_id")
     waits = session.range(300_000, numPartitions=8).select("id", ride)
-    rides = session.range(1000).selectExpr("id AS ride_id", "id % 7 AS park")
-    totals = join_lookup(waits, rides, "ride_id").groupBy("park").agg(F.sum("id"))
+    # Either aggregate on the join key would keep Spark from splitting a plain join.
+    rides = waits.groupBy("ride_id").count()
+    totals = join_lookup(waits, rides, "ride_id").groupBy("ride_id", "count").agg(F.sum("id"))
     assert "skew=true" in final_plan(totals, capsys)

@@ -6,26 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from queuelens.functions.clock import utc_date
-from queuelens.sources.filesystem import byte_setting, file_size
 
 # Allowance for rows being larger in memory than in Parquet.
 DECODED_GROWTH = 4
-MOST_FILES_MEASURED = 256
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether the files behind `lookup` are safely within the session's broadcast threshold.
+    """Whether the tables behind `lookup` are safely within the session's broadcast threshold.
 
     Spark estimates a join as the product of its sides, so it never plans to broadcast rides that
     are joined to their parks. Such a lookup is no longer than its longest table, which makes the
-    sum of its files a sound measure. Don't use this for joins that multiply rows.
+    sum of their sizes a sound measure. A table of unknown size, as in a database, never fits.
+    Don't use this for joins that multiply rows.
     """
-    spark = lookup.sparkSession
-    files = lookup.inputFiles()
-    if not 0 < len(files) <= MOST_FILES_MEASURED:
-        return False
-    size = DECODED_GROWTH * sum(file_size(spark, path) for path in files)
-    return size <= byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+    tables = lookup._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(tables.apply(index).stats().sizeInBytes()) for index in range(tables.size()))
+    settings = lookup.sparkSession._jsparkSession.sessionState().conf()
+    return size * DECODED_GROWTH <= settings.autoBroadcastJoinThreshold()
 
 
 def join_skewed(

@@ -113,7 +113,7 @@ def daily_report(
     """
     warehouse = open_warehouse(spark, source, output)
     with _sufficient_reports(warehouse, day, minimum) as reports:
-        stored = warehouse.replaced_by("daily_reports", "report_date").write(reports)
+        stored = warehouse.replaced_by("daily_reports", "report_date").write_day(reports, day)
     return stored.select(*HEADLINE_COLUMNS)
 
 
@@ -137,4 +137,4 @@ def daily_captions(
         captions = reports.select(
             *DAY, ride_lines(F.col("top_rides")).alias("ride_lines"), F.inline(messages)
         ).select(*DAY, "lang", "ride_lines", "caption")
-        return warehouse.replaced_by("daily_captions", "report_date").write(captions)
+        return warehouse.replaced_by("daily_captions", "report_date").write_day(captions, day)

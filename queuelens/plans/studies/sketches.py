@@ -38,13 +38,15 @@ def approx_ride_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     return cumulated(rows, keys).groupBy(*keys).agg(row_count().alias("n_rows"), *percentiles)
 
 
+def _distinct_estimate(column: str) -> Column:
+    """The estimate of an unmerged sketch depends on row order; merging it with itself ends that."""
+    sketch = F.hll_sketch_agg(column, SKETCH_BITS)
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def approx_weekly_distincts(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate each week's active parks, active rides and distinct readings with HyperLogLog."""
     tables = open_tables(spark, source)
-
-    def estimate(value: Column) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_BITS))
-
     rows = join_lookup(tables.read("wait_times"), ride_directory(tables), "ride_id")
     hashed = rows.select(
         week_start("ts").alias("week_start"),
@@ -54,7 +56,7 @@ def approx_weekly_distincts(spark: SparkSession, source: Source) -> DataFrame:
     )
     return hashed.groupBy("week_start").agg(
         F.count("*").alias("n_rows"),
-        estimate(F.col("park_id")).alias("approx_parks"),
-        estimate(F.col("ride")).alias("approx_rides"),
-        estimate(F.col("reading")).alias("approx_readings"),
+        _distinct_estimate("park_id").alias("approx_parks"),
+        _distinct_estimate("ride").alias("approx_rides"),
+        _distinct_estimate("reading").alias("approx_readings"),
     )

@@ -29,12 +29,13 @@ SESSION_DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# On one machine inputs are small and files are cheap to open and to list.
+# On one machine inputs are small, and files are cheap to list and need no checksum files.
 LOCAL_DEFAULTS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.driver.memory": "8g",
     "spark.driver.extraJavaOptions": (
         "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"

@@ -20,21 +20,7 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The bytes of a file, named as in `DataFrame.inputFiles`."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getLen()
-
-
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file, with its folders, unless it exists."""
     system, path = _open(spark, location)
     system.createNewFile(path)
-
-
-def byte_setting(spark: SparkSession, key: str) -> int:
-    """A size setting such as "10MB" in bytes; -1 if it is switched off."""
-    text = spark.conf.get(key).strip()
-    if text.startswith("-"):
-        return -1
-    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(text)

@@ -7,13 +7,14 @@ writer at a time. The classes differ in what a newer revision replaces.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from queuelens.operators.joins import join_skewed
-from queuelens.sources.filesystem import glob
+from queuelens.sources.filesystem import glob, touch
 
 MARKER = "_SUCCESS"
 COMPACTED = "compacted"
@@ -154,6 +155,13 @@ class ReplacedTable(AppendTable):
 class PartitionReplacedTable(AppendTable):
     """A table in which a revision replaces the partitions it holds and leaves the others."""
 
+    def write_day(self, rows: DataFrame, day: date | None) -> DataFrame:
+        """Like `write`, but a named `day` is replaced even if it has no rows any more."""
+        path = self.save(rows)
+        if day is not None:
+            touch(self.spark, f"{path}/{self.partition_by}={day}/_REPLACED")
+        return self.scan([path]).drop("revision")
+
     def live_folders(self) -> list[str]:
         revisions = self.revisions()
         if len(revisions) < 2:

@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # Tiny inputs never repay the optimizing compiler.
+            "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1",
             # Far from UTC, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         },

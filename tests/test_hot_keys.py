@@ -100,6 +100,8 @@ def test_a_lookup_is_broadcast_only_while_its_files_are_small(spark, medium_tabl
         joined = join_lookup(tables.read("wait_times"), ride_directory(tables), "ride_id")
         return final_plan(joined.groupBy("continent").count(), capsys)
 
+    unmeasured = session.createDataFrame([(1,)], "park_id bigint")
+    assert not fits_broadcast(unmeasured.join(tables.read("parks"), "park_id"))
     assert fits_broadcast(ride_directory(tables))
     assert "hashpartitioning(ride_id" not in plan()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")

@@ -45,13 +45,17 @@ def test_the_stored_report_holds_rides_curve_and_captions(park):
 
 
 def test_rerunning_a_date_replaces_only_that_date(park):
+    def peaks(**options):
+        park.run(daily_report, **options)
+        stored = records(park.warehouse.replaced_by("daily_reports", "report_date").read())
+        return pick(stored, "report_date", "peak_hour")
+
+    first, second = date.fromisoformat(DAY), date.fromisoformat(NEXT_DAY)
     park.run(daily_report)
     for day in (DAY, NEXT_DAY):
         park.waits("a", f"{day} 11:10", [500])
-    park.run(daily_report, day=date.fromisoformat(NEXT_DAY))
-    stored = records(park.warehouse.replaced_by("daily_reports", "report_date").read())
-    peaks = pick(stored, "report_date", "peak_hour")
-    assert peaks == [(date(2026, 3, 2), 10), (date(2026, 3, 3), 11)]
+    assert peaks(day=second) == [(first, 10), (second, 11)]
+    assert peaks(day=first, minimum=99) == [(second, 11)]
 
 
 def test_captions_mark_missing_figures_and_fit_the_limit(world):

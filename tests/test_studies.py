@@ -101,6 +101,15 @@ def test_weekly_estimates_are_close(spark, medium_tables):
             assert estimate[f"approx_{name}"] == pytest.approx(truth[name], rel=0.03)
 
 
+def test_weekly_estimates_ignore_order_and_repeats(world):
+    world.park(1, "Park", rides=[("a", "Ride", 1)])
+    times = [at("2026-03-02", seconds=second) for second in range(30_000)]
+    world.add("wait_times", *(world.measurement("a", ts, 5) for ts in times))
+    (once,) = world.query(approx_weekly_distincts)
+    world.add("wait_times", *(world.measurement("a", ts, 5) for ts in reversed(times)))
+    assert world.query(approx_weekly_distincts) == [{**once, "n_rows": 60_000}]
+
+
 def test_filters_and_columns_reach_the_measurement_scan(spark, small_tables, capsys):
     top_rides(spark, small_tables).explain("formatted")
     scan = capsys.readouterr().out.split("wait_times.parquet")[1].split("\n\n")[0]

@@ -70,6 +70,7 @@ JOB_GROUPS = {
         sketches.approx_ride_quantiles,
         sketches.approx_weekly_distincts,
         rides.top_rides,
+        rides.recent_tier_summary,
         rides.ride_downtime,
         rides.open_hours_downtime,
         rides.park_status_hours,

@@ -33,6 +33,8 @@ def join_skewed(
     Spark leaves a skewed join alone if a neighbouring step shares its partitioning, such as an
     aggregate on the same keys. Joining on a hash of the keys as well rules that out.
     """
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"The keys {list(keys)} must have the same types on both sides.")
     left, right = (side.withColumn("_hash", F.hash(*keys)) for side in (rows, lookup))
     return left.join(right, [*keys, "_hash"], how).drop("_hash")
 

@@ -58,7 +58,5 @@ def load_park_config(
             *(F.coalesce(n, F.lit(0)).cast("long").alias(name) for name, n in counts.items()),
         )
     )
-    stored = warehouse.publish(
-        {"park_dimension": dimension, "rejected_config": entries.where(~identified)}
-    )
-    return stored["park_dimension"].read()
+    warehouse.replaced("rejected_config").save(entries.where(~identified))
+    return warehouse.replaced("park_dimension").write(dimension)

@@ -30,8 +30,9 @@ OUTLIER_LIMIT = 300
 # Comparisons of means also leave out waits that are possible but extreme.
 TYPICAL_LIMIT = 180
 
-# The label under which all tiers are counted together.
+# The labels of all tiers together and of rides without one; no table has both.
 ALL_TIERS = 0
+NO_TIER = 0
 
 
 def plausible(rows: DataFrame) -> DataFrame:

@@ -35,20 +35,22 @@ def overview_study(
         ["park_id", "park_name", "continent", "tier", "utc_date", "dayofweek", "wait_time"],
         ["park_name", "evento", "wait_time"],
     )
+    locations = warehouse.read("park_locations")
     stored = warehouse.publish(
         {
-            "overview_summary": _summary(warehouse.read("wait_times"), by_ride, by_date),
-            "mean_heatmap": rhythms.world_heatmap(by_hour),
-            "continent_heatmap": rhythms.panel_heatmaps(by_hour),
-            "weekly_trend": rhythms.weekly_table(by_date),
-            "top_rides": rides.longest_waits(by_ride),
-            "ride_downtime": rides.most_downtime(by_ride),
-            "open_hours_downtime": rides.most_downtime_while_open(by_ride),
-            "brand_summary": places.brand_table(by_date, brands),
-            "country_summary": places.country_table(by_ride),
-            "park_map_points": places.map_table(by_ride, warehouse.read("park_locations")),
-            "top_recorded_events": recorded_events.busiest_events(by_event),
-            "recorded_event_impact": recorded_events.event_impacts(by_event),
+            "overview_summary": lambda: _summary(warehouse.read("wait_times"), by_ride, by_date),
+            "mean_heatmap": lambda: rhythms.world_heatmap(by_hour),
+            "continent_heatmap": lambda: rhythms.panel_heatmaps(by_hour),
+            "weekly_trend": lambda: rhythms.weekly_table(by_date),
+            "top_rides": lambda: rides.longest_waits(by_ride),
+            "recent_tier_summary": lambda: rides.tier_table(by_ride),
+            "ride_downtime": lambda: rides.most_downtime(by_ride),
+            "open_hours_downtime": lambda: rides.most_downtime_while_open(by_ride),
+            "brand_summary": lambda: places.brand_table(by_date, brands),
+            "country_summary": lambda: places.country_table(by_ride),
+            "park_map_points": lambda: places.map_table(by_ride, locations),
+            "top_recorded_events": lambda: recorded_events.busiest_events(by_event),
+            "recorded_event_impact": lambda: recorded_events.event_impacts(by_event),
         }
     )
     return stored["overview_summary"].read()

@@ -169,9 +169,9 @@ def clean_waits(
     no_clock = clean.where(F.col("local_hour").isNull()).groupBy("park_name")
     warehouse.publish(
         {
-            "cleaning_summary": summary,
-            "parks_without_timezone": no_clock.agg(F.count("*").alias("n_rows")),
-            "sparse_parks": _days_per_park(clean).where("sparse").drop("sparse"),
+            "cleaning_summary": lambda: summary,
+            "parks_without_timezone": lambda: no_clock.agg(F.count("*").alias("n_rows")),
+            "sparse_parks": lambda: _days_per_park(clean).where("sparse").drop("sparse"),
         }
     )
     return clean

@@ -18,10 +18,9 @@ from queuelens.operators.distributions import (
     with_total,
 )
 from queuelens.operators.ranking import top
-from queuelens.plans.studies.cohorts import ALL_TIERS, peak_times, sheet_rows, tiered
+from queuelens.plans.studies.cohorts import ALL_TIERS, NO_TIER, peak_times, sheet_rows, tiered
 from queuelens.sources.tables import Source, open_tables, open_warehouse
 
-NO_TIER = 0
 UNTIERED_PLACES = 20
 TIME_GRAIN = ["tier", "local_hour", "dayofweek", "wait_time"]
 
@@ -59,6 +58,11 @@ def _weekday_boxes(rows: DataFrame) -> DataFrame:
     return boxes.withColumn("weekday", weekday_name(F.col("weekday")))
 
 
+def _summary(rows: DataFrame) -> DataFrame:
+    waits = describe(rows, ["tier"], "median_wait", "p75", "p95").drop("min_wait", "max_wait")
+    return waits.join(peak_times(rows, "tier"), "tier")
+
+
 def tier_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Count the rows and rides of each tier; tier 0 is what the sheet leaves unclassified."""
     return _coverage(sheet_rows(open_tables(spark, source)))
@@ -94,16 +98,14 @@ def tier_study(spark: SparkSession, source: Source, *, output: str | None = None
     by_time, by_ride = tally_sets(
         sheet_rows(warehouse, "local_hour"), TIME_GRAIN, ["tier", "park_name", "ride_name"]
     )
-    waits = describe(tiered(by_time), ["tier"], "median_wait", "p75", "p95")
-    summary = waits.drop("min_wait", "max_wait").join(peak_times(tiered(by_time), "tier"), "tier")
     stored = warehouse.publish(
         {
-            "tier_summary": summary,
-            "tier_coverage": _coverage(by_ride),
-            "untiered_rides": _untiered(by_ride),
-            "tier_heatmap": _heatmap(by_time),
-            "hourly_wait_band": _hourly_band(by_time),
-            "tier_weekday_box_stats": _weekday_boxes(by_time),
+            "tier_summary": lambda: _summary(tiered(by_time)),
+            "tier_coverage": lambda: _coverage(by_ride),
+            "untiered_rides": lambda: _untiered(by_ride),
+            "tier_heatmap": lambda: _heatmap(by_time),
+            "hourly_wait_band": lambda: _hourly_band(by_time),
+            "tier_weekday_box_stats": lambda: _weekday_boxes(by_time),
         }
     )
     return stored["tier_summary"].read()

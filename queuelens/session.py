@@ -43,7 +43,7 @@ LOCAL_DEFAULTS = {
     ),
 }
 
-CONCURRENT_JOBS = 4
+CONCURRENT_JOBS = 6
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:

@@ -1,6 +1,6 @@
 """Access to the source tables, alone or together with the changes that jobs have stored."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,10 +83,14 @@ class Warehouse(Tables):
         """An output table with one current row per key."""
         return KeyedTable(self.spark, f"{self.output}/{name}", schema, key, by)
 
-    def publish(self, results: Mapping[str, DataFrame]) -> dict[str, ReplacedTable]:
-        """Replace several output tables side by side, and return them by name."""
-        tables = {name: self.replaced(name) for name in results}
-        run_together(self.spark, *(partial(tables[name].save, results[name]) for name in results))
+    def publish(self, plans: Mapping[str, Callable[[], DataFrame]]) -> dict[str, ReplacedTable]:
+        """Build and replace several output tables side by side, and return them by name."""
+        tables = {name: self.replaced(name) for name in plans}
+
+        def write(name: str) -> None:
+            tables[name].save(plans[name]())
+
+        run_together(self.spark, *(partial(write, name) for name in plans))
         return tables
 
     def changes(self, name: str) -> AppendTable:

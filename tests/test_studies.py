@@ -19,7 +19,7 @@ from tests.support import assert_as_defined, at, defined, pick, records
 
 @pytest.mark.parametrize(
     ("study", "tables"),
-    [(overview_study, 11), (tier_study, 5), (operator_study, 6), (event_study, 7)],
+    [(overview_study, 12), (tier_study, 5), (operator_study, 6), (event_study, 7)],
 )
 def test_a_study_writes_the_tables_of_the_single_jobs(world, medium_tables, study, tables):
     study(world.spark, medium_tables, output=world.output)

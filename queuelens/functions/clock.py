@@ -94,7 +94,9 @@ def local_iso_text(ts: Column | str, zone: Column) -> Column:
 
 @cache
 def _zone_names() -> str:
-    return ",".join(sorted(zoneinfo.available_timezones()))
+    if not (names := zoneinfo.available_timezones()):
+        raise RuntimeError("Python knows no time zones; install the tzdata package.")
+    return ",".join(sorted(names))
 
 
 def valid_zone(name: Column) -> Column:

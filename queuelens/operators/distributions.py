@@ -60,12 +60,12 @@ def tally_sets(rows: DataFrame, *grains: Sequence[str]) -> list[DataFrame]:
     """Collapse weighted rows to several grains in one pass, and store the results for reuse."""
     columns = list(dict.fromkeys(column for grain in grains for column in grain))
     grouped = rows.groupingSets(grains, *columns)
-    counted = materialize(grouped.agg(F.sum("n").alias("n"), F.grouping_id().alias("_set")))
+    counted = materialize(grouped.agg(F.sum("n").alias("n"), F.grouping_id().alias("set")), "set")
 
     def set_id(grain: Sequence[str]) -> int:
         return sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in grain)
 
-    return [counted.where(F.col("_set") == set_id(grain)).select(*grain, "n") for grain in grains]
+    return [counted.where(F.col("set") == set_id(grain)).select(*grain, "n") for grain in grains]
 
 
 def with_total(rows: DataFrame, column: str, label: object) -> DataFrame:

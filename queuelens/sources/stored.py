@@ -2,10 +2,11 @@
 
 Every write goes to a new folder, `<table>/revision=<number>`, which counts once Spark has put
 its `_SUCCESS` marker there. No file is changed or removed. A job that is stopped halfway thus
-leaves the table as it was, and a job may read the table it is about to write. A table has one
-writer at a time. The classes differ in what a newer revision replaces.
+leaves the table as it was, and a job may read the table it is about to write. The classes differ
+in what a newer revision replaces.
 """
 
+import uuid
 from collections.abc import Sequence
 from datetime import date
 
@@ -26,14 +27,19 @@ MOST_REVISIONS = 100
 def complete_revisions(spark: SparkSession, folder: str) -> list[str]:
     """The finished revisions in `folder`, oldest first."""
     markers = glob(spark, f"{folder}/revision=*/{MARKER}")
-    return [marker.removesuffix(f"/{MARKER}") for marker in markers]
+    return sorted(marker.removesuffix(f"/{MARKER}") for marker in markers)
 
 
 def new_revision(spark: SparkSession, folder: str, label: str | None = None) -> str:
     """An unused path that sorts after every revision in `folder`, finished or not."""
     names = [path.rpartition("revision=")[2] for path in glob(spark, f"{folder}/revision=*")]
-    number = 1 + max((int(name.partition("_")[0]) for name in names), default=0)
-    return f"{folder}/revision={number:09d}" + (f"_{label}" if label else "")
+    number = 1 + max((int(name.partition("-")[0]) for name in names), default=0)
+    return _unique(f"{folder}/revision={number:09d}", label)
+
+
+def _unique(path: str, label: str | None) -> str:
+    """Jobs that draw the same number at the same time must not share a folder."""
+    return f"{path}-{uuid.uuid4().hex[:8]}" + (f"_{label}" if label else "")
 
 
 def marked_writer(rows: DataFrame) -> DataFrameWriter:
@@ -65,7 +71,7 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't affect the returned rows."""
-        return self.scan(self.live_folders()).drop("revision")
+        return self._current(self.live_folders())
 
     def read_dates_of(self, rows: DataFrame) -> DataFrame:
         """Only the date folders that occur in `rows`, so that the cost follows the new data."""
@@ -98,13 +104,8 @@ class AppendTable:
                 if path.endswith(f"_{label}"):
                     return path
         if not self.partition_by and len(self.live_folders()) >= MOST_REVISIONS:
-            self.compact()
-        return self._save(rows, label)
-
-    def compact(self) -> None:
-        """Rewrite the table as one revision, after which the older ones are `expired`."""
-        if len(self.revisions()) > 1:
-            self._save(self.read(), COMPACTED)
+            self._compact(self.revisions()[: MOST_REVISIONS // 2])
+        return self._save(rows, new_revision(self.spark, self.path, label))
 
     def expired(self) -> list[str]:
         """Finished revisions that no read uses any more, for the owner's retention tools."""
@@ -112,7 +113,7 @@ class AppendTable:
         return [
             path
             for path in complete_revisions(self.spark, self.path)[:-1]
-            if not any(folder.startswith(path) for folder in live)
+            if not any(f"{folder}/".startswith(f"{path}/") for folder in live)
         ]
 
     def live_folders(self) -> list[str]:
@@ -132,10 +133,15 @@ class AppendTable:
             return self.spark.range(1).where(F.lit(False)).select(*nulls)
         return reader.schema(schema).parquet(*folders).select(*schema.names)
 
-    def _save(self, rows: DataFrame, label: str | None) -> str:
-        path = new_revision(self.spark, self.path, label)
-        if self.schema:
-            rows = rows.select(*self.schema.names)
+    def _current(self, folders: Sequence[str]) -> DataFrame:
+        return self.scan(folders).drop("revision")
+
+    def _compact(self, oldest: Sequence[str]) -> None:
+        """Put one revision in the place of the oldest; newer ones may still be under way."""
+        self._save(self._current(oldest).hint("rebalance"), _unique(oldest[-1], COMPACTED))
+
+    def _save(self, rows: DataFrame, path: str) -> str:
+        rows = rows.select(*self.schema.names)
         if self.partition_by:
             # Rebalancing gives few files per folder, yet splits a large folder among tasks.
             writer = marked_writer(rows.hint("rebalance", self.partition_by))
@@ -188,8 +194,7 @@ class KeyedTable(AppendTable):
         super().__init__(spark, path, schema, partition_by)
         self.key = list(key)
 
-    def read(self) -> DataFrame:
-        folders = self.live_folders()
+    def _current(self, folders: Sequence[str]) -> DataFrame:
         rows = self.scan(folders)
         if len(folders) > 1:
             # With the partition column in the window, filters on it still prune folders.

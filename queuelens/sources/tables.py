@@ -55,7 +55,8 @@ class Warehouse(Tables):
 
     The source is never written or copied: `read` lays the stored changes over it. Jobs that are
     given the same output folder therefore see each other's parks, rides, schedules, measurements
-    and queue entries.
+    and queue entries. New ids continue from those of the source, so a source table must not be
+    given further ids once jobs insert into it.
     """
 
     def __init__(self, spark: SparkSession, source: str | Tables, output: str | None = None):
@@ -125,11 +126,11 @@ class Warehouse(Tables):
         changes = self.changes(name)
         if not changes.revisions():
             return rows
-        changed = self.added_measurements() if name == "wait_times" else changes.read()
-        changed = changed.select(*rows.columns)
-        if name in UPDATE_KEYS:
-            rows = rows.join(changed, UPDATE_KEYS[name], "left_anti")
-        return changed.unionByName(rows)
+        if name == "wait_times":
+            return rows.unionByName(self.added_measurements().select(*rows.columns))
+        changed = changes.read()
+        key = UPDATE_KEYS.get(name, NATURAL_KEYS[name])
+        return changed.unionByName(rows.join(changed, key, "left_anti"))
 
     def insert_absent(
         self, name: str, candidates: DataFrame, near: Column | None = None

@@ -1,6 +1,7 @@
 """Stored tables, the shared folder, and text and database sources."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
-from queuelens.session import materialize, shared_folder
+from queuelens.session import materialize, run_together, shared_folder
 from queuelens.sources import stored
 from queuelens.sources.jdbc import DatabaseTables
 from queuelens.sources.text_files import read_csv, read_numbered_lines, write_csv
@@ -57,26 +58,34 @@ def test_replacing_a_partition_leaves_the_others(world, rows):
     assert [Path(path).name for path in table.expired()] == [Path(second).name]
 
 
-def test_the_newest_row_of_a_key_wins_also_after_compaction(world, rows):
+def test_the_newest_row_of_a_key_wins(world, rows):
     table = world.warehouse.keyed("t", SCHEMA, ["key"], by="day")
-    table.save(rows(("a", 1, MONDAY), ("b", 2, TUESDAY)), "first")
+    table.save(rows(("a", 1, MONDAY), ("b", 2, TUESDAY)))
     earlier = table.read()
     table.save(rows(("a", 5, MONDAY)))
-    table.compact()
-    table.save(rows(("z", 0, MONDAY)), "first")
-    table.save(rows(("b", 6, TUESDAY)))
-    assert content(table) == [("a", 5), ("b", 6)]
+    assert content(table) == [("a", 5), ("b", 2)]
     assert pick(records(earlier), "key", "value") == [("a", 1), ("b", 2)]
-    assert len(table.expired()) == 2
 
 
-def test_a_table_compacts_itself_as_revisions_pile_up(world, rows, monkeypatch):
-    monkeypatch.setattr(stored, "MOST_REVISIONS", 3)
-    table = world.warehouse.appended("t", SCHEMA)
-    for value in range(5):
-        table.save(rows(("a", value, MONDAY)))
-    assert len(table.revisions()) <= 3
-    assert content(table) == [("a", value) for value in range(5)]
+def test_compaction_changes_neither_rows_nor_labels(world, rows, monkeypatch):
+    monkeypatch.setattr(stored, "MOST_REVISIONS", 4)
+    log = world.warehouse.appended("log", SCHEMA)
+    latest = world.warehouse.keyed("latest", SCHEMA, ["key"])
+    for table in (log, latest):
+        for value, key in enumerate("aabbcb"):
+            table.save(rows((key, value, MONDAY)), f"batch-{value}")
+        table.save(rows(("z", 9, MONDAY)), "batch-0")
+        assert len(table.revisions()) == len(table.expired()) == 4
+    assert content(log) == [("a", 0), ("a", 1), ("b", 2), ("b", 3), ("b", 5), ("c", 4)]
+    assert content(latest) == [("a", 1), ("b", 5), ("c", 4)]
+
+
+def test_simultaneous_writers_lose_nothing(world, rows):
+    def write(value):
+        world.warehouse.appended("t", SCHEMA).save(rows(("a", value, MONDAY)))
+
+    run_together(world.spark, *(partial(write, value) for value in range(4)))
+    assert content(world.warehouse.appended("t")) == [("a", value) for value in range(4)]
 
 
 def test_unseen_rows_are_found_in_their_dates_only(world, rows, capsys):

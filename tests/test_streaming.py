@@ -20,6 +20,7 @@ from queuelens.streaming.live import (
 )
 from queuelens.streaming.measurements import stream_day_close, stream_dedup, stream_hourly_counts
 from queuelens.streaming.registry import register_rides
+from queuelens.streaming.runner import run_stream
 from tests.support import answer, assert_as_defined, at, attraction, pick, records
 
 DAY = "2026-04-01"
@@ -136,6 +137,18 @@ def test_the_daily_flow_finishes_after_a_stop_at_every_stage(park, stop_once_aft
     assert park.warehouse.replaced_by("collected_reports", "report_date").read().count() == 1
 
 
+def test_the_daily_flow_can_be_confined_to_recent_finished_days(park):
+    for number, day in enumerate([DAY, "2026-04-02", "2026-04-03"]):
+        park.add("live_polls", (number, "e1", at(day, hours=10), answer(attraction("a"))))
+    park.hours(1, "2026-04-02", 9, 12)
+    park.hours(1, "2026-04-03", 9, 12)
+    second = date(2026, 4, 2)
+    reports = park.run(polls_to_reports, since=second, as_of=at("2026-04-03 12:29"), minimum=1)
+    assert pick(reports, "report_date") == [(second,)]
+    queued = pick(records(park.warehouse.read("report_queue")), "report_date", "status")
+    assert [status for _, status in queued] == ["pending", "done"]
+
+
 def test_an_earlier_sighting_renames_a_new_ride_but_keeps_its_tier(park):
     park.add("live_polls", poll(2, "10:00", attraction("n", name="Second"), attraction("a")))
     park.run(register_rides)
@@ -165,6 +178,21 @@ def test_the_gate_picks_up_schedules_stored_between_batches(world, monkeypatch):
     assert pick(verdicts, "poll_id", "verdict") == [(1, "no_schedule"), (2, "open")]
 
 
+def test_a_running_stream_finds_new_files_and_plans_them_adaptively(world):
+    seen = []
+
+    def handle(batch, label):
+        adaptive = batch.sparkSession.conf.get("spark.sql.adaptive.enabled")
+        seen.append((label, batch.count(), adaptive))
+        if len(seen) == 2:
+            raise InterruptedError
+        world.add("live_polls", poll(1, "10:00"))
+
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
+        run_stream(world.warehouse, "s", world.warehouse.stream("live_polls"), handle, 1)
+    assert seen == [("s-0", 0, "true"), ("s-1", 1, "true")]
+
+
 def test_a_day_is_published_after_its_grace_period_and_corrected_by_late_rows(park):
     def closed():
         return pick(park.run(stream_day_close), "total_measurements", "status")

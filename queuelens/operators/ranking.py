@@ -64,3 +64,14 @@ def with_place(rows: DataFrame, order: Order, within: Sequence[str] = ()) -> Dat
     """Rank every row in an int column `place`."""
     numbered = number_rows(rows, order, "place", within)
     return numbered.withColumn("place", F.col("place").cast("int"))
+
+
+def with_compact_key(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """Add a bigint that is equal in two rows exactly if their `columns` are.
+
+    Put on a dimension, it spares large shuffles its long texts. The upper half is a hash, and the
+    lower half numbers the values that share it.
+    """
+    hashed = F.hash(*columns)
+    rank = F.dense_rank().over(Window.partitionBy(hashed).orderBy(*columns))
+    return rows.withColumn(name, F.shiftleft(hashed.cast("long"), 32) + rank)

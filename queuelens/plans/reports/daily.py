@@ -53,7 +53,7 @@ def report_cells(waits: DataFrame, rides: DataFrame, days: DataFrame) -> DataFra
     once, so that the parts need no shuffles of their own.
     """
     hours = days.select(*DAY, "opening_time", "closing_time")
-    cells = day_cells(waits, rides, hours, "ride_id", "ride_name", "tier", "utc_hour")
+    cells = day_cells(waits, rides, hours, "ride_key", "ride_name", "tier", "utc_hour")
     return cells.repartition(*DAY)
 
 

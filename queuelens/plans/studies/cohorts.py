@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from queuelens.functions.clock import utc_date, utc_hour, utc_weekday, weekday_name
 from queuelens.operators.distributions import highest_median
 from queuelens.operators.joins import join_lookup
+from queuelens.operators.ranking import with_compact_key
 from queuelens.plans.dimensions import (
     configured_directory,
     measurement_clock,
@@ -25,6 +26,9 @@ from queuelens.sources.tables import Tables
 
 RECENT_DAYS = 90
 
+# Studies know a ride by its names.
+RIDE = ["park_name", "ride_name"]
+
 # Longer waits are feed errors.
 OUTLIER_LIMIT = 300
 # Comparisons of means also leave out waits that are possible but extreme.
@@ -68,7 +72,9 @@ def _recent_waits(tables: Tables, as_of: datetime, days: int) -> DataFrame:
 
 
 def _directory(tables: Tables, clock: bool, tiers: bool) -> DataFrame:
+    """Rides with a `name_key` that stands for their two names; Spark drops it where unused."""
     rides = configured_directory(tables) if clock else ride_directory(tables)
+    rides = with_compact_key(rides, RIDE, "name_key")
     return with_sheet_tier(rides, tables) if tiers else rides.drop("tier")
 
 
@@ -95,13 +101,13 @@ def recent_counts(
 def distinct_rows(tables: Tables, *carry: str, any_status: bool = False) -> DataFrame:
     """Each plausible reading once; only those of operating rides unless `any_status`.
 
-    Rides of one park that share a name aren't told apart. `carry` names what is needed besides
-    the reading itself, out of `local_hour`, `tier`, `operator` and `event_name`; all of these
+    Rides of one park that share a name aren't told apart. `carry` names what is needed out of
+    `park_name`, `ride_name`, `operator`, `tier`, `local_hour` and `event_name`; all of these
     follow from the reading, and nothing else is shuffled. The key includes the instant, so the
     shuffle is even however large one ride is.
     """
     waits = plausible(tables.read("wait_times"))
-    reading = ["park_name", "ride_name", "ts", "wait_time", "evento"]
+    reading = ["name_key", "ts", "wait_time", "evento"]
     if any_status:
         reading.append("status")
     else:
@@ -118,7 +124,7 @@ def distinct_rows(tables: Tables, *carry: str, any_status: bool = False) -> Data
 def sheet_rows(tables: Tables, *carry: str) -> DataFrame:
     """Distinct rows with their `tier`, if any, and their names trimmed as in the sheet."""
     rows = distinct_rows(tables, "tier", *carry)
-    return rows.withColumns({"park_name": F.trim("park_name"), "ride_name": F.trim("ride_name")})
+    return rows.withColumns({name: F.trim(name) for name in RIDE if name in carry})
 
 
 def tiered(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from queuelens.operators.distributions import mean_wait, row_count, tally_sets
 from queuelens.plans.studies import places, recorded_events, rhythms, rides
-from queuelens.plans.studies.cohorts import RECENT_DAYS, recent_rows, typical
+from queuelens.plans.studies.cohorts import RECENT_DAYS, RIDE, recent_rows, typical
 from queuelens.plans.studies.continents import with_continent_clock
 from queuelens.settings import AS_OF
 from queuelens.sources.tables import Source, open_warehouse
@@ -31,7 +31,7 @@ def overview_study(
     by_hour, by_ride, by_date, by_event = tally_sets(
         with_continent_clock(recent_rows(warehouse, as_of, days, tiers=True)),
         ["continent", "tier", "clock_hour", "utc_hour", "dayofweek", "wait_time"],
-        [*rides.RIDE, "country", "continent", "tier", "status", "usually_open", "wait_time"],
+        [*RIDE, "country", "continent", "tier", "status", "usually_open", "wait_time"],
         ["park_id", "park_name", "continent", "tier", "utc_date", "dayofweek", "wait_time"],
         ["park_name", "evento", "wait_time"],
     )

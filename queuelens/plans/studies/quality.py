@@ -24,7 +24,7 @@ from queuelens.settings import AS_OF
 from queuelens.sources.tables import Source, open_tables, open_warehouse
 
 # Rows that agree in all of these are one reading that was saved more than once.
-READING = ["park_name", "ride_name", "ts", "weekday", "status", "wait_time", "evento"]
+READING = ["name_key", "ts", "weekday", "status", "wait_time", "evento"]
 
 NO_EVENT = "Sin evento"
 MIN_DAYS_TO_COMPARE = 50
@@ -115,7 +115,7 @@ def park_coverage(
 ) -> DataFrame:
     """Rank all parks by their clean recent rows, and flag those with too few days as `sparse`."""
     rows = plausible(recent_rows(open_tables(spark, source), as_of, days))
-    readings = as_weighted(rows.select(*READING).distinct())
+    readings = as_weighted(rows.select(*READING, "park_name").distinct())
     parks = describe(readings, ["park_name"], "median_wait")
     ranked = with_place(
         parks.join(_days_per_park(readings), "park_name"), [F.desc("n_rows"), "park_name"]
@@ -142,12 +142,9 @@ def clean_waits(
     warehouse = open_warehouse(spark, source, output)
     rows = with_local_hour(recent_rows(warehouse, as_of, days, clock=True), warehouse)
     kept = F.col("wait_time") <= limit
-    readings = rows.where(kept).select(*READING, "country", "continent", "local_hour").distinct()
-    clean = as_weighted(readings).select(
-        "park_name",
-        "country",
-        "continent",
-        "ride_name",
+    ride = ["park_name", "country", "continent", "ride_name"]
+    clean = as_weighted(rows.where(kept).select(*READING, *ride, "local_hour").distinct()).select(
+        *ride,
         "ts",
         "utc_date",
         "utc_hour",

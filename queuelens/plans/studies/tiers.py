@@ -18,7 +18,7 @@ from queuelens.operators.distributions import (
     with_total,
 )
 from queuelens.operators.ranking import top
-from queuelens.plans.studies.cohorts import ALL_TIERS, NO_TIER, peak_times, sheet_rows, tiered
+from queuelens.plans.studies.cohorts import ALL_TIERS, NO_TIER, RIDE, peak_times, sheet_rows, tiered
 from queuelens.sources.tables import Source, open_tables, open_warehouse
 
 UNTIERED_PLACES = 20
@@ -26,7 +26,7 @@ TIME_GRAIN = ["tier", "local_hour", "dayofweek", "wait_time"]
 
 
 def _ride_sizes(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("tier", "park_name", "ride_name").agg(row_count().alias("n_rows"))
+    return rows.groupBy("tier", *RIDE).agg(row_count().alias("n_rows"))
 
 
 def _coverage(rows: DataFrame) -> DataFrame:
@@ -36,8 +36,8 @@ def _coverage(rows: DataFrame) -> DataFrame:
 
 def _untiered(rows: DataFrame) -> DataFrame:
     rides = _ride_sizes(rows.where(F.col("tier").isNull()))
-    ranked = top(rides, [F.desc("n_rows"), "park_name", "ride_name"], UNTIERED_PLACES)
-    return ranked.select("place", "park_name", "ride_name", "n_rows")
+    ranked = top(rides, [F.desc("n_rows"), *RIDE], UNTIERED_PLACES)
+    return ranked.select("place", *RIDE, "n_rows")
 
 
 def _heatmap(by_time: DataFrame) -> DataFrame:
@@ -65,12 +65,12 @@ def _summary(rows: DataFrame) -> DataFrame:
 
 def tier_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Count the rows and rides of each tier; tier 0 is what the sheet leaves unclassified."""
-    return _coverage(sheet_rows(open_tables(spark, source)))
+    return _coverage(sheet_rows(open_tables(spark, source), *RIDE))
 
 
 def untiered_rides(spark: SparkSession, source: Source) -> DataFrame:
     """List the most measured rides that the sheet misses, which are the ones to classify next."""
-    return _untiered(sheet_rows(open_tables(spark, source)))
+    return _untiered(sheet_rows(open_tables(spark, source), *RIDE))
 
 
 def tier_heatmap(spark: SparkSession, source: Source) -> DataFrame:
@@ -95,9 +95,8 @@ def tier_weekday_box_stats(spark: SparkSession, source: Source) -> DataFrame:
 def tier_study(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Write all tier tables from one pass; return each tier's waits, peak hour and peak weekday."""
     warehouse = open_warehouse(spark, source, output)
-    by_time, by_ride = tally_sets(
-        sheet_rows(warehouse, "local_hour"), TIME_GRAIN, ["tier", "park_name", "ride_name"]
-    )
+    rows = sheet_rows(warehouse, *RIDE, "local_hour")
+    by_time, by_ride = tally_sets(rows, TIME_GRAIN, ["tier", *RIDE])
     stored = warehouse.publish(
         {
             "tier_summary": lambda: _summary(tiered(by_time)),

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from queuelens.operators.joins import join_lookup
 from queuelens.operators.ranking import top_per_group
 from queuelens.plans.dimensions import feed_parks
-from queuelens.sources.feeds import flatten_readings, parse_live_answers
+from queuelens.plans.ingest.polls import distinct_answers
+from queuelens.sources.feeds import flatten_readings
 from queuelens.sources.tables import Source, Warehouse, open_warehouse
 from queuelens.streaming.runner import run_stream
 
@@ -54,7 +55,7 @@ def register_rides(
 
     def register(batch: DataFrame, label: str) -> None:
         parks = feed_parks(warehouse).select("entity_id", "park_id")
-        polls = join_lookup(parse_live_answers(batch), parks, "entity_id")
+        polls = join_lookup(distinct_answers(batch), parks, "entity_id")
         register_sighted_rides(warehouse, polls, label)
 
     stream = warehouse.stream("live_polls", files_per_batch)

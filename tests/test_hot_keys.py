@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from queuelens.operators.joins import fits_broadcast, join_lookup
-from queuelens.operators.ranking import number_rows, top_per_group
+from queuelens.operators.ranking import number_rows, top_per_group, with_compact_key
 from queuelens.operators.series import over_trailing_rows
 from queuelens.operators.throttle import throttle
 from queuelens.plans.dimensions import ride_directory
@@ -48,6 +48,13 @@ def test_top_per_group(skewed, k):
     assert records(top_per_group(skewed, ["key"], ["time", "id"], k)) == records(wanted)
 
 
+def test_compact_keys_stay_apart_where_hashes_collide(spark):
+    names = spark.range(600_000).select(F.md5((F.col("id") % 300_000).cast("string")).alias("name"))
+    keyed = with_compact_key(names, ["name"], "key")
+    hashes, keys = keyed.agg(F.count_distinct(F.hash("name")), F.count_distinct("key")).first()
+    assert hashes < keys == keyed.distinct().count() == 300_000
+
+
 @pytest.mark.parametrize("chunk_rows", [30, 700, 50_000])
 def test_trailing_windows_reach_across_chunks(skewed, chunk_rows):
     def history(rows, window):

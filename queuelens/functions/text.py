@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # File names may have 255 bytes, and escaping can triple a name's length.
 LONGEST_FOLDER_BYTES = 80
 
+_NOT_ASCII = r"\P{ASCII}"
+
 
 def or_empty(text: Column | str) -> Column:
     """`text`, with null as the empty string."""
@@ -44,10 +46,13 @@ def profile_name(park_name: Column | str) -> Column:
     return F.translate(park_name, " /'.", "__")
 
 
-def folder_name(name: Column) -> Column:
-    """`name`, or its start and a digest if a file system could refuse it as too long."""
-    abridged = F.concat_ws("-", F.substring(name, 1, 20), F.md5(name))
-    return F.when(F.octet_length(name) > LONGEST_FOLDER_BYTES, abridged).otherwise(name)
+def folder_name(name: Column, unicode_allowed: bool) -> Column:
+    """`name`, or a plain start and a digest if the file system could refuse it."""
+    refused = F.octet_length(name) > LONGEST_FOLDER_BYTES
+    if not unicode_allowed:
+        refused = refused | name.rlike(_NOT_ASCII)
+    start = F.regexp_replace(F.substring(name, 1, 40), _NOT_ASCII, "_")
+    return F.when(refused, F.concat_ws("-", start, F.md5(name))).otherwise(name)
 
 
 def backup_name(park_name: Column | str) -> Column:

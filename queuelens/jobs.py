@@ -73,6 +73,7 @@ JOB_GROUPS = {
         rides.recent_tier_summary,
         rides.ride_downtime,
         rides.open_hours_downtime,
+        rides.ride_status_counts,
         rides.park_status_hours,
         places.country_summary,
         places.park_map_points,

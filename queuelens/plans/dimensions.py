@@ -1,12 +1,21 @@
 """The lookups that give a measurement its ride, park, clock, tier and event."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from queuelens.functions.clock import parse_day, valid_zone, wall_clock
+from queuelens.functions.text import classify
 from queuelens.settings import TIERS
 from queuelens.sources.tables import Tables
 
+Brands = Mapping[str, Sequence[str]]
+
+# Each brand with the words that give it away in a park's name; the first match wins.
+BRANDS = {"Zelvara": ["zelvara"], "Quorvex": ["quorvex"], "Nine Kites": ["nine kites"]}
+OTHER_BRAND = "Other"
+
 DEFAULT_OPERATOR = "Independent"
 SHEET_KEY = ["sheet_park", "sheet_ride"]
 
@@ -19,6 +28,11 @@ def operator_name() -> Column:
     return F.coalesce("operator", F.lit(DEFAULT_OPERATOR))
 
 
+def with_brand(rows: DataFrame, brands: Brands = BRANDS) -> DataFrame:
+    """Add the `brand` that a `park_name` suggests, which needs no configuration."""
+    return rows.withColumn("brand", classify("park_name", brands, OTHER_BRAND))
+
+
 def usable_events() -> Column:
     """The `eventos` that have a name and a real range of days, in their order of priority."""
     parsed = F.transform(

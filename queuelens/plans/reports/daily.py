@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelens.functions.text import report_slug
+from queuelens.plans.dimensions import with_brand
 from queuelens.plans.reports.captions import WORDINGS, caption, ride_lines
 from queuelens.plans.reports.park_days import (
     DAY,
@@ -58,7 +59,11 @@ def report_cells(waits: DataFrame, rides: DataFrame, days: DataFrame) -> DataFra
 
 
 def compose_reports(cells: DataFrame, days: DataFrame) -> DataFrame:
-    """The full report of each of `days`: headline columns, `top_rides`, `star_curve`, captions."""
+    """The full report of each of `days`.
+
+    Besides the headline columns and the captions it has all that a picture of the day needs:
+    `top_rides`, `star_curve`, and the `brand` whose colours to use.
+    """
     ranked = ranked_rides(cells)
     ride = F.struct("tier", "place", "ride_name", "avg_wait", "bar_share")
     top_rides = ranked.groupBy(*DAY).agg(F.sort_array(F.collect_list(ride)).alias("top_rides"))
@@ -84,6 +89,7 @@ def compose_reports(cells: DataFrame, days: DataFrame) -> DataFrame:
             }
         )
         .select(*HEADLINE_COLUMNS, "top_rides", "star_curve")
+        .transform(with_brand)
         .withColumns({f"caption_{lang}": caption(words) for lang, words in WORDINGS.items()})
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelens.operators.distributions import mean_wait, row_count, tally_sets
+from queuelens.plans.dimensions import BRANDS, Brands
 from queuelens.plans.studies import places, recorded_events, rhythms, rides
 from queuelens.plans.studies.cohorts import RECENT_DAYS, RIDE, recent_rows, typical
 from queuelens.plans.studies.continents import with_continent_clock
@@ -20,7 +21,7 @@ def overview_study(
     output: str | None = None,
     as_of: datetime = AS_OF,
     days: int = RECENT_DAYS,
-    brands: places.Brands = places.BRANDS,
+    brands: Brands = BRANDS,
 ) -> DataFrame:
     """Write the heatmaps, rankings, comparisons and trends of the last days.
 

@@ -1,12 +1,10 @@
 """Comparisons of continents, countries, brands and the parks on a map."""
 
-from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuelens.functions.text import classify
 from queuelens.operators.distributions import (
     WEEKDAY_COLUMNS,
     box_stats,
@@ -16,6 +14,7 @@ from queuelens.operators.distributions import (
     weekday_means,
 )
 from queuelens.operators.ranking import with_place
+from queuelens.plans.dimensions import BRANDS, Brands, with_brand
 from queuelens.plans.studies.cohorts import (
     RECENT_DAYS,
     plausible,
@@ -26,12 +25,6 @@ from queuelens.plans.studies.cohorts import (
 from queuelens.settings import AS_OF
 from queuelens.sources.tables import Source, open_tables
 
-Brands = Mapping[str, Sequence[str]]
-
-# Each brand with the words that give it away in a park's name; the first match wins.
-BRANDS = {"Zelvara": ["zelvara"], "Quorvex": ["quorvex"], "Nine Kites": ["nine kites"]}
-OTHER_BRAND = "Other"
-
 MIN_ROWS_PER_COUNTRY = 1000
 MINUTES_PER_RADIUS_UNIT = 5
 SMALLEST_RADIUS = 5.0
@@ -60,16 +53,12 @@ def map_table(rows: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def _with_brand(rows: DataFrame, brands: Brands) -> DataFrame:
-    return rows.withColumn("brand", classify("park_name", brands, OTHER_BRAND))
-
-
 def brand_table(rows: DataFrame, brands: Brands) -> DataFrame:
     """The table of `brand_summary`, from weighted rows with their tier and weekday."""
     keys = ["scope", "brand"]
     parks = tally(typical(rows), "park_name", (F.col("tier") == 1).alias("headliner"), "dayofweek")
     scopes = F.when(F.col("headliner"), F.lit(["all", "tier_1"])).otherwise(F.lit(["all"]))
-    scoped = _with_brand(parks, brands).withColumn("scope", F.explode(scopes))
+    scoped = with_brand(parks, brands).withColumn("scope", F.explode(scopes))
     waits = tally(scoped, *keys, "dayofweek")
     return (
         describe(waits, keys, "median_wait")
@@ -125,4 +114,4 @@ def brand_box_stats(
 ) -> DataFrame:
     """Give the box plot of each brand's typical waits, which shows whose queues vary most."""
     rows = typical(recent_counts(open_tables(spark, source), as_of, days, "wait_time"))
-    return box_stats(_with_brand(rows, brands), ["brand"])
+    return box_stats(with_brand(rows, brands), ["brand"])

@@ -1,14 +1,10 @@
--- uses: recent_waits
+-- uses: usual_hours_waits
 WITH downtime AS (
     SELECT park_name, ride_name, count(status) AS total,
         count(*) FILTER (status IN ('DOWN', 'CLOSED')) AS incidents,
         round_even(1000 * incidents / total, 0) / 10 AS downtime_pct
-    FROM recent_waits
-    WHERE wait_time <= 180
-        AND NOT regexp_matches(lower(ride_name), 'selfie|spot|photo|maze|canoe|village')
-        AND CASE WHEN continent IN ('North America', 'Europe') THEN clock_hour BETWEEN 9 AND 23
-            WHEN continent = 'Oceania' THEN clock_hour BETWEEN 10 AND 18
-            ELSE clock_hour BETWEEN 9 AND 22 END
+    FROM usual_hours_waits
+    WHERE NOT regexp_matches(lower(ride_name), 'selfie|spot|photo|maze|canoe|village')
     GROUP BY park_name, ride_name
     HAVING total > 200 AND incidents > 0
 )

@@ -20,6 +20,13 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
+def allows_unicode(spark: SparkSession, location: str) -> bool:
+    """Whether names may go beyond ASCII, which a local disk refuses under the C locale."""
+    system, _ = _open(spark, location)
+    encoding = spark._jvm.java.lang.System.getProperty("sun.jnu.encoding")
+    return system.getUri().getScheme() != "file" or encoding == "UTF-8"
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file, with its folders, unless it exists."""
     system, path = _open(spark, location)

@@ -86,6 +86,14 @@ def test_the_first_matching_rule_classifies(spark):
     assert apply(spark, brand, ["Gamma BETA", "xgammax", "delta"]) == ["A", "G", "none"]
 
 
+def test_folder_names_are_abridged_only_where_they_must_be(spark):
+    names = ["Plain", "Peñón", "Peñén", "🎢" * 100]
+    plain, accented, _, long = apply(spark, lambda name: text.folder_name(name, True), names)
+    assert (plain, accented) == ("Plain", "Peñón") and len(long.encode()) < 80
+    abridged = apply(spark, lambda name: text.folder_name(name, False), names)
+    assert len(set(abridged)) == 4 and all(name.isascii() for name in abridged)
+
+
 def test_shortening_counts_code_points(spark):
     found = apply(spark, lambda value: text.shorten(value, 5), ["🎢" * 5, "🎢" * 6])
     assert found == ["🎢" * 5, "🎢🎢..."]

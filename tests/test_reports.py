@@ -29,7 +29,7 @@ def scheduled_reports(world):
 def test_the_stored_report_holds_rides_curve_and_captions(park):
     park.run(daily_report, day=date.fromisoformat(DAY))
     (report,) = park.stored("daily_reports")
-    assert (report["slug"], report["star_ride"]) == ("LÉte_Penón", "Comet")
+    assert pick([report], "slug", "star_ride", "brand") == [("LÉte_Penón", "Comet", "Other")]
     assert pick(report["top_rides"], "tier", "ride_name", "avg_wait") == [
         (1, "Comet", 25.0),
         (3, "Tram", 2.5),

@@ -48,6 +48,28 @@ def find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(ordered[at] == values, at, -1)
 
 
+class HashIndex:
+    """`find` for sorted, evenly spread 64-bit hashes: their top bits point almost to the spot."""
+
+    def __init__(self, ordered: np.ndarray):
+        bits = len(ordered).bit_length() + 1
+        self._shift = np.uint64(64 - bits)
+        self._hashes = np.append(ordered, ~np.uint64(0))
+        cells = (ordered >> self._shift).view(np.int64)
+        self._starts = offsets_of(np.bincount(cells, minlength=1 << bits)).astype(np.int32)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The position of each hash, or -1."""
+        at = self._starts[(hashes >> self._shift).view(np.int64)].astype(np.int64)
+        met = self._hashes[at]
+        behind = np.flatnonzero(met < hashes)
+        while len(behind):
+            at[behind] += 1
+            met[behind] = self._hashes[at[behind]]
+            behind = behind[met[behind] < hashes[behind]]
+        return np.where((met == hashes) & (at < len(self._hashes) - 1), at, -1)
+
+
 def bounded_slices(costs: np.ndarray, budget: int) -> Iterator[slice]:
     """Cut a sequence into slices that exceed `budget` by at most the cost of their last item."""
     starts = run_starts(offsets_of(costs)[:-1] // budget).tolist()

@@ -11,6 +11,7 @@ from queuelens.session import output_folder
 
 # So many rows of a few numbers each take about 100 MB as a hash table.
 BROADCAST_ROWS = 2_000_000
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -33,13 +34,19 @@ def identified_texts(documents: DataFrame, *more: str) -> DataFrame:
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """A function that computes a DataFrame once, into a table that lasts until the block ends.
 
-    The tables lie in a new folder within the shared one, so they outlive any executor.
+    The tables lie in a new folder within the shared one, so they outlive any executor. Once a table
+    is written, Spark drops the shuffle files behind it, which would else pile up step by step.
     """
     folder = output_folder(spark)
 
     def store(rows: DataFrame) -> DataFrame:
         path = f"{folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        before = spark.conf.get(SHUFFLE_CLEANUP)
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            rows.write.parquet(path)
+        finally:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
         return spark.read.schema(rows.schema).parquet(path)
 
     try:

@@ -79,6 +79,13 @@ class Words:
             hashes[at] = xxhash.xxh3_64_intdigest(self._data[self._starts[at] : self._ends[at]])
         return hashes
 
+    def padded(self, values: np.ndarray, before: int, after: int) -> tuple[np.ndarray, np.ndarray]:
+        """A value per word with zeros around each text, and where each text's first word is."""
+        shifts = np.arange(len(self.counts)) * (before + after) + before
+        spaced = np.zeros(len(values) + len(self.counts) * (before + after), values.dtype)
+        spaced[np.arange(len(values)) + np.repeat(shifts, self.counts)] = values
+        return spaced, self.offsets[:-1] + shifts
+
     def spellings(self, positions: np.ndarray) -> pa.Array:
         """The bytes of the words at `positions`."""
         starts, ends = self._starts[positions], self._ends[positions]

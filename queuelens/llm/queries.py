@@ -4,16 +4,87 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelens.llm.decontamination import find_benchmark_passages
+from queuelens.llm.jaccard.join import jaccard_classes
 from queuelens.llm.license_templates import standard_templates
 from queuelens.llm.licenses import scan_licenses
+from queuelens.llm.lm.scoring import score_documents, train_trie_model
 from queuelens.llm.mixing import cycled_weights, mix_sources
+from queuelens.llm.neighbours.descent import embedding_near_duplicates
 from queuelens.llm.pii.candidates import KINDS, RULES
 from queuelens.llm.pii.examples import synthetic_examples
 from queuelens.llm.pii.model import train_span_model
 from queuelens.llm.pii.redaction import find_personal_data
+from queuelens.llm.quality import classify_quality
 from queuelens.llm.tables import read_table
+from queuelens.llm.warc.captures import assemble_captures
+from queuelens.llm.warc.reader import read_records
+from queuelens.llm.warc.writer import write_archives
+from queuelens.operators.joins import join_skewed
+from queuelens.session import materialize
 
 SOURCE_WEIGHTS = (5, 2, 1)
+FOLDS = 5
+HELD_OUT_FOLD = 1
+
+
+def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The `doc_id` of the documents that are labelled as good, and not as toxic."""
+    labels = read_table(spark, folder, "labels")
+    return labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector: its links, its component and whether it is kept; and the audited recall."""
+    found = embedding_near_duplicates(read_table(spark, folder, "embeddings"))
+    return found.vectors.withColumn("audited_recall", F.lit(found.recall))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its number of shingles, and the smallest id among its near duplicates."""
+    return jaccard_classes(read_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its perplexity, its language's threshold, and whether it is kept."""
+    documents = read_table(spark, folder, "documents")
+    return classify_quality(documents, trusted_documents(spark, folder))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its log10 probability under a model of all folds but the held-out one."""
+    documents = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT_FOLD
+    model = train_trie_model(documents.where(~held_out))
+    return score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page, as read back from its archive: its payload's size and digest, and its original."""
+    archives = write_archives(read_table(spark, folder, "pages"))
+    captures = assemble_captures(read_records(spark, archives), with_payloads=False)
+    pages = materialize(
+        captures.select(
+            F.col("metadata")[0]["fields"]["page-id"].cast("long").alias("page_id"),
+            "response.payload_bytes",
+            "response.payload_digest",
+            "response.record_type",
+            "capture_id",
+            F.coalesce("response.refers_to", "capture_id").alias("original"),
+        )
+    )
+    originals = pages.select("capture_id", "page_id").toDF("original", "original_page")
+    refers_to = F.when(F.col("record_type") == "revisit", F.col("original_page"))
+    return join_skewed(pages, originals, ["original"], "left").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", refers_to.alias("refers_to")
+    )
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

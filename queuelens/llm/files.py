@@ -35,9 +35,9 @@ def create_file(location: str) -> Iterator[pa.NativeFile]:
 
 
 def open_stream(location: str) -> pa.NativeFile:
-    """Read a file from start to end, decompressed if its name says that it is compressed."""
+    """Read a file's bytes from start to end."""
     system, path = _locate(location)
-    return system.open_input_stream(path)
+    return system.open_input_stream(path, compression=None, buffer_size=1 << 20)
 
 
 def open_mapped(location: str) -> pa.NativeFile:

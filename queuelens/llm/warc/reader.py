@@ -2,6 +2,7 @@
 
 import io
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from queuelens.llm.files import open_stream
+from queuelens.llm.warc.writer import GZIP_FORMAT
 
 RECORDS = pa.schema(
     {
@@ -28,6 +30,7 @@ RECORDS = pa.schema(
     }
 )
 BYTES_PER_BATCH = 4 << 20
+READ_BYTES = 16 << 10
 FOLDED_LINE = re.compile(r"\r?\n[ \t]+")
 BLANK_LINE = re.compile(rb"\n\r?\n")
 
@@ -117,14 +120,37 @@ def _named_fields(data: bytes) -> dict[str, str]:
     return fields
 
 
+class _GzipMembers(io.RawIOBase):
+    """Inflates one small member after another, and hands out all that precedes any damage."""
+
+    def __init__(self, compressed: BinaryIO):
+        self._compressed, self._pending, self._member = compressed, b"", None
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while True:
+            source = self._pending or self._compressed.read(READ_BYTES)
+            if not source and self._member is None:
+                return 0
+            member = self._member or zlib.decompressobj(GZIP_FORMAT)
+            data = member.decompress(source, len(buffer))
+            self._pending = member.unused_data if member.eof else member.unconsumed_tail
+            self._member = None if member.eof else member
+            if data:
+                buffer[: len(data)] = data
+                return len(data)
+            if not source:
+                raise EOFError
+
+
 def _records_of(archive: str) -> Iterator[dict]:
-    with io.BufferedReader(open_stream(archive), 1 << 16) as stream:
+    with open_stream(archive) as stored:
+        plain = _GzipMembers(stored) if archive.endswith(".gz") else stored
         try:
-            yield from parse_records(stream)
-        except OSError as error:
-            # Arrow has no error type for bad data. Any other failure must fail and retry the task.
-            if not re.search("zlib|Truncated compressed", str(error)):
-                raise
+            yield from parse_records(io.BufferedReader(plain, 4 * READ_BYTES))
+        except (EOFError, zlib.error):
             yield {"error": "broken compression"}
 
 

@@ -7,7 +7,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from queuelens.llm.expressions import bind, excerpts, running_total, span
+from queuelens.llm.expressions import excerpts, running_total, span
 
 LAST_TURN = 2**63 - 1
 

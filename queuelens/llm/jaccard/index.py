@@ -90,7 +90,9 @@ def _entries(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
     A million near copies thus lengthen a list by one.
     """
     top, bottom = threshold.numerator, threshold.denominator
-    reach = F.floor((F.col("size") * bottom - F.col("position").cast("long") * (top + bottom)) / top)
+    reach = F.floor(
+        (F.col("size") * bottom - F.col("position").cast("long") * (top + bottom)) / top
+    )
 
     def listed(sets: DataFrame) -> DataFrame:
         shingles = F.posexplode_outer("prefix").alias("position", "shingle")

@@ -52,7 +52,9 @@ def jaccard_classes(
         kin = related.groupBy("family").agg(F.count("*").alias("kin"))
         members = store(join_skewed(related, kin, ["family"]).withColumn("settled", F.lit(False)))
         with scratch_tables(documents.sparkSession) as store_index:
-            candidates = store(candidate_families(texts, members, exact, shingle_words, store_index))
+            candidates = store(
+                candidate_families(texts, members, exact, shingle_words, store_index)
+            )
 
         compare = partial(compare_tiles, texts, exact, shingle_words)
         if count_links:
@@ -83,13 +85,19 @@ def _groups(members: DataFrame, block_sets: int) -> DataFrame:
     )
 
 
-def _seated(members: DataFrame, own: tuple[Column, Column], met: tuple[Column, Column]) -> DataFrame:
+def _seated(
+    members: DataFrame, own: tuple[Column, Column], met: tuple[Column, Column]
+) -> DataFrame:
     """Seat members in the tile of their `own` group and block and the one that it is to meet."""
     own, met = (F.struct(group.alias("group"), block.alias("block")) for group, block in (own, met))
     sides = {"low": F.least(own, met), "high": F.greatest(own, met)}
     return members.select(
         *["doc_id", "variant", "copies"],
-        *(sides[side][part].alias(f"{side}_{part}") for side in sides for part in ("group", "block")),
+        *(
+            sides[side][part].alias(f"{side}_{part}")
+            for side in sides
+            for part in ("group", "block")
+        ),
         (own > met).alias("is_high"),
     )
 

@@ -20,6 +20,7 @@ BANDS = 8
 BAND_OFFSETS = (0, 21, 42)
 # Signatures keep one bit per sample. Sets of similarity 0.5 differ in 16 bits on average.
 FAMILY_BITS = 16
+PROFILES = "doc_id long, variant long, size long, digest binary, signature long, bands array<long>"
 
 
 def shingle_hashes(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -33,8 +34,7 @@ def shingle_hashes(texts: pa.Array, size: int) -> list[np.ndarray]:
 
 def profile_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     """Per `doc_id`: the `size`, `digest`, `signature` and `bands` of its lowest `variant`'s set."""
-    schema = "doc_id long, variant long, size long, digest binary, signature long, bands array<long>"
-    profiles = texts.mapInArrow(partial(_profiles, shingle_words), schema)
+    profiles = texts.mapInArrow(partial(_profiles, shingle_words), PROFILES)
     lowest = profiles.groupBy("doc_id").agg(F.min(F.struct(*profiles.columns[1:])).alias("own"))
     return lowest.select("doc_id", "own.*")
 

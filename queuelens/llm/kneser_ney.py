@@ -172,7 +172,9 @@ def _interpolate(
     backed_off = F.col("backoff") * F.col("lower")
     probability = (F.col("count") - F.col("discount")) / F.col("total") + backed_off
     return contexts, store(
-        grams.select(*gram, "count", backed_off.alias("backed_off"), probability.alias("probability"))
+        grams.select(
+            *gram, "count", backed_off.alias("backed_off"), probability.alias("probability")
+        )
     )
 
 

@@ -1,4 +1,5 @@
 """A trigram model of a whole corpus, kept as Elias-Fano tries in memory-mapped shards.
 
-The tries follow Pibiri and Venturini, "Efficient Data Structures for Massive N-Gram Datasets", 2017.
+The tries follow Pibiri and Venturini, "Efficient Data Structures for Massive N-Gram
+Datasets", 2017.
 """

@@ -126,7 +126,7 @@ def write_shard(location: str, packets: Iterable[np.ndarray], vocabulary: Vocabu
 
 
 def _merged(pieces: list[np.ndarray]) -> np.ndarray:
-    """Add up the counts of equal trigrams, so that memory follows their variety, not their number."""
+    """Add up the counts of equal trigrams, so that memory follows only their variety."""
     rows = np.hstack(pieces)
     pieces.clear()
     rows = rows.take(np.lexsort(rows[:3]), axis=1)

@@ -108,7 +108,9 @@ class _Search:
             partial(cosines.hyperplane_codes, self._descent.tables if bits else 1, bits, step),
             "vec_id long, length long, code long",
         )
-        cells = self._with_blocks(coded.select("vec_id", F.xxhash64("length", "code").alias("group")))
+        cells = self._with_blocks(
+            coded.select("vec_id", F.xxhash64("length", "code").alias("group"))
+        )
         part = F.pmod(F.xxhash64("vec_id", "group", F.lit(step)), F.col("blocks"))
         return cells.withColumns({"low": part, "high": part, "is_high": F.lit(False)})
 

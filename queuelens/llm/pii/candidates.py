@@ -93,7 +93,9 @@ PROPOSALS = (
         ("@", "at]", "at)", "dot]", "dot)", " dot "),
     ),
     Generator("ip", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])", (":",)),
-    Generator("card", r"\d(?<!\w\d)\d{3}([ .-]?)(?:\d{4}\1\d{4}\1\d{1,4}|\d{6}\1\d{4,5})\b", DIGITS),
+    Generator(
+        "card", r"\d(?<!\w\d)\d{3}([ .-]?)(?:\d{4}\1\d{4}\1\d{1,4}|\d{6}\1\d{4,5})\b", DIGITS
+    ),
     Generator("phone", r"[+(\d](?<!\w.)(?:[ ()./-]{0,2}\d){6,15}(?!\w)", DIGITS),
     Generator("ssn", r"\d(?<!\w\d)\d{2}([ -]?)\d{2}\1\d{4}\b", DIGITS),
     Generator("iban", r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?\b", DIGITS),

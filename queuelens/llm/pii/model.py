@@ -51,7 +51,9 @@ def train_span_model(
         if training.select("label").distinct().count() < 2:
             raise ValueError("Training needs candidates that are personal data and others.")
         booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.4, seed=0)
-        fitted = booster.fit(training.select(array_to_vector("features").alias("features"), "label"))
+        fitted = booster.fit(
+            training.select(array_to_vector("features").alias("features"), "label")
+        )
         margin = " + ".join(
             f"{weight!r}D * {_tree_sql(iter(tree.toDebugString.splitlines()[1:]))}"
             for tree, weight in zip(fitted.trees, fitted.treeWeights, strict=True)

@@ -30,7 +30,10 @@ def redact(documents: DataFrame, model: SpanModel) -> DataFrame:
     """
     text = bind(F.col("spans"), lambda spans: _redacted(F.col("text"), spans))
     return _with_spans(documents, model).select(
-        *((text if name == "text" else F.col("row")[name]).alias(name) for name in documents.columns)
+        *(
+            (text if name == "text" else F.col("row")[name]).alias(name)
+            for name in documents.columns
+        )
     )
 
 

@@ -17,8 +17,8 @@ def assemble_captures(records: DataFrame, with_payloads: bool = True) -> DataFra
 
     A record belongs to a response if either names the other in `WARC-Concurrent-To`, or both name
     the same third record, as crawlers differ in the direction. The response has `payload_bytes`
-    and `payload_digest`, the SHA-1 of what was read, and if `with_payloads` the `payload`. A revisit
-    gets these from the response that it `refers_to`, or null if that is missing.
+    and `payload_digest`, the SHA-1 of what was read, and if `with_payloads` the `payload`. A
+    revisit gets these from the response that it `refers_to`, or null if that is missing.
 
     A request or metadata record without a response is a capture of its own, with a null response.
     Lists are sorted by record id, and of records that share an id, one counts. Records without an

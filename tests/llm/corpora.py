@@ -22,7 +22,9 @@ def table(session, rows, schema):
 
 def documents(session, texts):
     """A table from pairs of id and text, or from a mapping."""
-    return table(session, texts.items() if isinstance(texts, dict) else texts, "doc_id long, text string")
+    return table(
+        session, texts.items() if isinstance(texts, dict) else texts, "doc_id long, text string"
+    )
 
 
 def prose(seed, length, vocabulary=100_000):

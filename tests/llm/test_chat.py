@@ -62,7 +62,9 @@ def test_nulls_ties_and_repeated_rows(session):
         (None, -3, None, None),
     ]
     parts = format_conversations(table(session, turns, TURNS)).orderBy("part")
-    read = [tuple(turn) for row in parts.select(parse_turns(F.col("text"))).collect() for turn in row[0]]
+    read = [
+        tuple(turn) for row in parts.select(parse_turns(F.col("text"))).collect() for turn in row[0]
+    ]
     assert read == [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]
 
 

@@ -42,7 +42,14 @@ def test_generated_corpus(session, small_tables, generated_texts):
 @pytest.mark.parametrize("windows_per_pass", [500_000, 20])
 def test_dense_overlaps_and_odd_rows(session, windows_per_pass):
     items = [(item, " ".join(prose(item, item + 3, 2))) for item in range(2, 14)]
-    items += [(20, "École_X"), (21, None), (22, "?!"), (None, "lone"), items[-1], (100, items[-1][1])]
+    items += [
+        (20, "École_X"),
+        (21, None),
+        (22, "?!"),
+        (None, "lone"),
+        items[-1],
+        (100, items[-1][1]),
+    ]
     texts = {doc: ", ".join(prose(doc + 50, 3 * doc, 2)).upper() for doc in range(150)}
     texts |= {200: None, 201: "École x école x lone", 202: "École", 203: "x"}
     texts[204] = "filler " * 200_000 + items[-1][1]

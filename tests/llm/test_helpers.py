@@ -40,7 +40,9 @@ def test_hash_index_finds_what_it_holds(held, others):
 
 
 def test_groups_stay_whole_across_batches():
-    batches = [pa.record_batch({"k": pa.array(k, pa.int64())}) for k in ([1, 1], [], [1, 2], [2, 3])]
+    batches = [
+        pa.record_batch({"k": pa.array(k, pa.int64())}) for k in ([1, 1], [], [1, 2], [2, 3])
+    ]
     groups = [
         batch["k"][start:end].to_pylist()
         for batch, offsets in whole_groups(batches, ["k"])
@@ -57,7 +59,9 @@ def test_running_totals_of_any_length(session):
 
 def test_excerpts_count_code_points(session):
     text, spans = "﻿a😀é﻿z", [(0, 2), (2, 3), (3, 3), (4, 6), (6, 6)]
-    rows = session.createDataFrame([(text, spans)], "t string, s array<struct<start: int, end: int>>")
+    rows = session.createDataFrame(
+        [(text, spans)], "t string, s array<struct<start: int, end: int>>"
+    )
     assert rows.select(excerpts(F.col("t"), F.col("s"))).first()[0] == [text[a:b] for a, b in spans]
 
 

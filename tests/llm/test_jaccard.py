@@ -46,7 +46,18 @@ def texts():
     # 80 of 100 shingles reach the threshold exactly, and 63 of 80 miss it.
     found += [exact[:104], exact[:84], exact[:67]]
     plain = [" ".join(words) for words in found]
-    plain += [None, "", " \t", "Two words", "two\nWORDS", "two", "É", "é", "a a a a a a a", "a a a a a"]
+    plain += [
+        None,
+        "",
+        " \t",
+        "Two words",
+        "two\nWORDS",
+        "two",
+        "É",
+        "é",
+        "a a a a a a a",
+        "a a a a a",
+    ]
     return dict(zip(draw.sample(range(-500, 500), len(plain)), plain))
 
 
@@ -96,7 +107,9 @@ def test_derived_answers_equal_intersections():
 def test_probes_read_exactly_the_entries_in_mutual_reach():
     draw = np.random.default_rng(0)
     sizes, reaches = draw.integers(10, 20, 90), draw.integers(8, 25, 90)
-    found = [pair for part in probe_blocks(np.array([0, 40, 90]), sizes, reaches) for pair in zip(*part)]
+    found = [
+        pair for part in probe_blocks(np.array([0, 40, 90]), sizes, reaches) for pair in zip(*part)
+    ]
     assert sorted(found) == [
         (a, b)
         for a in range(90)

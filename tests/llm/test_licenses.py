@@ -20,7 +20,9 @@ def shingles(text):
 def best_containment(text, template):
     wanted, found = shingles(template), shingles(text)
     scale = 1 << (len(wanted) - 1).bit_length()
-    windows = (found[start : start + 2 * scale] for start in range(0, len(found), max(1, scale // 2)))
+    windows = (
+        found[start : start + 2 * scale] for start in range(0, len(found), max(1, scale // 2))
+    )
     return max((len(set(wanted) & set(w)) / len(set(wanted)) for w in windows), default=0)
 
 
@@ -33,9 +35,14 @@ def test_edited_templates_are_found_as_by_brute_force(session):
         for _ in range(draw.randrange(2 + len(copy) // 8)):
             at = draw.randrange(len(copy))
             copy[at : at + draw.randrange(2)] = prose(draw.random(), draw.randrange(1, 3))
-        texts[doc] = " ".join(prose(-doc - 0.5, draw.randrange(300)) + copy + prose(doc + 0.5, doc % 9))
+        texts[doc] = " ".join(
+            prose(-doc - 0.5, draw.randrange(300)) + copy + prose(doc + 0.5, doc % 9)
+        )
     templates = {name: " ".join(words) for name, words in catalog.items()}
-    found = by("doc_id", scan_licenses(documents(session, texts), table(session, templates.items(), CATALOG)))
+    found = by(
+        "doc_id",
+        scan_licenses(documents(session, texts), table(session, templates.items(), CATALOG)),
+    )
     for doc, text in texts.items():
         shares = {name: best_containment(text, template) for name, template in templates.items()}
         expected = {name: share for name, share in shares.items() if share >= 0.8}
@@ -44,18 +51,29 @@ def test_edited_templates_are_found_as_by_brute_force(session):
 
 
 def test_every_standard_template_names_only_its_own_licence(session):
-    texts = {doc: f"Some words.\n{text.upper()}\nMore words." for doc, (_, text) in enumerate(TEMPLATES)}
+    texts = {
+        doc: f"Some words.\n{text.upper()}\nMore words." for doc, (_, text) in enumerate(TEMPLATES)
+    }
     found = by("doc_id", scan_licenses(documents(session, texts), standard_templates(session)))
     assert [found[doc].licenses for doc in texts] == [[name] for name, _ in TEMPLATES]
 
 
 def test_odd_rows(session):
     notice = "All rights reserved"
-    catalog = [("A", notice), ("A", notice), ("B", notice), (None, "x y z"), ("C", None), ("D", "x y")]
+    catalog = [
+        ("A", notice),
+        ("A", notice),
+        ("B", notice),
+        (None, "x y z"),
+        ("C", None),
+        ("D", "x y"),
+    ]
     long_text = " ".join(prose(1, 150_000)) + f" {notice} x y z {notice}"
     texts = [(1, None), (2, ""), (3, long_text), (4, notice), (4, notice), (None, notice)]
     found = by("doc_id", scan_licenses(documents(session, texts), table(session, catalog, CATALOG)))
-    assert {doc: row.licenses for doc, row in found.items()} == {1: [], 2: [], 3: ["A", "B"], 4: ["A", "B"]}
+    assert {
+        doc: row.licenses for doc, row in found.items()
+    } == {1: [], 2: [], 3: ["A", "B"], 4: ["A", "B"]}
     assert [(m.start, m.end) for m in found[3].matches] == [(150_000, 150_003)] * 2
 
 

@@ -44,7 +44,14 @@ def test_the_audit_notices_an_unfinished_graph(session, vectors):
 
 def test_odd_rows(session):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
-    usable = [[1.0, 1.0], [1e300, 1e300], [1e-300, 1e-300], [1.0, 1.0], [1.0, 1.0, 0.0], [-1.0, -1.0]]
+    usable = [
+        [1.0, 1.0],
+        [1e300, 1e300],
+        [1e-300, 1e-300],
+        [1.0, 1.0],
+        [1.0, 1.0, 0.0],
+        [-1.0, -1.0],
+    ]
     rows = [*enumerate(usable + unusable), (0, [1.0, 1.0]), (0, None), (None, [1.0, 1.0])]
     found = by("vec_id", embedding_near_duplicates(table(session, rows, EMBEDDINGS)).vectors)
     assert found == {

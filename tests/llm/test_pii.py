@@ -36,7 +36,16 @@ def model(session):
 
 def test_rules_find_what_plain_patterns_find(session, model, generated_texts):
     draw = random.Random(0)
-    bits = [*"..@@+- _a😀(1", "25", "007", "256", "1.2.3", "4111 1111 1111 1111", "b@c.d", "+1 555 01"]
+    bits = [
+        *"..@@+- _a😀(1",
+        "25",
+        "007",
+        "256",
+        "1.2.3",
+        "4111 1111 1111 1111",
+        "b@c.d",
+        "+1 555 01",
+    ]
     noise = {-doc: "".join(draw.choices(bits, k=25)) for doc in range(1, 1200)}
     texts = generated_texts | noise
     found = by("doc_id", find_personal_data(documents(session, texts), model))

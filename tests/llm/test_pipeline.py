@@ -46,7 +46,9 @@ def stages(session, tmp_path_factory):
 
 
 def test_each_filter_drops_just_its_own_cases(stages):
-    ids = [Counter(row.doc_id for row in docs.select("doc_id").collect()) for docs in stages.values()]
+    ids = [
+        Counter(row.doc_id for row in docs.select("doc_id").collect()) for docs in stages.values()
+    ]
     dropped = [set(before - after) for before, after in zip(ids, ids[1:5])]
     assert dropped == [{100, 101, 102, None}, {5, 110, 111}, {120}, set()]
     assert ids[4][5] == 1

@@ -62,7 +62,9 @@ def zipf_text(seed, length):
 def test_joined_weights_equal_the_recursion(session):
     rows = [(doc, zipf_text(doc, doc % 70), ("xx", None)[doc % 2]) for doc in range(200)]
     model = train_kneser_ney(table(session, rows[:150], DOCUMENTS))
-    books = {lang: Textbook([t for _, t, own in rows[:150] if own == lang]) for lang in ("xx", None)}
+    books = {
+        lang: Textbook([t for _, t, own in rows[:150] if own == lang]) for lang in ("xx", None)
+    }
     expected = {doc: books[lang].perplexity(text) for doc, text, lang in rows}
     for hot_ngrams in (0, 300):
         found = perplexities(table(session, rows, DOCUMENTS), model, hot_ngrams).collect()

@@ -62,7 +62,9 @@ def test_transactions_are_joined_in_any_direction_across_files(session, tmp_path
     (tmp_path / "first.warc").write_bytes(b"".join(first))
     (tmp_path / "second.warc.gz").write_bytes(gzip.compress(b"".join(second)))
     found = by("capture_id", assemble_captures(read_records(session, str(tmp_path))))
-    members = {own: [m.record_id for m in row.requests + row.metadata] for own, row in found.items()}
+    members = {
+        own: [m.record_id for m in row.requests + row.metadata] for own, row in found.items()
+    }
     assert members == {"<r>": ["<q>", "<m0>", "<m1>"], "<s>": ["<m1>"], "<o>": ["<o>"]}
     response = found["<r>"].response
     assert (response.fields, response.payload) == ({"set-cookie": "a, b"}, b"body")

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 
 from queuelens.llm.batches import distinct, find, numbers, whole_groups
 from queuelens.llm.jaccard.shingles import shingle_hashes
-from queuelens.llm.tables import broadcast_if_few, grouped_by
+from queuelens.llm.tables import broadcast_if_few
 from queuelens.llm.words import text_chunks
 
-TILE_KEY = ("low_group", "low_block", "high_group", "high_block")
+TILE_KEY = ("group", "low", "high")
 SHINGLES_AT_ONCE = 2048
 
 
@@ -28,7 +28,8 @@ def compare_tiles(
     the smallest id it reaches within the tile, and its number of `links` there.
     """
     seated = texts.join(broadcast_if_few(seats), ["doc_id", "variant"])
-    return grouped_by(seated, *TILE_KEY).mapInArrow(
+    once = seated.repartition(*TILE_KEY).dropDuplicates([*TILE_KEY, "doc_id"])
+    return once.sortWithinPartitions(*TILE_KEY, "doc_id").mapInArrow(
         partial(_compare, threshold, shingle_words), "doc_id long, root long, links long"
     )
 
@@ -85,11 +86,10 @@ def _compare(
     for batch, offsets in whole_groups(text_chunks(batches), TILE_KEY):
         ids, copies, is_high = (numbers(batch, name) for name in ("doc_id", "copies", "is_high"))
         shingles = shingle_hashes(batch.column("text"), shingle_words)
-        key = np.stack([numbers(batch, name) for name in TILE_KEY])
-        one_block = (key[:2] == key[2:]).all(axis=0)
+        one_block = numbers(batch, "low") == numbers(batch, "high")
         roots, links = ids.copy(), np.zeros(len(ids), np.int64)
         for start, end in pairwise(offsets):
-            rows = start + np.unique(ids[start:end], return_index=True)[1]
+            rows = np.arange(start, end)
             if not (one_block[start] or 0 < is_high[rows].sum() < len(rows)):
                 continue
             linked = _links([distinct(shingles[row]) for row in rows], is_high[rows], threshold)

@@ -99,12 +99,13 @@ def _entries(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
         exploded = sets.select("family", "size", shingles)
         return exploded.select("shingle", "family", "size", reach.alias("reach"))
 
+    alone = (F.col("kin") == 1) & ~F.col("repeated")
     shared = (
-        listed(prefixes.where(F.col("kin") > 1))
+        listed(prefixes.where(~alone))
         .groupBy("shingle", "family")
         .agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
     )
-    return listed(prefixes.where(F.col("kin") == 1)).union(shared)
+    return listed(prefixes.where(alone)).union(shared)
 
 
 def _probe_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +113,8 @@ def _probe_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         families, is_high = numbers(batch, "family"), numbers(batch, "is_high")
         one_block = numbers(batch, "low") == numbers(batch, "high")
         for probe, found in probe_blocks(offsets, numbers(batch, "size"), numbers(batch, "reach")):
-            wanted = (probe != found) & (one_block[probe] | (is_high[probe] != is_high[found]))
+            wanted = one_block[probe] | (is_high[probe] != is_high[found])
+            wanted &= families[probe] != families[found]
             ends = families[probe[wanted]], families[found[wanted]]
             yield pa.record_batch({"family": np.minimum(*ends), "partner": np.maximum(*ends)})
 

@@ -8,15 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from queuelens.llm.components import connected_components
-from queuelens.llm.jaccard.answers import compare_tiles
+from queuelens.llm.jaccard.answers import TILE_KEY, compare_tiles
 from queuelens.llm.jaccard.index import candidate_families
 from queuelens.llm.jaccard.shingles import profile_sets, with_families
-from queuelens.llm.tables import Store, identified_texts, scratch_tables
+from queuelens.llm.tables import Store, identified_texts, scratch_tables, with_tiles
 from queuelens.operators.joins import join_skewed
 from queuelens.session import materialize
 
 # A set counts for one place in a block per so many shingles, and for one at least.
 SHINGLES_PER_PLACE = 512
+SEAT = ["doc_id", "variant", "copies", *TILE_KEY, "is_high"]
 
 
 def jaccard_classes(
@@ -58,7 +59,7 @@ def jaccard_classes(
 
         compare = partial(compare_tiles, texts, exact, shingle_words)
         if count_links:
-            answers = store(compare(store(_seats(members, candidates, block_sets))))
+            answers = store(compare(_seats(members, candidates, block_sets, store)))
         else:
             answers = _spanning_answers(members, candidates, block_sets, compare, store)
         components = connected_components(answers.select("doc_id", "root"), store)
@@ -76,51 +77,63 @@ def _different_sets(profiles: DataFrame) -> DataFrame:
     return profiles.join(firsts.drop("digest"), "doc_id")
 
 
-def _groups(members: DataFrame, block_sets: int) -> DataFrame:
-    """The settled and the other members of each family, named by their first and cut in blocks."""
+def _block_count(block_sets: int) -> Column:
     places = F.sum(F.greatest("size", F.lit(SHINGLES_PER_PLACE))) / SHINGLES_PER_PLACE
-    return members.groupBy("family", "settled").agg(
-        F.min("doc_id").alias("group"),
-        F.least(F.ceil(places / block_sets), F.count("*")).alias("blocks"),
-    )
+    return F.least(F.ceil(places / block_sets), F.count("*"))
 
 
-def _seated(
-    members: DataFrame, own: tuple[Column, Column], met: tuple[Column, Column]
-) -> DataFrame:
-    """Seat members in the tile of their `own` group and block and the one that it is to meet."""
-    own, met = (F.struct(group.alias("group"), block.alias("block")) for group, block in (own, met))
-    sides = {"low": F.least(own, met), "high": F.greatest(own, met)}
-    return members.select(
-        *["doc_id", "variant", "copies"],
-        *(
-            sides[side][part].alias(f"{side}_{part}")
-            for side in sides
-            for part in ("group", "block")
-        ),
-        (own > met).alias("is_high"),
-    )
+def _own_block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
 
 
-def _own_block() -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+def _all_blocks(blocks: str) -> Column:
+    return F.sequence(F.lit(0), F.col(blocks) - 1)
 
 
-def _seats(members: DataFrame, candidates: DataFrame, block_sets: int) -> DataFrame:
-    """Let all blocks of a family meet each other, unless both are settled, and its candidates'."""
-    groups = _groups(members, block_sets)
-    partners = groups.toDF("partner", "partner_settled", "partner_group", "partner_blocks")
-    inner = members.where(F.col("kin") > 1).select("family", F.col("family").alias("partner"))
-    pairs = inner.distinct().union(candidates).union(candidates.select("partner", "family"))
-    meetings = (
-        pairs.join(partners, "partner")
-        .join(groups, "family")
-        .where(~(F.col("settled") & (F.col("group") == F.col("partner_group"))))
+def _groups(members: DataFrame, block_sets: int) -> DataFrame:
+    """The settled and the other members of each family, named by their first and cut in blocks."""
+    return members.groupBy("family", "settled").agg(
+        F.min("doc_id").alias("group"), _block_count(block_sets).alias("blocks")
     )
-    visits = join_skewed(members, meetings, ["family", "settled"]).withColumn(
-        "met", F.explode(F.sequence(F.lit(0), F.col("partner_blocks") - 1))
+
+
+def _visitors(members: DataFrame, candidates: DataFrame, groups: DataFrame) -> DataFrame:
+    """The sets that each group has to meet, beyond its own.
+
+    Of two candidate families the smaller visits the larger, which so meets all its candidates at
+    once and not each by itself. The unsettled members of a family visit the settled ones.
+    """
+    ranks = members.select("family", F.struct("kin", "family").alias("rank")).distinct()
+    pairs = join_skewed(candidates, ranks, ["family"])
+    pairs = join_skewed(pairs, ranks.toDF("partner", "rival"), ["partner"]).select(
+        F.least("rank", "rival")["family"].alias("family"),
+        F.greatest("rank", "rival")["family"].alias("host"),
     )
-    return _seated(visits, (F.col("group"), _own_block()), (F.col("partner_group"), F.col("met")))
+    invitations = pairs.join(groups.withColumnRenamed("family", "host"), "host")
+    guests = join_skewed(members, invitations.drop("host", "settled"), ["family"])
+    unsettled = members.where(~F.col("settled"))
+    relatives = join_skewed(unsettled, groups.where("settled").drop("settled"), ["family"])
+    return guests.unionByName(relatives)
+
+
+def _seats(members: DataFrame, candidates: DataFrame, block_sets: int, store: Store) -> DataFrame:
+    """Let each group's blocks meet those of its visitors and, unless it is settled, each other."""
+    groups = store(_groups(members, block_sets))
+    hosts = join_skewed(members, groups, ["family", "settled"])
+    inner = with_tiles(hosts.where("kin > 1 AND NOT settled"), "doc_id", F.col("blocks"))
+
+    visitors = store(_visitors(members, candidates, groups))
+    pools = visitors.groupBy("group").agg(_block_count(block_sets).alias("visiting"))
+    sides = hosts.withColumn("is_high", F.lit(False))
+    sides = sides.unionByName(visitors.withColumn("is_high", F.lit(True)))
+    visits = F.col("is_high")
+    opposite = F.when(visits, _all_blocks("blocks")).otherwise(_all_blocks("visiting"))
+    # The blocks of the visitors are numbered after those of their host.
+    low = F.when(visits, F.col("met")).otherwise(_own_block("blocks"))
+    high = F.when(visits, _own_block("visiting")).otherwise(F.col("met")) + F.col("blocks")
+    outer = join_skewed(sides, pools, ["group"]).withColumn("met", F.explode(opposite))
+    outer = outer.withColumns({"low": low, "high": high})
+    return store(inner.select(*SEAT).union(outer.select(*SEAT)))
 
 
 def _spanning_answers(
@@ -136,16 +149,18 @@ def _spanning_answers(
     member. Whatever reaches that member is settled.
     """
     crowded = _groups(members, block_sets).where(F.col("blocks") > 1).drop("settled")
-    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
-    blocks = F.when(F.col("doc_id") == F.col("group"), everywhere).otherwise(F.array(_own_block()))
-    dealt = join_skewed(members, crowded, ["family"]).withColumn("block", F.explode(blocks))
-    tile = (F.col("group"), F.col("block"))
-    within = store(compare(store(_seated(dealt, tile, tile))))
+    is_first, own = F.col("doc_id") == F.col("group"), F.array(_own_block("blocks"))
+    dealt = (
+        join_skewed(members, crowded, ["family"])
+        .withColumn("low", F.explode(F.when(is_first, _all_blocks("blocks")).otherwise(own)))
+        .withColumns({"high": F.col("low"), "is_high": F.lit(False)})
+    )
+    within = store(compare(store(dealt.select(*SEAT))))
 
     settled = join_skewed(within, crowded.select(F.col("group").alias("root")), ["root"])
     marks = settled.select("doc_id", F.lit(True).alias("settled")).distinct()
     marked = store(members.drop("settled").join(marks, "doc_id", "left").fillna(False))
-    return within.union(compare(store(_seats(marked, candidates, block_sets))))
+    return within.union(compare(_seats(marked, candidates, block_sets, store)))
 
 
 def _per_document(

@@ -35,15 +35,17 @@ def shingle_hashes(texts: pa.Array, size: int) -> list[np.ndarray]:
 def profile_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     """Per `doc_id`: the `size`, `digest`, `signature` and `bands` of its lowest `variant`'s set."""
     profiles = texts.mapInArrow(partial(_profiles, shingle_words), PROFILES)
-    lowest = profiles.groupBy("doc_id").agg(F.min(F.struct(*profiles.columns[1:])).alias("own"))
-    return lowest.select("doc_id", "own.*")
+    lowest = profiles.groupBy("doc_id").agg(
+        F.min(F.struct(*profiles.columns[1:])).alias("own"), (F.count("*") > 1).alias("repeated")
+    )
+    return lowest.select("doc_id", "own.*", "repeated")
 
 
 def with_families(sets: DataFrame) -> DataFrame:
     """Name as each set's `family` the smallest id that shares a band and most of its signature.
 
-    Families only decide which sets share index entries and derive their answers from each other.
-    The join is exact however they fall.
+    If that set has a family itself, they are one. Families only decide which sets share index
+    entries and derive their answers from each other. The join is exact however they fall.
     """
     banded = sets.select("doc_id", "signature", F.explode("bands").alias("band"))
     leaders = banded.groupBy("band").agg(
@@ -56,8 +58,9 @@ def with_families(sets: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.min("family").alias("family"))
     )
-    placed = sets.drop("signature", "bands").join(followers, "doc_id", "left")
-    return placed.withColumn("family", F.coalesce("family", "doc_id"))
+    merged = join_skewed(followers, followers.toDF("family", "elder"), ["family"], "left")
+    placed = sets.drop("signature", "bands").join(merged, "doc_id", "left")
+    return placed.withColumn("family", F.coalesce("elder", "family", "doc_id")).drop("elder")
 
 
 def _profiles(shingle_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ from queuelens.llm.files import create_file, new_folder, open_mapped
 from queuelens.llm.lm import routing
 from queuelens.llm.lm.trie import TrieShard, write_shard
 from queuelens.llm.lm.vocabulary import Vocabulary, count_vocabulary
-from queuelens.llm.tables import identified_texts
+from queuelens.llm.tables import identified_texts, scratch_tables
 
 QUERIES_AT_ONCE = 1 << 16
 
@@ -67,7 +67,8 @@ def train_trie_model(
         .repartitionById(shards, F.col("shard").cast("int"))
         .mapInArrow(partial(_build_shards, folder, vocabulary), "trigrams long")
     )
-    trigrams = built.agg(F.sum("trigrams")).first()[0]
+    with scratch_tables(spark) as store:
+        trigrams = store(built).agg(F.sum("trigrams")).first()[0]
     with create_file(f"{folder}/model.npz") as stream:
         np.savez(stream, shards=shards, trigrams=trigrams, **asdict(vocabulary))
     return TrieModel(folder, shards, trigrams, vocabulary)

@@ -52,10 +52,14 @@ def route(
             order, tags = order[starts], np.diff(starts, append=len(order))
         else:
             tags = run[3, order]
-        codes, shard = codes.take(order, axis=1), shard[order]
-        starts = run_starts(shard)
-        packets = [pack(codes[:, a:b], tags[a:b]) for a, b in pairwise([*starts, len(shard)])]
-        yield pa.record_batch({"shard": shard[starts].astype(np.int64), "packet": packets})
+        yield packets_for(shard[order], codes.take(order, axis=1), tags)
+
+
+def packets_for(shards: np.ndarray, codes: np.ndarray, tags: np.ndarray) -> pa.RecordBatch:
+    """One packet for each shard, from columns that are sorted by their `shards`."""
+    starts = run_starts(shards)
+    packets = [pack(codes[:, a:b], tags[a:b]) for a, b in pairwise([*starts, len(shards)])]
+    return pa.record_batch({"shard": shards[starts].astype(np.int64), "packet": packets})
 
 
 def in_runs(pieces: Iterable[np.ndarray], length: int) -> Iterator[np.ndarray]:
@@ -73,7 +77,7 @@ def in_runs(pieces: Iterable[np.ndarray], length: int) -> Iterator[np.ndarray]:
 
 
 def pack(codes: np.ndarray, tags: np.ndarray) -> bytes:
-    """Compress three rows of codes and a row of counts or ids, byte plane by byte plane."""
+    """Compress three rows of codes or sums and a row of counts or ids, by byte planes."""
     values, places = np.unique(tags, return_inverse=True)
     arrays = [*(np.maximum(codes, -1) + 1), codes[codes < 0], values, places]
     arrays = [np.ascontiguousarray(array).view("<u8") for array in arrays]

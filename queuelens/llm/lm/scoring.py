@@ -17,8 +17,14 @@ from queuelens.llm.lm import routing
 from queuelens.llm.lm.trie import TrieShard, write_shard
 from queuelens.llm.lm.vocabulary import Vocabulary, count_vocabulary
 from queuelens.llm.tables import identified_texts, scratch_tables
+from queuelens.llm.words import mix
 
-QUERIES_AT_ONCE = 1 << 16
+QUERIES_AT_ONCE = 1 << 15
+SUMS_AT_ONCE = 1 << 20
+# Sums travel as whole numbers: two counts in one, and each score in steps of so much log10.
+COUNT_BITS = 16
+BASE_STEP = -(2.0**-40)
+SCORE_STEP = -(2.0**-16)
 
 
 @dataclass(frozen=True)
@@ -87,13 +93,13 @@ def score_documents(documents: DataFrame, model: TrieModel) -> DataFrame:
     requests = identified_texts(documents).mapInArrow(
         partial(routing.route, model.vocabulary, model.shards, False), routing.PACKETS
     )
-    parts = (
+    answers = (
         requests.hint("rebalance", "shard")
         .sortWithinPartitions("shard")
-        .mapInArrow(
-            partial(_answer, model),
-            "doc_id long, n_tokens long, n_known long, base_score double, score double",
-        )
+        .mapInArrow(partial(_answer, model), routing.PACKETS)
+    )
+    parts = answers.hint("rebalance", "shard").mapInArrow(
+        _add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double"
     )
     return parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
 
@@ -115,20 +121,38 @@ def _build_shards(
         yield pa.record_batch({"trigrams": [trigrams]})
 
 
-def _answer(model: TrieModel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sums(model: TrieModel, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """What each shard adds to each document: its counts, base score, score and `doc_id`."""
     for shard, packets in _by_shard(batches):
         trie = TrieShard(_shard_file(model.folder, shard), model.vocabulary)
         for rows in routing.in_runs(packets, QUERIES_AT_ONCE):
             # Every token is the middle of one trigram, the start standing in for the end.
             counts, terms = trie.score(rows[:3])
             ids, owners = np.unique(rows[3], return_inverse=True)
-            unigram = np.log10(model.vocabulary.probability(counts))
-            yield pa.record_batch(
-                {
-                    "doc_id": ids,
-                    "n_tokens": np.bincount(owners),
-                    "n_known": np.bincount(owners[counts > 0], minlength=len(ids)),
-                    "base_score": np.bincount(owners, unigram),
-                    "score": np.bincount(owners, terms),
-                }
-            )
+            unknown = np.bincount(owners[counts == 0], minlength=len(ids))
+            base = np.bincount(owners, np.log10(model.vocabulary.probability(counts)))
+            steps = np.rint([base / BASE_STEP, np.bincount(owners, terms) / SCORE_STEP])
+            yield np.vstack([unknown << COUNT_BITS | np.bincount(owners), steps.astype(int), ids])
+
+
+def _answer(model: TrieModel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """With many shards there is a sum for nearly every token, so these go back in packets too."""
+    for sums in routing.in_runs(_sums(model, batches), SUMS_AT_ONCE):
+        homes = mix(sums[3].view(np.uint64)) % model.shards
+        order = np.lexsort((sums[3], homes))
+        yield routing.packets_for(homes[order], sums[:3, order], sums[3, order])
+
+
+def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for sums in routing.in_runs(map(itemgetter(1), routing.received(batches)), SUMS_AT_ONCE):
+        ids, owners = np.unique(sums[3], return_inverse=True)
+        unknown, tokens = np.divmod(sums[0], 1 << COUNT_BITS)
+        yield pa.record_batch(
+            {
+                "doc_id": ids,
+                "n_tokens": np.bincount(owners, tokens).astype(np.int64),
+                "n_known": np.bincount(owners, tokens - unknown).astype(np.int64),
+                "base_score": np.bincount(owners, sums[1]) * BASE_STEP,
+                "score": np.bincount(owners, sums[2]) * SCORE_STEP,
+            }
+        )

@@ -59,9 +59,9 @@ def classify_quality(
         )
 
 
-def _limits(reference: DataFrame, quantile: float, tolerance: float) -> DataFrame:
+def _limits(unseen: DataFrame, quantile: float, tolerance: float) -> DataFrame:
     steps = 10**QUANTILE_DIGITS
     level = F.ceil(F.log10("perplexity") * steps).alias("level")
-    tallies = reference.where(F.col("n_words") > 0).groupBy("lang", level).count()
+    tallies = unseen.where(F.col("n_words") > 0).groupBy("lang", level).count()
     limit = F.pow(10, F.percentile("level", quantile, F.col("count")) / steps) * tolerance
     return tallies.groupBy(F.col("lang").alias("limited_lang")).agg(limit.alias("max_perplexity"))

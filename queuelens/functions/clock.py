@@ -5,6 +5,7 @@ None of these depends on `spark.sql.session.timeZone`.
 
 import zoneinfo
 from collections.abc import Sequence
+from datetime import date, datetime, time, timezone
 from functools import cache
 
 from pyspark.sql import Column
@@ -25,6 +26,11 @@ def instant_literal(micros: int | None) -> Column:
     return F.timestamp_micros(F.lit(micros).cast("long"))
 
 
+def day_start(day: date) -> datetime:
+    """The instant at which a UTC date begins."""
+    return datetime.combine(day, time.min, timezone.utc)
+
+
 def utc_date(ts: Column | str) -> Column:
     """The UTC date of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / SECONDS_PER_DAY).cast("int"))

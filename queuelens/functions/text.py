@@ -5,10 +5,14 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# File names may have 255 bytes, and escaping can triple a name's length.
-LONGEST_FOLDER_BYTES = 80
+# The longest name that file systems take, in bytes.
+LONGEST_NAME = 255
 
 _NOT_ASCII = r"\P{ASCII}"
+# What Spark writes as three bytes in the name of a partition folder.
+_ESCAPED = r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
+# What can't stand in a plain folder name, or would hide the folder from Spark.
+_UNFIT = r"^[._]|[\x00-\x1f/:]"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -46,12 +50,20 @@ def profile_name(park_name: Column | str) -> Column:
     return F.translate(park_name, " /'.", "__")
 
 
-def folder_name(name: Column, unicode_allowed: bool) -> Column:
-    """`name`, or a plain start and a digest if the file system could refuse it."""
-    refused = F.octet_length(name) > LONGEST_FOLDER_BYTES
+def folder_name(name: Column, unicode_allowed: bool, partition_by: str | None = None) -> Column:
+    """`name` wherever a folder can have it, and else a plain start and a digest.
+
+    The folder is a plain one, or else that of a value of the column `partition_by`.
+    """
+    size = F.octet_length(name)
+    if partition_by:
+        size += len(partition_by) + 1 + 2 * F.regexp_count(name, F.lit(_ESCAPED))
+    refused = (size > LONGEST_NAME) | (name == "")
+    if not partition_by:
+        refused = refused | name.rlike(_UNFIT)
     if not unicode_allowed:
         refused = refused | name.rlike(_NOT_ASCII)
-    start = F.regexp_replace(F.substring(name, 1, 40), _NOT_ASCII, "_")
+    start = F.regexp_replace(F.substring(name, 1, 40), f"{_NOT_ASCII}|{_UNFIT}", "-")
     return F.when(refused, F.concat_ws("-", start, F.md5(name))).otherwise(name)
 
 

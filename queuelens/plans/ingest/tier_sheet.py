@@ -5,7 +5,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from queuelens.functions.ratios import round_half_even
 from queuelens.operators.distributions import row_count, wait_sum
@@ -13,8 +12,9 @@ from queuelens.operators.ranking import with_place
 from queuelens.plans.dimensions import SHEET_KEY, ride_directory, sheet_tiers, with_sheet_key
 from queuelens.plans.studies.cohorts import RECENT_DAYS, recent_counts, typical
 from queuelens.settings import AS_OF, TIERS
+from queuelens.sources.schemas import TABLE_SCHEMAS
 from queuelens.sources.tables import Source, Tables, open_tables, open_warehouse
-from queuelens.sources.text_files import read_csv, write_csv
+from queuelens.sources.text_files import read_csv, read_csv_by_name, write_csv
 
 SHEET = """
     park_name string, ride_name string, avg_wait_min double, mediciones bigint, tier int,
@@ -97,15 +97,16 @@ def apply_tier_sheet(
 ) -> DataFrame:
     """Merge the tiers of a filled-in template into the ride table.
 
+    The sheet needs the columns `park_name`, `ride_name` and `tier`, in any order among any others.
     Without `csv_path`, the stored sheet is exported to `tier_sheet_csv` and read from there.
     `corrections` overrule the sheet by ride name. Rows without effect are reported in
     `tier_sheet_problems`. Returns every ride with its tier before and after.
     """
     warehouse = open_warehouse(spark, source, output)
     if csv_path is None:
-        filled = warehouse.read("tier_sheet").to(StructType.fromDDL(SHEET))
-        csv_path = write_csv(filled, f"{warehouse.output}/tier_sheet_csv")
-    sheet = _corrected(read_csv(spark, csv_path, SHEET), corrections or {})
+        csv_path = write_csv(warehouse.read("tier_sheet"), f"{warehouse.output}/tier_sheet_csv")
+    filled = read_csv_by_name(spark, csv_path, TABLE_SCHEMAS["tier_sheet"])
+    sheet = _corrected(filled, corrections or {})
     warehouse.replaced("tier_sheet_problems").save(_problems(sheet, warehouse))
     merged = (
         with_sheet_key(warehouse.read("rides").join(warehouse.read("parks"), "park_id", "left"))

@@ -26,6 +26,7 @@ from queuelens.settings import MIN_ROWS_PER_RIDE
 from queuelens.sources.tables import Source, Tables, open_warehouse
 
 NO_STAR = "—"
+REPORT_GRAIN = ("ride_key", "ride_name", "tier", "utc_hour")
 
 HEADLINE_COLUMNS = [
     *DAY,
@@ -54,8 +55,7 @@ def report_cells(waits: DataFrame, rides: DataFrame, days: DataFrame) -> DataFra
     once, so that the parts need no shuffles of their own.
     """
     hours = days.select(*DAY, "opening_time", "closing_time")
-    cells = day_cells(waits, rides, hours, "ride_key", "ride_name", "tier", "utc_hour")
-    return cells.repartition(*DAY)
+    return day_cells(waits, rides, hours, *REPORT_GRAIN).repartition(*DAY)
 
 
 def compose_reports(cells: DataFrame, days: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def daily_report(
     """
     warehouse = open_warehouse(spark, source, output)
     with _sufficient_reports(warehouse, day, minimum) as reports:
-        stored = warehouse.replaced_by("daily_reports", "report_date").write_day(reports, day)
+        stored = warehouse.replaced_by("daily_reports", "report_date").write_days(reports, day)
     return stored.select(*HEADLINE_COLUMNS)
 
 
@@ -143,4 +143,4 @@ def daily_captions(
         captions = reports.select(
             *DAY, ride_lines(F.col("top_rides")).alias("ride_lines"), F.inline(messages)
         ).select(*DAY, "lang", "ride_lines", "caption")
-        return warehouse.replaced_by("daily_captions", "report_date").write_day(captions, day)
+        return warehouse.replaced_by("daily_captions", "report_date").write_days(captions, day)

@@ -1,6 +1,6 @@
 """The JSON answers of the live feed and of the schedule feed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuelens.functions.text import or_empty
@@ -19,15 +19,25 @@ READINGS = """array<struct<
 RIDE_ENTITY = "ATTRACTION"
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """JSON may repeat a key, whose last value counts. Only a session setting lets Spark agree."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _with_entries(polls: DataFrame, schema: str, field: str) -> DataFrame:
     """Replace `payload` by its list `field` as `entries`, and by a `problem` if it has none.
 
     Going through a variant confines a value of the wrong type to its own field. The parser stops
-    after the first complete value, so the payload is wrapped in an envelope whose last field is
-    reached only if nothing trails it.
+    after the first complete value, so the payload is put in a list before its own hash. That is
+    the second element only if the payload is exactly one value, as no text holds its own hash.
     """
-    envelope = F.try_parse_json(F.concat(F.lit('{"body":'), "payload", F.lit(',"whole":true}')))
-    answer = F.try_variant_get(envelope, "$", f"struct<body: {schema}, whole: boolean>")
+    allow_repeated_keys(polls.sparkSession)
+    seal = F.xxhash64("payload").cast("string")
+    envelope = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(',"'), seal, F.lit('"]')))
+    answer = F.struct(
+        F.try_variant_get("envelope", "$[0]", schema).alias("body"),
+        F.when(F.try_variant_get("envelope", "$[1]", "string") == seal, True).alias("whole"),
+    )
     entries = F.when(F.col("answer.whole"), F.col(f"answer.body.{field}"))
     problem = (
         F.when(F.col("payload").isNull(), "failed")
@@ -35,9 +45,10 @@ def _with_entries(polls: DataFrame, schema: str, field: str) -> DataFrame:
         .when(entries.isNull(), "no_list")
     )
     return (
-        polls.withColumn("answer", answer)
+        polls.withColumn("envelope", envelope)
+        .withColumn("answer", answer)
         .withColumns({"entries": entries, "problem": problem})
-        .drop("payload", "answer")
+        .drop("payload", "envelope", "answer")
     )
 
 

@@ -1,5 +1,7 @@
 """Looking at files through Hadoop's file systems, so that any cluster URI works."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +16,26 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, which needn't exist."""
+    system, path = _open(spark, folder)
+    listed = system.listStatus(path) if system.exists(path) else []
+    return sorted(status.getPath().getName() for status in listed)
+
+
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder unless it exists, and return its name with its file system."""
+    system, path = _open(spark, folder)
+    system.mkdirs(path)
+    return system.makeQualified(path).toString()
+
+
+def discard(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that the caller has just made under a new name."""
+    system, path = _open(spark, own_folder)
+    system.delete(path, True)
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether `location` is a file rather than a folder."""
     system, path = _open(spark, location)
@@ -31,3 +53,14 @@ def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file, with its folders, unless it exists."""
     system, path = _open(spark, location)
     system.createNewFile(path)
+
+
+def land_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Let a small file appear all at once, unless it exists."""
+    system, path = _open(spark, f"{folder}/{name}")
+    if not system.exists(path):
+        _, hidden = _open(spark, f"{folder}/.{uuid.uuid4().hex}")
+        stream = system.create(hidden)
+        stream.write(text.encode())
+        stream.close()
+        system.rename(hidden, path)

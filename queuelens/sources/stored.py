@@ -1,13 +1,16 @@
 """The Parquet tables that jobs write.
 
-Every write goes to a new folder, `<table>/revision=<number>`, which counts once Spark has put
-its `_SUCCESS` marker there. No file is changed or removed. A job that is stopped halfway thus
+Every write goes to a new folder, `<table>/revision=<number>`, which counts once it has its
+`_SUCCESS` marker. No finished file is changed or removed. A job that is stopped halfway thus
 leaves the table as it was, and a job may read the table it is about to write. The classes differ
 in what a newer revision replaces.
+
+Empty files in `<table>/_index` name the revisions by number, label and date, so that a stream
+finds the few it needs without listing all it has ever written.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from queuelens.operators.joins import join_skewed
-from queuelens.sources.filesystem import glob, touch
+from queuelens.sources.filesystem import discard, glob, is_file, names_in, touch
 
 MARKER = "_SUCCESS"
 COMPACTED = "compacted"
@@ -23,6 +26,11 @@ COMPACTED = "compacted"
 # A table without partition folders is always read whole, so it is compacted at this many revisions.
 MOST_REVISIONS = 100
 
+NUMBERS_PER_LIST = 100
+# A revision with more dates than this is a backfill. Those are rare, and share one list.
+MOST_LISTED_DATES = 8
+BACKFILLS = "backfills"
+
 
 def complete_revisions(spark: SparkSession, folder: str) -> list[str]:
     """The finished revisions in `folder`, oldest first."""
@@ -32,9 +40,15 @@ def complete_revisions(spark: SparkSession, folder: str) -> list[str]:
 
 def new_revision(spark: SparkSession, folder: str, label: str | None = None) -> str:
     """An unused path that sorts after every revision in `folder`, finished or not."""
-    names = [path.rpartition("revision=")[2] for path in glob(spark, f"{folder}/revision=*")]
-    number = 1 + max((int(name.partition("-")[0]) for name in names), default=0)
-    return _unique(f"{folder}/revision={number:09d}", label)
+    return _following(folder, max(glob(spark, f"{folder}/revision=*"), default=None), label)
+
+
+def _number(revision: str) -> int:
+    return int(revision.rpartition("revision=")[2].partition("-")[0])
+
+
+def _following(folder: str, newest: str | None, label: str | None) -> str:
+    return _unique(f"{folder}/revision={_number(newest) + 1 if newest else 1:09d}", label)
 
 
 def _unique(path: str, label: str | None) -> str:
@@ -42,14 +56,16 @@ def _unique(path: str, label: str | None) -> str:
     return f"{path}-{uuid.uuid4().hex[:8]}" + (f"_{label}" if label else "")
 
 
-def marked_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that leaves the marker even on clusters that have it switched off."""
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+def marked_writer(rows: DataFrame, marked: bool = True) -> DataFrameWriter:
+    """A writer that leaves the marker or doesn't, whatever the cluster is set to."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", marked)
 
 
 class AppendTable:
     """A table to which every revision adds rows."""
 
+    keeps_empty_revisions = False
+
     def __init__(
         self,
         spark: SparkSession,
@@ -65,9 +81,16 @@ class AppendTable:
 
     def revisions(self) -> list[str]:
         """The finished revisions since the last compaction, oldest first."""
-        paths = complete_revisions(self.spark, self.path)
-        compacted = [place for place, path in enumerate(paths) if path.endswith(f"_{COMPACTED}")]
-        return paths[max(compacted, default=0) :]
+        paths = []
+        for path in self._finished(self._newest_first()):
+            paths.append(path)
+            if path.endswith(f"_{COMPACTED}"):
+                break
+        return paths[::-1]
+
+    def latest(self) -> str | None:
+        """The newest finished revision, if there is one."""
+        return next(self._finished(self._newest_first()), None)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't affect the returned rows."""
@@ -75,10 +98,17 @@ class AppendTable:
 
     def read_dates_of(self, rows: DataFrame) -> DataFrame:
         """Only the date folders that occur in `rows`, so that the cost follows the new data."""
-        if not self.revisions():
-            return self.read()
-        dates = [row[0] for row in rows.select(self.partition_by).distinct().collect()]
-        return self.read().where(F.col(self.partition_by).isin(dates))
+        if not self.latest():
+            return self._current([])
+        dates = rows.select(self.partition_by).distinct().collect()
+        return self.read_dates([row[0] for row in dates])
+
+    def read_dates(self, dates: Sequence[date]) -> DataFrame:
+        """The rows of some dates. Revisions of other dates aren't even listed."""
+        keys = [BACKFILLS, *(f"{self.partition_by}={day}" for day in dates)]
+        revisions = sorted({path for key in keys for path in self._listed(key)})
+        rows = self._current(list(self._finished(revisions)))
+        return rows.where(F.col(self.partition_by).isin(list(dates)))
 
     def read_touched(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The stored rows that share their date and `key` with one of `rows`."""
@@ -94,27 +124,22 @@ class AppendTable:
 
         A write with a `label` happens once: a repeat returns what was stored the first time.
         """
-        return self.scan([self.save(rows, label)]).drop("revision")
+        path = self.save(rows, label)
+        return self.scan([path] if path else []).drop("revision")
 
-    def save(self, rows: DataFrame, label: str | None = None) -> str:
-        """Like `write`, for callers that don't need the rows back. Returns the revision."""
-        self.schema = self.schema or rows.schema
-        if label:
-            for path in complete_revisions(self.spark, self.path):
-                if path.endswith(f"_{label}"):
-                    return path
+    def save(self, rows: DataFrame, label: str | None = None) -> str | None:
+        """Like `write`, but returns the revision, or None if there was nothing to add."""
+        if label and (stored := next(self._finished(self._listed(f"label={label}")), None)):
+            return stored
         if not self.partition_by and len(self.live_folders()) >= MOST_REVISIONS:
             self._compact(self.revisions()[: MOST_REVISIONS // 2])
-        return self._save(rows, new_revision(self.spark, self.path, label))
+        return self._save(rows, self._next_revision(label), label)
 
     def expired(self) -> list[str]:
         """Finished revisions that no read uses any more, for the owner's retention tools."""
-        live = self.live_folders()
-        return [
-            path
-            for path in complete_revisions(self.spark, self.path)[:-1]
-            if not any(f"{folder}/".startswith(f"{path}/") for folder in live)
-        ]
+        live = {path.rpartition("revision=")[2].partition("/")[0] for path in self.live_folders()}
+        older = sorted(self._finished(self._newest_first()))[:-1]
+        return [path for path in older if path.rpartition("revision=")[2] not in live]
 
     def live_folders(self) -> list[str]:
         """The folders that hold the current rows."""
@@ -140,31 +165,60 @@ class AppendTable:
         """Put one revision in the place of the oldest; newer ones may still be under way."""
         self._save(self._current(oldest).hint("rebalance"), _unique(oldest[-1], COMPACTED))
 
-    def _save(self, rows: DataFrame, path: str) -> str:
-        rows = rows.select(*self.schema.names)
+    def _save(self, rows: DataFrame, path: str, label: str | None = None) -> str | None:
+        self.schema = self.schema or rows.schema
+        rows, keys = rows.select(*self.schema.names), []
         if self.partition_by:
             # Rebalancing gives few files per folder, yet splits a large folder among tasks.
-            writer = marked_writer(rows.hint("rebalance", self.partition_by))
+            writer = marked_writer(rows.hint("rebalance", self.partition_by), False)
             writer.partitionBy(self.partition_by).parquet(path)
         else:
-            marked_writer(rows).parquet(path)
+            marked_writer(rows, False).parquet(path)
+        if not self.keeps_empty_revisions and not path.endswith(f"_{COMPACTED}"):
+            if self.partition_by:
+                keys = [name for name in names_in(self.spark, path) if "=" in name]
+            if not keys and (self.partition_by or self.scan([path]).isEmpty()):
+                discard(self.spark, path)
+                return None
+        keys = keys if len(keys) <= MOST_LISTED_DATES else [BACKFILLS]
+        keys.append(f"numbers/{_number(path) // NUMBERS_PER_LIST:07d}")
+        for key in [*keys, f"label={label}"] if label else keys:
+            touch(self.spark, f"{self.path}/_index/{key}/{path.rpartition('/')[2]}")
+        touch(self.spark, f"{path}/{MARKER}")
         return path
 
+    def _next_revision(self, label: str | None) -> str:
+        return _following(self.path, next(self._newest_first(), None), label)
+
+    def _listed(self, key: str) -> list[str]:
+        return [f"{self.path}/{name}" for name in names_in(self.spark, f"{self.path}/_index/{key}")]
+
+    def _newest_first(self) -> Iterator[str]:
+        for numbers in reversed(names_in(self.spark, f"{self.path}/_index/numbers")):
+            yield from reversed(self._listed(f"numbers/{numbers}"))
+
+    def _finished(self, revisions: Iterable[str]) -> Iterator[str]:
+        return (path for path in revisions if is_file(self.spark, f"{path}/{MARKER}"))
+
 
 class ReplacedTable(AppendTable):
     """A table in which a revision replaces all earlier ones."""
 
+    keeps_empty_revisions = True
+
     def live_folders(self) -> list[str]:
-        return self.revisions()[-1:]
+        return [newest] if (newest := self.latest()) else []
 
 
 class PartitionReplacedTable(AppendTable):
     """A table in which a revision replaces the partitions it holds and leaves the others."""
 
-    def write_day(self, rows: DataFrame, day: date | None) -> DataFrame:
-        """Like `write`, but a named `day` is replaced even if it has no rows any more."""
+    keeps_empty_revisions = True
+
+    def write_days(self, rows: DataFrame, *days: date | None) -> DataFrame:
+        """Like `write`, but the named `days` are replaced even if they have no rows any more."""
         path = self.save(rows)
-        if day is not None:
+        for day in filter(None, days):
             touch(self.spark, f"{path}/{self.partition_by}={day}/_REPLACED")
         return self.scan([path]).drop("revision")
 
@@ -180,7 +234,7 @@ class PartitionReplacedTable(AppendTable):
 
 
 class KeyedTable(AppendTable):
-    """A table in which a revision replaces the rows that have the same key."""
+    """A table in which a revision replaces all rows of the keys that it holds."""
 
     def __init__(
         self,
@@ -194,11 +248,15 @@ class KeyedTable(AppendTable):
         super().__init__(spark, path, schema, partition_by)
         self.key = list(key)
 
+    def replace_all(self, rows: DataFrame) -> None:
+        """Store a revision after which `read` no longer looks at any earlier one."""
+        self._save(rows, self._next_revision(COMPACTED))
+
     def _current(self, folders: Sequence[str]) -> DataFrame:
         rows = self.scan(folders)
         if len(folders) > 1:
             # With the partition column in the window, filters on it still prune folders.
             group = dict.fromkeys(filter(None, [*self.key, self.partition_by]))
-            age = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("revision")))
+            age = F.rank().over(Window.partitionBy(*group).orderBy(F.desc("revision")))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
         return rows.drop("revision")

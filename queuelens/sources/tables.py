@@ -1,6 +1,7 @@
 """Access to the source tables, alone or together with the changes that jobs have stored."""
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from queuelens.operators.ranking import number_rows
 from queuelens.session import output_folder, run_together
-from queuelens.sources.filesystem import is_file
+from queuelens.sources.feeds import allow_repeated_keys
+from queuelens.sources.filesystem import is_file, land_text, make_folder
 from queuelens.sources.schemas import TABLE_SCHEMAS
 from queuelens.sources.stored import AppendTable, KeyedTable, PartitionReplacedTable, ReplacedTable
 
@@ -21,7 +23,14 @@ NATURAL_KEYS = {
     "report_queue": ["park_id", "report_date"],
 }
 SERIAL_IDS = {"parks": "park_id", "report_queue": "report_id", "wait_times": "measurement_id"}
-UPDATE_KEYS = {"rides": ["park_id", "ride_id"], "report_queue": ["report_id"]}
+UPDATE_KEYS = {
+    "rides": ["park_id", "ride_id"],
+    "park_schedules": ["park_id", "schedule_date"],
+    "report_queue": ["report_id"],
+}
+
+# Jobs number their rows from here on, so the source's own ids can go on rising below.
+RESERVED_IDS = 10**15
 
 # Stored measurements also say which poll they came from, if any.
 _MEASUREMENT_ORIGIN = "poll_id bigint, position int, park_id bigint, local_date date"
@@ -40,6 +49,7 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that land in it."""
+        allow_repeated_keys(self.spark)
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -55,8 +65,7 @@ class Warehouse(Tables):
 
     The source is never written or copied: `read` lays the stored changes over it. Jobs that are
     given the same output folder therefore see each other's parks, rides, schedules, measurements
-    and queue entries. New ids continue from those of the source, so a source table must not be
-    given further ids once jobs insert into it.
+    and queue entries.
     """
 
     def __init__(self, spark: SparkSession, source: str | Tables, output: str | None = None):
@@ -79,7 +88,7 @@ class Warehouse(Tables):
         return PartitionReplacedTable(self.spark, f"{self.output}/{name}", partition_by=column)
 
     def keyed(
-        self, name: str, schema: str, key: Sequence[str], by: str | None = None
+        self, name: str, schema: str | None, key: Sequence[str], by: str | None = None
     ) -> KeyedTable:
         """An output table with one current row per key."""
         return KeyedTable(self.spark, f"{self.output}/{name}", schema, key, by)
@@ -104,27 +113,48 @@ class Warehouse(Tables):
         return self.appended(name, schema)
 
     def withdrawals(self) -> AppendTable:
-        """Ids of stored measurements that no longer count."""
-        return self.appended("withdrawn_measurements", "measurement_id bigint")
+        """Stored measurements that no longer count."""
+        schema = self.changes("wait_times").schema
+        return self.appended("withdrawn_measurements", schema, by="local_date")
 
-    def added_measurements(self, on_dates_of: DataFrame | None = None) -> DataFrame:
+    def added_measurements(self, local_dates: Sequence[date] | None = None) -> DataFrame:
         """The measurements that jobs have stored and not withdrawn, with their origin."""
-        table = self.changes("wait_times")
-        stored = table.read() if on_dates_of is None else table.read_dates_of(on_dates_of)
-        return stored.join(self.withdrawals().read(), "measurement_id", "left_anti")
+        stored, withdrawn = (
+            table.read() if local_dates is None else table.read_dates(local_dates)
+            for table in (self.changes("wait_times"), self.withdrawals())
+        )
+        return stored.join(withdrawn, "measurement_id", "left_anti")
 
-    def add_measurements(
-        self, rows: DataFrame, order: Sequence[str], label: str | None = None
-    ) -> None:
+    def add_measurements(self, rows: DataFrame, order: Sequence[str]) -> None:
         """Store measurements under new ids, given in `order`. Absent columns are null."""
         table = self.changes("wait_times")
-        table.save(self._with_new_ids("wait_times", rows, order).to(table.schema), label)
+        self._save_noticed(table, self._with_new_ids("wait_times", rows, order).to(table.schema))
+
+    def withdraw_measurements(self, rows: DataFrame) -> None:
+        """Let some of the added measurements count no longer."""
+        self._save_noticed(self.withdrawals(), rows)
+
+    def measurement_notices(self) -> DataFrame:
+        """A stream with a `notice` for each time that measurements were added or withdrawn."""
+        folder = make_folder(self.spark, f"{self.output}/measurement_notices")
+        return self.spark.readStream.text(folder).toDF("notice")
+
+    def noticed_measurements(self, notices: DataFrame) -> DataFrame:
+        """The measurements whose addition or withdrawal a batch of notices is about."""
+        possible = self.changes("wait_times").latest()
+        given = notices.select("notice").dropna().collect() if possible else []
+        paths = [f"{self.output}/{row.notice}" for row in given]
+        added, withdrawn = (
+            table.scan([path for path in paths if path.startswith(f"{table.path}/")])
+            for table in (self.changes("wait_times"), self.withdrawals())
+        )
+        return added.unionByName(withdrawn).drop("revision")
 
     def read(self, name: str) -> DataFrame:
         """A source table with its stored changes."""
         rows = self.source.read(name)
         changes = self.changes(name)
-        if not changes.revisions():
+        if not changes.latest():
             return rows
         if name == "wait_times":
             return rows.unionByName(self.added_measurements().select(*rows.columns))
@@ -149,6 +179,18 @@ class Warehouse(Tables):
         inserted = self.changes(name).write(absent).withColumn("inserted", F.lit(True))
         return existing.withColumn("inserted", F.lit(False)).unionByName(inserted)
 
+    def _save_noticed(self, table: AppendTable, rows: DataFrame) -> None:
+        """A stop may have come between the last write and its notice, so that is given again."""
+
+        def give_notice(revision: str | None) -> None:
+            if revision:
+                notice = revision.removeprefix(f"{self.output}/")
+                name = notice.replace("/revision=", "-")
+                land_text(self.spark, f"{self.output}/measurement_notices", name, notice)
+
+        give_notice(table.latest())
+        give_notice(table.save(rows))
+
     def _with_new_ids(self, name: str, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Give `rows` the serial ids that follow the highest one a table has ever held."""
         column = SERIAL_IDS[name]
@@ -156,16 +198,14 @@ class Warehouse(Tables):
         return numbered.withColumn(column, F.col(column) + self._highest_id(name))
 
     def _highest_id(self, name: str) -> int:
-        highest = F.max(SERIAL_IDS[name])
-        changes = self.changes(name)
-        if name not in UPDATE_KEYS:
-            # Ids rise from revision to revision, which spares a scan of the whole history.
-            for revision in reversed(changes.revisions()):
-                if (found := changes.scan([revision]).agg(highest).first()[0]) is not None:
-                    return found
-        every_version = changes.scan(changes.revisions())
-        rows = self.source.read(name).unionByName(every_version, allowMissingColumns=True)
-        return rows.agg(highest).first()[0] or 0
+        changes, column = self.changes(name), SERIAL_IDS[name]
+        if name not in UPDATE_KEYS and (latest := changes.latest()):
+            # Ids rise from revision to revision, and no revision is empty.
+            rows = changes.scan([latest])
+        else:
+            every_version = changes.scan(changes.revisions())
+            rows = self.source.read(name).select(column).union(every_version.select(column))
+        return max(rows.agg(F.max(column)).first()[0] or 0, RESERVED_IDS)
 
 
 Source = str | Tables

@@ -7,6 +7,7 @@ from queuelens.operators.joins import join_lookup
 from queuelens.operators.ranking import top_per_group
 from queuelens.plans.dimensions import feed_parks
 from queuelens.plans.ingest.polls import distinct_answers
+from queuelens.session import cached
 from queuelens.sources.feeds import flatten_readings
 from queuelens.sources.tables import Source, Warehouse, open_warehouse
 from queuelens.streaming.runner import run_stream
@@ -18,7 +19,7 @@ SIGHTINGS = """
     ride_name string"""
 
 
-def register_sighted_rides(warehouse: Warehouse, polls: DataFrame, label: str) -> None:
+def register_sighted_rides(warehouse: Warehouse, polls: DataFrame) -> None:
     """Add the rides in a batch of parsed polls with a `park_id` that the source doesn't list.
 
     A ride is named by its earliest sighting, which a late poll may yet supply. So the sighting is
@@ -34,8 +35,12 @@ def register_sighted_rides(warehouse: Warehouse, polls: DataFrame, label: str) -
         .where(F.col("known").isNull() | (moment < F.col("known")))
     )
     rides = warehouse.changes("rides")
-    named = sightings.write(earlier, label).join(rides.read().drop("ride_name"), RIDE_KEY, "left")
-    rides.save(named.fillna(True, "is_active"), label)
+    with cached(earlier):
+        if not earlier.isEmpty():
+            # Sightings come last: until they are stored, a rerun finds the same rides again.
+            named = earlier.join(rides.read().drop("ride_name"), RIDE_KEY, "left")
+            rides.save(named.fillna(True, "is_active"))
+            sightings.save(earlier)
 
 
 def register_rides(
@@ -53,10 +58,10 @@ def register_rides(
     warehouse = open_warehouse(spark, source, output)
     before = warehouse.read("rides").select(*RIDE_KEY, F.lit(False).alias("inserted"))
 
-    def register(batch: DataFrame, label: str) -> None:
+    def register(batch: DataFrame, _label: str) -> None:
         parks = feed_parks(warehouse).select("entity_id", "park_id")
         polls = join_lookup(distinct_answers(batch), parks, "entity_id")
-        register_sighted_rides(warehouse, polls, label)
+        register_sighted_rides(warehouse, polls)
 
     stream = warehouse.stream("live_polls", files_per_batch)
     run_stream(warehouse, "registry", stream, register, every_seconds)

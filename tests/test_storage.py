@@ -1,6 +1,7 @@
 """Stored tables, the shared folder, and text and database sources."""
 
-from datetime import date
+import shutil
+from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from queuelens.session import materialize, run_together, shared_folder
-from queuelens.sources import stored
+from queuelens.sources import filesystem, stored
 from queuelens.sources.jdbc import DatabaseTables
 from queuelens.sources.text_files import read_csv, read_numbered_lines, write_csv
 from tests.support import at, pick, records
@@ -97,6 +98,60 @@ def test_unseen_rows_are_found_in_their_dates_only(world, rows, capsys):
     assert "= 2026-03-02)]" in capsys.readouterr().out.split("PartitionFilters")[1]
 
 
+def test_nothing_new_leaves_no_revision(world, rows):
+    for table in (
+        world.warehouse.appended("a", SCHEMA), world.warehouse.appended("b", SCHEMA, "day")
+    ):
+        assert table.save(rows(), "batch-1") is None
+        assert list(Path(table.path).iterdir()) == []
+
+
+def test_a_batch_costs_the_same_after_10_and_2000_revisions(world, monkeypatch):
+    table = world.warehouse.changes("wait_times")
+    new = world.spark.createDataFrame([("a", MONDAY)], "ride_id string, local_date date")
+    world.warehouse.add_measurements(new.withColumn("local_date", F.lit(TUESDAY)), ["ride_id"])
+    template, context, listed = Path(table.latest()), world.spark.sparkContext, []
+
+    def age(numbers):
+        for number in numbers:
+            name, day = f"revision={number:09d}-0", TUESDAY + timedelta(days=number // 288)
+            shutil.copytree(template, template.with_name(name))
+            for key in (f"local_date={day}", f"numbers/{number // 100:07d}"):
+                Path(table.path, "_index", key).mkdir(exist_ok=True)
+                Path(table.path, "_index", key, name).touch()
+
+    def listing(look):
+        def counted(*arguments):
+            found = look(*arguments)
+            listed.extend(name for name in found if "revision=" in name)
+            return found
+
+        return counted
+
+    def cost(day):
+        listed.clear()
+        context.setLocalProperty("spark.jobGroup.id", str(day))
+        world.warehouse.add_measurements(new.withColumn("local_date", F.lit(day)), ["ride_id"])
+        assert world.warehouse.added_measurements([day]).count() == 1
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(str(day))), len(listed)
+
+    monkeypatch.setattr(stored, "names_in", listing(filesystem.names_in))
+    monkeypatch.setattr(stored, "glob", listing(filesystem.glob))
+    age(range(100, 110))
+    young = cost(MONDAY)
+    age(range(111, 2110))
+    assert cost(MONDAY - timedelta(days=1)) == young
+
+
+def test_a_backfill_of_many_dates_is_found_by_each(world, rows):
+    table = world.warehouse.appended("t", SCHEMA, by="day")
+    table.save(rows(*(("a", back, TUESDAY - timedelta(days=back)) for back in range(12))))
+    table.save(rows(("b", 0, MONDAY)))
+    assert pick(records(table.read_dates([MONDAY])), "key", "value") == [("a", 1), ("b", 0)]
+
+
 def test_intermediate_tables_lie_in_the_configured_folder(spark):
     (path,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path

@@ -4,6 +4,7 @@ Lags count rows, not minutes, because polls are irregular and pause overnight. N
 row includes that row's own wait. Calendar features are those of UTC.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -48,20 +49,21 @@ SERIES_ORDER = ["ts", "measurement_id"]
 UNKNOWN_PARK_CODE = 0
 
 
-def operating_waits(tables: Tables) -> DataFrame:
-    """The waits that operating rides posted, with the flag `has_event`."""
-    waits = tables.read("wait_times")
+def operating_waits(waits: DataFrame, *more: Column | str) -> DataFrame:
+    """The waits that operating rides posted, with the flag `has_event` and `more` columns."""
     return waits.where((F.col("status") == OPERATING) & F.col("wait_time").isNotNull()).select(
         "ride_id",
         *SERIES_ORDER,
         "wait_time",
         (or_empty("evento") != "").cast("int").alias("has_event"),
+        *more,
     )
 
 
 def modelled_waits(tables: Tables) -> DataFrame:
     """The waits that models learn from."""
-    return operating_waits(tables).where(F.col("wait_time").between(*MODELLED_WAITS))
+    waits = operating_waits(tables.read("wait_times"))
+    return waits.where(F.col("wait_time").between(*MODELLED_WAITS))
 
 
 def tiered_rides(tables: Tables) -> DataFrame:
@@ -88,9 +90,12 @@ def calendar_features(ts: Column | str) -> dict[str, Column]:
     }
 
 
-def park_codes(tables: Tables) -> DataFrame:
-    """`park_encoded`, the place from 0 of each `park_name` among the parks with modelled waits."""
-    measured = modelled_waits(tables).select("ride_id").distinct()
+def park_codes(tables: Tables, waits: DataFrame | None = None) -> DataFrame:
+    """`park_encoded`, the place from 0 of each `park_name` among the parks with modelled waits.
+
+    A caller that has those `waits` at hand passes them.
+    """
+    measured = (modelled_waits(tables) if waits is None else waits).select("ride_id").distinct()
     names = join_lookup(measured, tiered_rides(tables), "ride_id").select("park_name").distinct()
     code = (F.col("place") - 1).cast("int").alias("park_encoded")
     return materialize(number_rows(names, ["park_name"]).select("park_name", code))
@@ -119,25 +124,41 @@ def _history_features(rows: DataFrame, series: WindowSpec) -> DataFrame:
     ).drop("_sum")
 
 
-def feature_rows(
-    tables: Tables, codes: DataFrame, before: datetime | None = None, chunk_rows: int = CHUNK_ROWS
-) -> DataFrame:
-    """The features and the wait of every modelled measurement that has enough history."""
-    waits = modelled_waits(tables).where(F.col("ride_id").isNotNull())
+def features_and_codes(
+    tables: Tables, before: datetime | None = None, chunk_rows: int = CHUNK_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """The features and wait of every modelled measurement with enough history, and the park codes.
+
+    The measurements are scanned once, for the few rows and columns that all later steps need.
+    """
+    waits = materialize(modelled_waits(tables).where(F.col("ride_id").isNotNull()))
+    codes = park_codes(tables, waits)
     if before is not None:
         waits = waits.where(F.col("ts") < before)
+    rows = with_features(waits, SERIES_ORDER, tables, codes, WARM_UP_ROWS, chunk_rows)
+    return rows.select(*ROW_KEY, "ride_id", "ts", "wait_time", *FEATURES), codes
+
+
+def with_features(
+    waits: DataFrame,
+    order: Sequence[str],
+    tables: Tables,
+    codes: DataFrame,
+    warm_up: int,
+    chunk_rows: int = CHUNK_ROWS,
+) -> DataFrame:
+    """Add `park_id` and the features to the waits that follow at least `warm_up` in `order`."""
     rides = with_park_code(tiered_rides(tables), codes).select(
         "ride_id", "park_id", "park_encoded", "tier", "country"
     )
-    series = over_trailing_rows(
-        waits, ["ride_id"], SERIES_ORDER, max(LAGS), _history_features, chunk_rows
-    )
-    warmed_up = series.where(F.col(f"lag_{WARM_UP_ROWS}").isNotNull())
-    return (
-        with_holiday(join_lookup(warmed_up, rides, "ride_id"), tables)
-        .withColumns(calendar_features("ts"))
-        .select(*ROW_KEY, "ride_id", "ts", "wait_time", *FEATURES)
-    )
+
+    def history(rows: DataFrame, series: WindowSpec) -> DataFrame:
+        is_warm = F.lag("wait_time", warm_up).over(series).isNotNull()
+        return _history_features(rows, series).withColumn("_warm", is_warm)
+
+    series = over_trailing_rows(waits, ["ride_id"], order, max(LAGS), history, chunk_rows)
+    warmed_up = join_lookup(series.where("_warm").drop("_warm"), rides, "ride_id")
+    return with_holiday(warmed_up, tables).withColumns(calendar_features("ts"))
 
 
 def training_set(spark: SparkSession, source: Source) -> DataFrame:
@@ -153,7 +174,8 @@ def training_set(spark: SparkSession, source: Source) -> DataFrame:
 def ride_features(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Build the 15 features of every measurement with enough history, as `ride_features`."""
     warehouse = open_warehouse(spark, source, output)
-    return warehouse.replaced("ride_features").write(feature_rows(warehouse, park_codes(warehouse)))
+    features, _ = features_and_codes(warehouse)
+    return warehouse.replaced("ride_features").write(features)
 
 
 def park_encoding(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:

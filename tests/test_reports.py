@@ -7,6 +7,7 @@ import pytest
 from queuelens.plans.reports import queue
 from queuelens.plans.reports.daily import daily_captions, daily_report
 from queuelens.plans.reports.queue import enqueue_reports, run_report_scheduler
+from queuelens.sources.tables import RESERVED_IDS
 from tests.support import at, pick, records
 
 DAY, NEXT_DAY = "2026-03-02", "2026-03-03"
@@ -75,9 +76,10 @@ def test_each_closed_day_is_queued_once_under_a_lasting_id(park):
     def entries(as_of):
         return pick(park.run(enqueue_reports, as_of=at(as_of)), "report_id", "inserted")
 
+    first = RESERVED_IDS + 1
     assert entries(f"{DAY} 11:29") == [(50, False)]
-    assert entries(f"{DAY} 11:30") == [(50, False), (51, True)]
-    assert entries("2026-04-01") == [(50, False), (51, False), (52, True)]
+    assert entries(f"{DAY} 11:30") == [(50, False), (first, True)]
+    assert entries("2026-04-01") == [(50, False), (first, False), (first + 1, True)]
 
 
 def test_reports_wait_for_their_grace_period_and_need_enough_data(park):
@@ -119,3 +121,17 @@ def test_a_restart_produces_and_delivers_no_report_twice(park, monkeypatch, tmp_
         park.run(run_report_scheduler, deliver=deliver)
     assert pick(park.run(run_report_scheduler, deliver=deliver), "status") == [("done",)] * 2
     assert len(scheduled_reports(park)) == 2
+
+
+def test_a_report_is_stored_before_it_is_delivered_under_a_stable_key(park, tmp_path):
+    reports = tmp_path / "output" / "scheduled_reports"
+
+    def deliver(report):
+        if any(reports.glob("revision=*/_SUCCESS")):
+            raise LookupError(report["delivery_key"])
+
+    park.run(enqueue_reports)
+    assert pick(park.run(run_report_scheduler, deliver=deliver), "error_msg") == [
+        ("LookupError: 1/2026-03-02",),
+        ("LookupError: 1/2026-03-03",),
+    ]

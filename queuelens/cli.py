@@ -6,13 +6,17 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from queuelens.jobs import JOBS
 from queuelens.session import build_session
+from queuelens.sources.jdbc import DatabaseTables
 from queuelens.sources.tables import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def instant(text: str) -> datetime:
     """An ISO 8601 date or time; UTC unless it states an offset."""
@@ -23,6 +27,7 @@ def instant(text: str) -> datetime:
 # How each keyword argument of the jobs is read from the command line, and what it means.
 OPTIONS = {
     "as_of": (instant, "the instant to take as now"),
+    "backup": (bool, "also append each saved measurement to the CSV backup"),
     "bins": (int, "number of bars"),
     "brands": (json.loads, "JSON object that gives each brand its keywords"),
     "corrections": (json.loads, "JSON object of ride names and their tiers"),
@@ -32,6 +37,7 @@ OPTIONS = {
     "days": (int, "days to look back"),
     "every_seconds": (int, "keep running, and look for new files this often"),
     "files_per_batch": (int, "most landed files in one batch"),
+    "follow_only": (bool, "follow a collector that runs elsewhere, instead of running one"),
     "fraction": (float, "share of rows to draw"),
     "fresh": (bool, "let the features include the newest wait"),
     "grace_minutes": (int, "how long after closing to wait for measurements"),
@@ -44,9 +50,12 @@ OPTIONS = {
     "patience": (int, "boosting rounds without a better error after which to stop"),
     "per_tier": (int, "rides to rank in each tier"),
     "places": (int, "length of the ranking"),
+    "ride_id": (str, "the one ride to cover"),
     "round_limit": (int, "most boosting rounds"),
+    "sample_only": (bool, "study the sample without the source tables"),
+    "sample_path": (str, "the published CSV sample"),
     "seed": (int, "seed of the sample"),
-    "since": (date.fromisoformat, "first schedule date to consider"),
+    "since": (date.fromisoformat, "first date to consider"),
     "size": (int, "rows in the sample"),
     "target": (instant, "the instant to predict"),
     "test_start": (instant, "where the test period begins"),
@@ -59,6 +68,11 @@ def _add_job(commands, name: str, job: Callable) -> None:
     about = inspect.getdoc(job).replace("%", "%%")
     command = commands.add_parser(name, help=about.splitlines()[0], description=about)
     command.add_argument("--source", required=True, help="folder of the source tables")
+    command.add_argument(
+        "--database",
+        type=Path,
+        help="JSON file with the JDBC url and properties of a database that holds source tables",
+    )
     command.add_argument("--output", help="folder of stored changes and results")
     command.add_argument("--save", help="new Parquet folder for the result, instead of showing it")
     for keyword, parameter in inspect.signature(job).parameters.items():
@@ -84,8 +98,17 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
 def run(spark: SparkSession, request: argparse.Namespace) -> None:
     """Run a parsed request. With an output folder, the job sees the changes stored there."""
     options = {name: value for name, value in vars(request).items() if name in OPTIONS}
-    source = Warehouse(spark, request.source, request.output) if request.output else request.source
-    result = JOBS[request.job](spark, source, **options)
+    job, source = JOBS[request.job], request.source
+    if request.database:
+        properties = json.loads(request.database.read_text(encoding="utf-8"))
+        source = DatabaseTables(spark, source, properties.pop("url"), properties)
+    if request.output:
+        source = Warehouse(spark, source, request.output)
+    elif "output" in inspect.signature(job).parameters:
+        log.warning(
+            "Without --output, the tables and models that %s stores won't last.", request.job
+        )
+    result = job(spark, source, **options)
     if request.save:
         result.write.parquet(request.save)
     else:

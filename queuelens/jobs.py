@@ -13,16 +13,28 @@ from queuelens.plans.studies import (
     recorded_events,
     rhythms,
     rides,
+    sample,
     sketches,
     spread,
     tiers,
 )
-from queuelens.streaming import collector, live, measurements, registry
+from queuelens.streaming import (
+    collector,
+    live,
+    measurements,
+    monitor,
+    registry,
+    scoring,
+    standalone,
+)
 
 JOB_GROUPS = {
     "Streams": (
         collector.collect_wait_times,
         collector.polls_to_reports,
+        standalone.run_collector,
+        monitor.monitor_collector,
+        scoring.stream_model_scoring,
         registry.register_rides,
         live.stream_poll_throttle,
         live.stream_open_hours_gate,
@@ -58,6 +70,7 @@ JOB_GROUPS = {
     ),
     "Studies": (
         overview.overview_study,
+        sample.sample_study,
         quality.clean_waits,
         quality.column_profile,
         quality.quality_report,
@@ -129,6 +142,7 @@ JOB_GROUPS = {
         training.boosting_early_stop,
         prediction.recent_history,
         prediction.next_wait_features,
+        prediction.fresh_next_wait_features,
         prediction.predict_next_wait,
         prediction.forecast_open_hours,
     ),

@@ -6,6 +6,8 @@ import pytest
 
 from queuelens.cli import OPTIONS, parse_arguments, run
 from queuelens.jobs import JOBS
+from queuelens.sources.jdbc import DatabaseTables
+from queuelens.sources.tables import Tables
 from tests.support import at, pick, records
 
 
@@ -36,3 +38,19 @@ def test_jobs_with_one_output_folder_see_each_others_changes(world, tmp_path):
     run(world.spark, parse_arguments(["pending_reports", *folders, "--save", saved]))
     pending = records(world.spark.read.parquet(saved))
     assert pick(pending, "closing_time") == [(at("2026-03-02 18:00"),)]
+
+
+def test_a_database_can_be_the_source(world, tmp_path, monkeypatch):
+    seen = []
+
+    def stand_in(tables, name):
+        seen.append((tables.url, tables.properties))
+        return Tables.read(tables, name)
+
+    monkeypatch.setattr(DatabaseTables, "read", stand_in)
+    settings = tmp_path / "database.json"
+    # The connection is made up for the test.
+    settings.write_text('{"url": "jdbc:none", "user": "nobody"}')
+    arguments = ["status_share", "--source", world.source, "--database", str(settings)]
+    run(world.spark, parse_arguments(arguments))
+    assert seen[0] == ("jdbc:none", {"user": "nobody"})

@@ -1,5 +1,7 @@
 """Streams end in the same state whatever the order of arrival, the batches and the stops."""
 
+import csv
+import json
 import random
 from datetime import date
 from itertools import count
@@ -9,9 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from queuelens.plans.ingest.backup import back_up
+from queuelens.plans.ingest.polls import register_parks, sync_schedules
 from queuelens.plans.ingest.tier_sheet import apply_tier_sheet
 from queuelens.sources.schemas import TABLE_SCHEMAS
 from queuelens.sources.stored import AppendTable
+from queuelens.sources.tables import RESERVED_IDS
+from queuelens.streaming import collector
 from queuelens.streaming.collector import collect_wait_times, polls_to_reports
 from queuelens.streaming.live import (
     stream_collection_summary,
@@ -19,9 +25,12 @@ from queuelens.streaming.live import (
     stream_poll_throttle,
 )
 from queuelens.streaming.measurements import stream_day_close, stream_dedup, stream_hourly_counts
+from queuelens.streaming.monitor import monitor_collector
 from queuelens.streaming.registry import register_rides
 from queuelens.streaming.runner import run_stream
-from tests.support import answer, assert_as_defined, at, attraction, pick, records
+from queuelens.streaming.scoring import stream_model_scoring
+from queuelens.streaming.standalone import run_collector
+from tests.support import World, answer, assert_as_defined, at, attraction, pick, records
 
 DAY = "2026-04-01"
 
@@ -101,7 +110,8 @@ def test_order_batches_and_stops_change_nothing(scrambled, stop_once_after_each_
 def test_a_late_poll_displaces_measurements_stored_before_it(park):
     def stored():
         park.run(collect_wait_times)
-        return pick(records(park.warehouse.read("wait_times")), "measurement_id", "wait_time")
+        rows = pick(records(park.warehouse.read("wait_times")), "measurement_id", "wait_time")
+        return [(own - RESERVED_IDS, wait) for own, wait in rows]
 
     park.add("live_polls", poll(11, "09:10"), poll(12, "09:20"), poll(13, "10:00"))
     assert stored() == [(1, 11), (2, 13)]
@@ -203,3 +213,94 @@ def test_a_day_is_published_after_its_grace_period_and_corrected_by_late_rows(pa
     assert closed() == [(5, "skipped")]
     park.waits("a", f"{DAY} 09:00", [5])
     assert closed() == [(6, "done")]
+
+
+def fetch(number, time, opens, closes):
+    hours = {"openingTime": f"{DAY}T{opens}:00Z", "closingTime": f"{DAY}T{closes}:00Z"}
+    body = json.dumps({"schedule": [{"date": DAY, "type": "OPERATING", **hours}]})
+    return (number, "e1", at(f"{DAY} {time}"), body)
+
+
+def test_a_poll_waits_for_its_park_and_schedule_and_unpolled_days_are_queued(world):
+    world.add("park_config", {"name": "Park", "entity_id": "e1", "timezone": "UTC"})
+    world.park(2, "Silent")
+    world.hours(2, DAY, 6, 9)
+    world.add("live_polls", poll(1, "09:10"))
+    assert world.run(collect_wait_times) == []
+    assert pick(records(world.warehouse.read("report_queue")), "park_id") == [(2,)]
+    world.add("parks", (1, "Park"))
+    world.hours(1, DAY, 9, 12)
+    assert pick(world.run(collect_wait_times), "poll_id", "park_id") == [(1, 1)]
+    assert pick(records(world.warehouse.read("rides")), "ride_id", "park_id") == [("a", 1)]
+
+
+def test_polls_that_are_all_known_write_nothing(park):
+    park.add("live_polls", poll(1, "09:10"))
+    park.run(collect_wait_times)
+    revisions = set(Path(park.output).glob("*/revision=*"))
+    park.add("live_polls", poll(1, "09:10"))
+    park.run(collect_wait_times)
+    assert set(Path(park.output).glob("*/revision=*")) == revisions
+
+
+def test_other_streams_follow_what_the_collector_stores_and_withdraws(park):
+    def figures():
+        summaries = pick(park.run(monitor_collector), "last_saved_local", "hour_rows", "total_rows")
+        hours = pick(park.run(stream_hourly_counts), "last_ts", "n_rows")
+        days = pick(park.run(stream_day_close), "total_measurements", "avg_wait")
+        return summaries, [(f"{last:%H:%M}", rows) for last, rows in hours], days
+
+    park.waits("a", f"{DAY} 09:00", [7, 7], minutes=240)
+    park.add("live_polls", poll(3, "10:05"))
+    assert figures() == ([("10:05", 1, 1)], [("09:00", 1), ("10:05", 1), ("13:00", 1)], [(2, 5)])
+    assert pick(park.run(stream_dedup), "wait_time") == [(3,), (7,), (7,)]
+    park.add("live_polls", poll(1, "09:55"))
+    assert figures() == ([("09:55", 1, 1)], [("09:55", 2), ("13:00", 1)], [(2, 4)])
+    stored = records(park.warehouse.replaced_by("collector_summaries", "utc_date").read())
+    assert pick(stored, "summary_at", "stored_rows") == [(at(f"{DAY} 10:00"), 1)]
+
+
+def test_the_standalone_collector_equals_the_single_jobs(scrambled, tmp_path):
+    prepared = World(scrambled.spark, tmp_path / "prepared")
+    for job, table in ((register_parks, "parks"), (sync_schedules, "park_schedules")):
+        prepared.add(table, *scrambled.query(job, output=prepared.output))
+    for table in ("live_polls", "park_config", "rides", "report_queue"):
+        prepared.add(table, *pq.read_table(Path(scrambled.source, f"{table}.parquet")).to_pylist())
+    days = run_collector(scrambled.spark, scrambled.source, files_per_batch=2)
+    assert_as_defined(days.drop("new_park", "new_schedule"), "collected_days", prepared.source)
+
+
+def test_the_standalone_collector_corrects_hours_and_backs_up_once(world, monkeypatch):
+    def back_up_and_stop(*arguments):
+        back_up(*arguments)
+        monkeypatch.undo()
+        raise InterruptedError
+
+    def day():
+        monkeypatch.setattr(collector, "back_up", back_up_and_stop)
+        rows = records(run_until_done(world, run_collector, backup=True))
+        return pick(rows, "new_park", "new_schedule", "wait_sum", "new_rides", "report_status")
+
+    world.add("park_config", {"name": "Park", "entity_id": "e1", "timezone": "UTC"})
+    world.add("live_polls", poll(1, "09:10"), poll(2, "10:10"), poll(4, "11:10"))
+    world.add("schedule_polls", fetch(2, "08:00", "09:00", "11:00"), (3, "e1", at(DAY), "{"))
+    assert day() == [(True, True, 1 + 2, 1, "pending")]
+    world.add("schedule_polls", fetch(1, "07:00", "10:00", "12:00"))
+    assert day() == [(True, True, 2 + 4, 1, None)]
+    (file,) = Path(world.output, "csv_backup").rglob("*.csv")
+    assert [
+        row["wait_time"] for row in csv.DictReader(file.read_text().splitlines())
+    ] == list("124")
+    rejected = records(world.warehouse.appended("rejected_schedule_polls").read())
+    assert pick(rejected, "fetch_id", "problem") == [(3, "unreadable")]
+
+
+def test_collected_waits_are_scored_from_their_history_in_any_order(park):
+    park.waits("a", "2026-01-10", [10 + step % 7 * 5 for step in range(900)])
+    for number, time in ((30, "10:05"), (40, "11:00"), (20, "09:55"), (35, "11:30")):
+        park.add("live_polls", poll(number, time))
+        scored = stream_model_scoring(park.spark, park.source, output=park.output, round_limit=1)
+        assert_as_defined(scored.drop("predicted_wait"), "scored_wait_inputs", park.source)
+    assert pick(records(scored), "wait_time", "lag_1") == [(20, 25), (35, 40), (40, 20)]
+    assert all(10 <= row["predicted_wait"] <= 40 for row in records(scored))
+    assert pick(park.stored("scoring_metrics"), "n_rows") == [(3,)]

@@ -7,10 +7,11 @@ import pytest
 from queuelens.plans.studies.events import event_study, tag_events
 from queuelens.plans.studies.overview import overview_study
 from queuelens.plans.studies.park_operators import operator_study
-from queuelens.plans.studies.parks import UnknownParkError, park_profiles
+from queuelens.plans.studies.parks import UnknownParkError, park_profiles, stored_profiles
 from queuelens.plans.studies.places import brand_summary
 from queuelens.plans.studies.quality import clean_waits
 from queuelens.plans.studies.rides import top_rides
+from queuelens.plans.studies.sample import sample_study
 from queuelens.plans.studies.sketches import approx_weekly_distincts
 from queuelens.plans.studies.tiers import tier_study
 from queuelens.sql_definitions import has_definition
@@ -68,7 +69,7 @@ def test_profiles_are_written_per_park(world):
         world.waits(name, "2026-03-02 10:00", [10, 20])
     assert pick(world.run(park_profiles, park="Land/Sea"), "safe_name") == [("Land_Sea",)]
     world.run(park_profiles, park="St. Anne's Pier")
-    stored = records(world.warehouse.replaced_by("park_profiles", "safe_name").read())
+    stored = records(stored_profiles(world.warehouse).read())
     parts = [("curve", None, 15), ("heatmap", 15, None), ("ranking", None, 15)]
     assert pick(stored, "safe_name", "part", "monday", "median_wait") == [
         (folder, *part) for folder in ("Land_Sea", "St_Annes_Pier") for part in parts
@@ -77,6 +78,39 @@ def test_profiles_are_written_per_park(world):
         world.run(park_profiles, park="St Annes Pier")
 
 
+def test_parks_keep_their_profiles_in_shared_and_long_folders(world):
+    names = ["L" * 81, "St Anne", "St. Anne"]
+    for number, name in enumerate(names):
+        world.park(number, name, rides=[(name, "Comet", None)])
+        world.add("tier_sheet", (name, "Comet", 1))
+        world.waits(name, "2026-03-02 10:00", [10])
+    world.run(park_profiles)
+    world.run(park_profiles, park="St Anne")
+    stored = records(stored_profiles(world.warehouse).read().where("part = 'ranking'"))
+    assert pick(stored, "park_name", "safe_name") == list(zip(names, ["L" * 81, *["St_Anne"] * 2]))
+    with pytest.raises(UnknownParkError, match="available_parks"):
+        world.run(park_profiles, park="Nowhere")
+    assert [row["park_name"] for row in world.stored("available_parks")] == names
+
+
+def test_a_sample_is_studied_without_the_source_tables(world, tmp_path):
+    header = "measurement_id,park_id,recency,park_name,ride_name,ts,status,wait_time,evento"
+    lines = [
+        f"{number},1,1,Park,Comet,2026-03-02T10:00:00.000000Z,OPERATING,{wait},"
+        for number, wait in enumerate([10, 10, 30, 301, ""])
+    ]
+    sample = tmp_path / "sample.csv"
+    sample.write_text("\n".join([header, *lines]))
+    figures = sample_study(
+        world.spark, "/nowhere", output=world.output, sample_path=str(sample), sample_only=True
+    )
+    assert pick(records(figures), "scope", "sample_rows", "sample_median", "sample_p95") == [
+        ("all", 2, 20, 29),
+        ("park", 2, 20, 29),
+    ]
+    assert pick(world.stored("sample_mean_heatmap"), "utc_hour", "monday") == [(10, 20)]
+
+
 def test_period_and_brands_are_parameters(world):
     world.park(1, "The KITE Fields", rides=[("a", "Ride", 1)])
     world.waits("a", "2025-06-01", [10, 20, 30], minutes=1440)

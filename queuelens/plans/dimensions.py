@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from queuelens.functions.clock import parse_day, valid_zone, wall_clock
 from queuelens.functions.text import classify
+from queuelens.operators.joins import join_lookup
 from queuelens.settings import TIERS
 from queuelens.sources.tables import Tables
 
@@ -57,16 +58,21 @@ def event_on(day: Column) -> Column:
     return F.get(F.filter("events", lambda event: _covers(event, day)), 0).event_name
 
 
-def measurement_event(tables: Tables, day: Column) -> Column:
-    """`event_on` for large inputs.
+def with_event_name(rows: DataFrame, tables: Tables, day: Column) -> DataFrame:
+    """Add the `event_name` of each row's `park_name` on `day`: `event_on` for large inputs.
 
-    A lambda takes its stage out of generated code, so short lists are searched place by place.
+    The lists are joined by park, since a copy for every ride would outgrow the size that the
+    broadcast is checked for. A lambda takes its stage out of generated code, so short lists are
+    searched place by place.
     """
     longest = tables.read("park_config").agg(F.max(F.array_size("eventos"))).first()[0]
     if not longest or longest > MOST_BRANCHES:
-        return event_on(day)
-    events = [F.get("events", place) for place in range(longest)]
-    return F.coalesce(*(F.when(_covers(event, day), event.event_name) for event in events))
+        name = event_on(day)
+    else:
+        events = [F.get("events", place) for place in range(longest)]
+        name = F.coalesce(*(F.when(_covers(event, day), event.event_name) for event in events))
+    lists = configured_parks(tables).select("park_name", "events")
+    return join_lookup(rows, lists, "park_name").withColumn("event_name", name).drop("events")
 
 
 def measurement_clock(tables: Tables) -> Column:
@@ -114,8 +120,8 @@ def ride_directory(tables: Tables) -> DataFrame:
 
 
 def configured_directory(tables: Tables) -> DataFrame:
-    """The ride directory with each park's `timezone`, `operator` and `events`, if configured."""
-    settings = configured_parks(tables).select("park_name", "timezone", "operator", "events")
+    """The ride directory with each park's `timezone` and `operator`, if configured."""
+    settings = configured_parks(tables).select("park_name", "timezone", "operator")
     rides = ride_directory(tables).join(settings, "park_name", "left")
     return rides.withColumn("operator", operator_name())
 

@@ -16,9 +16,9 @@ from queuelens.operators.ranking import with_compact_key
 from queuelens.plans.dimensions import (
     configured_directory,
     measurement_clock,
-    measurement_event,
     ride_directory,
     with_clock,
+    with_event_name,
     with_sheet_tier,
 )
 from queuelens.settings import OPERATING
@@ -117,7 +117,7 @@ def distinct_rows(tables: Tables, *carry: str, any_status: bool = False) -> Data
     if "local_hour" in carry:
         rows = with_local_hour(rows, tables)
     if "event_name" in carry:
-        rows = rows.withColumn("event_name", measurement_event(tables, F.col("utc_date")))
+        rows = with_event_name(rows, tables, F.col("utc_date"))
     return as_weighted(rows.select(*reading, *carry).distinct())
 
 

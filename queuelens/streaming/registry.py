@@ -9,6 +9,7 @@ from queuelens.plans.dimensions import feed_parks
 from queuelens.plans.ingest.polls import distinct_answers
 from queuelens.session import cached
 from queuelens.sources.feeds import flatten_readings
+from queuelens.sources.stored import complete_revisions, marked_writer, new_revision
 from queuelens.sources.tables import Source, Warehouse, open_warehouse
 from queuelens.streaming.runner import run_stream
 
@@ -53,10 +54,14 @@ def register_rides(
 ) -> DataFrame:
     """Register each attraction of a registered park under the first name the feed gave it.
 
-    Returns all rides; `inserted` marks those that weren't registered when the run began.
+    Returns all rides; `inserted` marks those that are new since the last run that finished.
     """
     warehouse = open_warehouse(spark, source, output)
-    before = warehouse.read("rides").select(*RIDE_KEY, F.lit(False).alias("inserted"))
+    finished_runs = f"{warehouse.output}/reported_rides"
+    known = warehouse.source.read("rides").select(*RIDE_KEY)
+    for last_run in complete_revisions(spark, finished_runs)[-1:]:
+        known = known.union(spark.read.parquet(last_run)).distinct()
+    before = known.withColumn("inserted", F.lit(False))
 
     def register(batch: DataFrame, _label: str) -> None:
         parks = feed_parks(warehouse).select("entity_id", "park_id")
@@ -65,5 +70,7 @@ def register_rides(
 
     stream = warehouse.stream("live_polls", files_per_batch)
     run_stream(warehouse, "registry", stream, register, every_seconds)
+    reported = warehouse.changes("rides").read().select(*RIDE_KEY)
+    marked_writer(reported).parquet(new_revision(spark, finished_runs))
     rides = warehouse.read("rides").join(before, RIDE_KEY, "left").fillna(True, "inserted")
     return rides.select(*RIDE_KEY, "ride_name", "tier", "inserted")

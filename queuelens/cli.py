@@ -74,6 +74,7 @@ def _add_job(commands, name: str, job: Callable) -> None:
         help="JSON file with the JDBC url and properties of a database that holds source tables",
     )
     command.add_argument("--output", help="folder of stored changes and results")
+    command.add_argument("--until", type=instant, help="read no later measurements in a batch job")
     command.add_argument("--save", help="new Parquet folder for the result, instead of showing it")
     for keyword, parameter in inspect.signature(job).parameters.items():
         if keyword not in OPTIONS:
@@ -102,9 +103,9 @@ def run(spark: SparkSession, request: argparse.Namespace) -> None:
     if request.database:
         properties = json.loads(request.database.read_text(encoding="utf-8"))
         source = DatabaseTables(spark, source, properties.pop("url"), properties)
-    if request.output:
-        source = Warehouse(spark, source, request.output)
-    elif "output" in inspect.signature(job).parameters:
+    if request.output or request.until:
+        source = Warehouse(spark, source, request.output, request.until)
+    if not request.output and "output" in inspect.signature(job).parameters:
         log.warning(
             "Without --output, the tables and models that %s stores won't last.", request.job
         )

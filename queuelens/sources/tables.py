@@ -1,7 +1,7 @@
 """Access to the source tables, alone or together with the changes that jobs have stored."""
 
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,9 +66,18 @@ class Warehouse(Tables):
     The source is never written or copied: `read` lays the stored changes over it. Jobs that are
     given the same output folder therefore see each other's parks, rides, schedules, measurements
     and queue entries.
+
+    With `until`, `read` leaves out later measurements, so that a study can look at the past.
     """
 
-    def __init__(self, spark: SparkSession, source: str | Tables, output: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str | Tables,
+        output: str | None = None,
+        until: datetime | None = None,
+    ):
+        self.until = until
         self.source = open_tables(spark, source)
         super().__init__(spark, self.source.folder)
         self.output = output_folder(spark, output)
@@ -154,10 +163,12 @@ class Warehouse(Tables):
         """A source table with its stored changes."""
         rows = self.source.read(name)
         changes = self.changes(name)
+        if name == "wait_times":
+            if changes.latest():
+                rows = rows.unionByName(self.added_measurements().select(*rows.columns))
+            return rows if self.until is None else rows.where(F.col("ts") <= self.until)
         if not changes.latest():
             return rows
-        if name == "wait_times":
-            return rows.unionByName(self.added_measurements().select(*rows.columns))
         changed = changes.read()
         key = UPDATE_KEYS.get(name, NATURAL_KEYS[name])
         return changed.unionByName(rows.join(changed, key, "left_anti"))

@@ -54,3 +54,11 @@ def test_a_database_can_be_the_source(world, tmp_path, monkeypatch):
     arguments = ["status_share", "--source", world.source, "--database", str(settings)]
     run(world.spark, parse_arguments(arguments))
     assert seen[0] == ("jdbc:none", {"user": "nobody"})
+
+
+def test_a_study_of_the_past_can_leave_out_what_came_later(world, tmp_path):
+    world.park(1, "Park", rides=[("a", "Ride", 1)])
+    world.waits("a", "2026-01-14", [5, 5, 5], minutes=1440)
+    options = ["--as-of", "2026-01-15", "--until", "2026-01-15", "--save", str(tmp_path / "saved")]
+    run(world.spark, parse_arguments(["status_share", "--source", world.source, *options]))
+    assert pick(records(world.spark.read.parquet(options[-1])), "n_rows") == [(2,)]

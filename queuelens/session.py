@@ -88,7 +88,8 @@ def materialize(rows: DataFrame, *by: str) -> DataFrame:
     """Like `checkpoint`, but as Parquet: later scans prune columns and folders and know sizes."""
     path = output_folder(rows.sparkSession)
     rows.write.partitionBy(*by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if by else stored
 
 
 @contextmanager

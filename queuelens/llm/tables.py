@@ -2,8 +2,9 @@
 
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +55,25 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     finally:
         made = spark._jvm.org.apache.hadoop.fs.Path(folder)
         made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+        release_idle_memory(spark)
+
+
+def release_idle_memory(spark: SparkSession) -> None:
+    """Let the session's JVM hand back native memory that it has freed, if it has the command.
+
+    Planning and compiling many steps leaves over a hundred megabytes with the C allocator, which
+    count against a container's limit.
+    """
+    jvm = spark._jvm
+    server = jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer()
+    # The server's own class is hidden from Py4J, so it is called through its interface.
+    methods = jvm.java.lang.Class.forName("javax.management.MBeanServer").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    arguments = spark.sparkContext._gateway.new_array(jvm.Object, 4)
+    arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = "systemTrimNativeHeap"
+    with suppress(Py4JJavaError):
+        invoke.invoke(server, arguments)
 
 
 def broadcast_if_few(stored: DataFrame) -> DataFrame:

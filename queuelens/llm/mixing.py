@@ -148,11 +148,12 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int
     cap = F.when(weight > 0, F.col("source_size") * max_epochs).otherwise(0)
     everything = Window.partitionBy()
     filling = Window.orderBy(F.try_divide(cap, weight), "source")
+    # Spark would add up a frame that reaches to the last row anew for each source.
+    backwards = Window.orderBy(F.try_divide(cap, weight).desc(), F.desc("source"))
     # If just the sources before this one were capped, the rest would need this level. Every such
     # guess is at most the true level, and one of them is right.
     budget = F.sum("source_size").over(everything) * share - (F.sum(cap).over(filling) - cap)
-    rest = F.sum(weight).over(filling.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    guesses = sources.withColumn("level", F.try_divide(budget, rest))
+    guesses = sources.withColumn("level", F.try_divide(budget, F.sum(weight).over(backwards)))
     return guesses.select(
         "source",
         F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))).alias("source_no"),

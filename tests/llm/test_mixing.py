@@ -69,6 +69,25 @@ def test_sources_without_weight_give_nothing(session):
     assert {row.doc_id: row.taken for row in mix.usage().collect()} == {1: 5, 2: 0, 3: 0}
 
 
+def test_targets_of_many_sources_equal_repeated_resharing(session):
+    sizes = {f"{number:04}": number % 7 * (number % 11) for number in range(3000)}
+    weights = {source: (5, 2, 1)[int(source) % 3] for source in sizes}
+    capped = {}
+    while True:
+        free = sizes.keys() - capped
+        level = (sum(sizes.values()) - sum(capped.values())) / sum(map(weights.get, free))
+        above = {own: 3 * sizes[own] for own in free if level * weights[own] > 3 * sizes[own]}
+        if not above:
+            break
+        capped |= above
+
+    rows = [(int(source), "w " * size, source) for source, size in sizes.items()]
+    docs = table(session, rows, DOCUMENTS)
+    sources = mix_sources(docs, cycled_weights(docs, (5, 2, 1))).sources
+    expected = capped | {source: level * weights[source] for source in free}
+    assert dict(sources.select("source", "target").collect()) == pytest.approx(expected)
+
+
 def test_permutations_are_one_to_one(session):
     places = session.range(1, 60).select("id", F.explode(F.sequence(F.lit(0), F.col("id") - 1)))
     images = places.select("id", "col", permuted(F.col("col"), F.col("id"), F.lit(1))).collect()

@@ -13,6 +13,8 @@ TILE_KEY = ("group", "low", "high")
 EDGES = "source long, target long, cosine double"
 ROWS_AT_ONCE = 2048
 EDGES_AT_ONCE = 500_000
+# A cosine this near the threshold may round to either side, so the audit doesn't insist on it.
+ROUNDING = 1e-12
 
 
 def unit_rows(vectors: pa.Array) -> np.ndarray:
@@ -74,8 +76,8 @@ def count_true_links(
     for ids, units in _blocks(batches):
         for query_ids, query_units in asked:
             if query_units.shape[1] == units.shape[1]:
-                linked = (query_units @ units.T >= threshold) & (query_ids[:, None] != ids)
-                links = linked.sum(axis=1)
+                close = query_units @ units.T >= threshold + ROUNDING
+                links = (close & (query_ids[:, None] != ids)).sum(axis=1)
                 yield pa.record_batch({"source": query_ids, "true": links}).filter(links > 0)
 
 

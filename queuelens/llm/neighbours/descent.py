@@ -4,6 +4,7 @@ import math
 import warnings
 from dataclasses import dataclass
 from functools import partial
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from queuelens.llm.tables import Store, grouped_by, scratch_tables, with_tiles
 from queuelens.operators.joins import join_skewed
 from queuelens.session import materialize
 
+# A step that adds no more than this share of the links has stalled.
+SMALL_GAIN = 0.05
+
 
 @dataclass(frozen=True)
 class Descent:
@@ -23,7 +27,8 @@ class Descent:
     - `block_size`: how many vectors, or two such blocks, are compared at once.
     - `tables`: how many random hyperplane partitions seed the graph.
     - `audit_size`: how many vectors are compared with all others to measure recall.
-    - `min_recall`: below this, a converged graph is seeded again, for `max_steps` steps in all.
+    - `min_recall`: the search goes on until the audit shows this, seeding again when it stalls.
+    - `max_steps`: if given, the search ends after so many steps whatever its recall.
     """
 
     threshold: float = 0.95
@@ -32,7 +37,11 @@ class Descent:
     tables: int = 8
     audit_size: int = 2000
     min_recall: float = 0.99
-    max_steps: int = 20
+    max_steps: int | None = None
+
+    def __post_init__(self):
+        if self.min_recall > 1:
+            raise ValueError("No search reaches a recall above 1.")
 
 
 @dataclass(frozen=True)
@@ -87,22 +96,28 @@ class _Search:
         self._is_link = F.col("cosine") >= descent.threshold
 
     def run(self) -> tuple[DataFrame, float]:
-        """Descend until a step finds no new link, and seed again while the audit finds gaps."""
+        """Descend until the audit is satisfied and a step finds no new link."""
         truth = self._store(self._true_links())
         nothing = self._nodes.sparkSession.range(0).selectExpr(
             "id AS source", "id AS target", "0D AS cosine", "false AS is_new"
         )
         graph = self._improve(nothing, self._seed_tiles(0))
-        for step in range(1, self._descent.max_steps + 1):
-            graph = self._improve(graph, self._neighbourhood_tiles(graph, step))
-            if graph.where(F.col("is_new") & self._is_link).count() == 0:
-                if (recall := self._recall(graph, truth)) >= self._descent.min_recall:
-                    return graph, recall
-                graph = self._improve(graph, self._seed_tiles(step))
+        stalled = False
+        for step in islice(count(1), self._descent.max_steps):
+            tiles = self._neighbourhood_tiles(graph, step)
+            if stalled:
+                tiles = tiles.unionByName(self._seed_tiles(step))
+            graph = self._improve(graph, tiles)
+            new, links = graph.where(self._is_link).agg(F.count_if("is_new"), F.count("*")).first()
+            recall = self._recall(graph, truth)
+            has_gaps = recall < self._descent.min_recall
+            if not has_gaps and not new:
+                return graph, recall
+            stalled = has_gaps and new <= SMALL_GAIN * links
         return graph, self._recall(graph, truth)
 
     def _seed_tiles(self, step: int) -> DataFrame:
-        """Cells of random hyperplanes. A crowded one is split, and the descent joins its parts."""
+        """Cells of random hyperplanes. All members of a cell meet, however crowded it is."""
         bits = math.ceil(math.log2(max(1, 2 * self._nodes.count() / self._descent.block_size)))
         coded = self._nodes.mapInArrow(
             partial(cosines.hyperplane_codes, self._descent.tables if bits else 1, bits, step),
@@ -111,8 +126,7 @@ class _Search:
         cells = self._with_blocks(
             coded.select("vec_id", F.xxhash64("length", "code").alias("group"))
         )
-        part = F.pmod(F.xxhash64("vec_id", "group", F.lit(step)), F.col("blocks"))
-        return cells.withColumns({"low": part, "high": part, "is_high": F.lit(False)})
+        return with_tiles(cells, "vec_id", F.col("blocks"))
 
     def _neighbourhood_tiles(self, graph: DataFrame, step: int) -> DataFrame:
         """Around each vector whose list changed, let its neighbours in both directions meet.

@@ -35,6 +35,29 @@ def test_clusters_larger_than_lists_and_blocks_are_found_whole(session, vectors)
     assert all(linked[source, target] for source, target, _ in found.links.collect())
 
 
+def close_pairs(vectors):
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    return set(map(tuple, np.argwhere(np.triu(units @ units.T >= 0.95, 1)).tolist()))
+
+
+def test_one_seeding_finds_the_pairs_within_a_crowded_region(session):
+    draw = np.random.default_rng(1)
+    region = 1 + 0.4 * draw.standard_normal((400, 64))
+    crowd = np.vstack([region, region[:100] + 0.05 * draw.standard_normal((100, 64))])
+    rows = table(session, enumerate(crowd.tolist()), EMBEDDINGS)
+    found = embedding_near_duplicates(rows, Descent(block_size=32, max_steps=0))
+    assert {link[:2] for link in found.links.collect()} == close_pairs(crowd)
+
+
+def test_a_weak_seeding_is_repeated_until_the_recall_is_met(session):
+    draw = np.random.default_rng(2)
+    twins = np.tile(draw.standard_normal((40, 64)), (2, 1)) + 0.15 * draw.standard_normal((80, 64))
+    rows = table(session, enumerate(twins.tolist()), EMBEDDINGS)
+    weak = Descent(neighbours=1, block_size=32, tables=1, min_recall=1)
+    found = embedding_near_duplicates(rows, weak)
+    assert {link[:2] for link in found.links.collect()} == close_pairs(twins)
+
+
 def test_the_audit_notices_an_unfinished_graph(session, vectors):
     rows = table(session, enumerate(vectors.tolist()), EMBEDDINGS)
     with pytest.warns(UserWarning, match="recall"):

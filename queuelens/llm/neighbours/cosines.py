@@ -77,8 +77,9 @@ def count_true_links(
         for query_ids, query_units in asked:
             if query_units.shape[1] == units.shape[1]:
                 close = query_units @ units.T >= threshold + ROUNDING
-                links = (close & (query_ids[:, None] != ids)).sum(axis=1)
-                yield pa.record_batch({"source": query_ids, "true": links}).filter(links > 0)
+                near = np.flatnonzero(close.any(axis=1))
+                links = (close[near] & (query_ids[near, None] != ids)).sum(axis=1)
+                yield pa.record_batch({"source": query_ids[near], "true": links}).filter(links > 0)
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

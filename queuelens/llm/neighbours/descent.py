@@ -17,6 +17,8 @@ from queuelens.session import materialize
 
 # A step that adds no more than this share of the links has stalled.
 SMALL_GAIN = 0.05
+# Every task holds a block of the audit, so the blocks double only up to so many times the first.
+AUDIT_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -25,8 +27,10 @@ class Descent:
 
     - `neighbours`: the length at which every list starts.
     - `block_size`: how many vectors, or two such blocks, are compared at once.
-    - `tables`: how many random hyperplane partitions seed the graph.
-    - `audit_size`: how many vectors are compared with all others to measure recall.
+    - `tables`: how many random hyperplane partitions seed the graph. By default as many as make a
+      pair at the threshold meet with `collision_probability`, whatever the number of vectors.
+    - `audit_size`: how many vectors are first compared with all others to measure recall. More
+      follow until `audit_linked` of them have a link, or none are left.
     - `min_recall`: the search goes on until the audit shows this, seeding again when it stalls.
     - `max_steps`: if given, the search ends after so many steps whatever its recall.
     """
@@ -34,15 +38,30 @@ class Descent:
     threshold: float = 0.95
     neighbours: int = 6
     block_size: int = 1024
-    tables: int = 8
+    tables: int | None = None
     audit_size: int = 2000
     min_recall: float = 0.99
     max_steps: int | None = None
+    collision_probability: float = 0.999
+    audit_linked: int = 300
 
     def __post_init__(self):
         if self.min_recall > 1:
             raise ValueError("No search reaches a recall above 1.")
 
+    def seeding(self, vectors: int) -> tuple[int, int]:
+        """The number of tables for so many vectors, and of hyperplanes in each."""
+        blocks = vectors / self.block_size
+        bits = math.ceil(math.log2(max(1, 2 * blocks)))
+        if bits and self.tables:
+            return self.tables, bits
+        missed = 1 - (1 - math.acos(min(max(self.threshold, -1), 1)) / math.pi) ** bits
+        for tables in range(1, math.ceil(blocks)):
+            if missed**tables <= 1 - self.collision_probability:
+                return tables, bits
+        # A single cell, in which all pairs meet, takes no more copies of each vector.
+        return 1, 0
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -50,12 +69,13 @@ class NearDuplicates:
 
     - `vectors`: `vec_id`, `n_links`, `component_id` (smallest id reachable) and `kept`.
     - `links`: `source` below `target` and their `cosine`; equal vectors go by their smallest id.
-    - `recall`: the mean share of their true links that the audited vectors found; 1 without any.
+    - `recall`: the mean share of their true links that the audited vectors found, or None if no
+      two different vectors link.
     """
 
     vectors: DataFrame
     links: DataFrame
-    recall: float
+    recall: float | None
 
 
 def embedding_near_duplicates(
@@ -64,7 +84,8 @@ def embedding_near_duplicates(
     """Link the rows of `vec_id` and `embedding` whose cosine is at least the threshold.
 
     Every link is exact, but some may be missed; a recall below `descent.min_recall` is warned of.
-    Equal vectors are searched once and link with each other.
+    Equal vectors are searched once and link with each other. The rarer links are, the more vectors
+    the audit needs: where hardly any exist, it compares all pairs.
 
     Vectors that are null, empty or zero or hold a null or non-finite component link with nothing,
     nor do vectors of different lengths link. Equal cosines rank by id. Rows that share a `vec_id`
@@ -83,7 +104,7 @@ def embedding_near_duplicates(
             .agg(F.max("cosine").alias("cosine"))
         )
         vectors = materialize(_per_vector(rows, nodes, links, store))
-    if recall < descent.min_recall:
+    if recall is not None and recall < descent.min_recall:
         warnings.warn(f"The descent ended at a recall of {recall:.3f}.", stacklevel=2)
     return NearDuplicates(vectors, links, recall)
 
@@ -94,10 +115,11 @@ class _Search:
     def __init__(self, nodes: DataFrame, descent: Descent, store: Store):
         self._nodes, self._descent, self._store = nodes.select("vec_id", "vector"), descent, store
         self._is_link = F.col("cosine") >= descent.threshold
+        self._size = nodes.count()
 
-    def run(self) -> tuple[DataFrame, float]:
+    def run(self) -> tuple[DataFrame, float | None]:
         """Descend until the audit is satisfied and a step finds no new link."""
-        truth = self._store(self._true_links())
+        truth = self._true_links()
         nothing = self._nodes.sparkSession.range(0).selectExpr(
             "id AS source", "id AS target", "0D AS cosine", "false AS is_new"
         )
@@ -110,7 +132,7 @@ class _Search:
             graph = self._improve(graph, tiles)
             new, links = graph.where(self._is_link).agg(F.count_if("is_new"), F.count("*")).first()
             recall = self._recall(graph, truth)
-            has_gaps = recall < self._descent.min_recall
+            has_gaps = recall is not None and recall < self._descent.min_recall
             if not has_gaps and not new:
                 return graph, recall
             stalled = has_gaps and new <= SMALL_GAIN * links
@@ -118,9 +140,8 @@ class _Search:
 
     def _seed_tiles(self, step: int) -> DataFrame:
         """Cells of random hyperplanes. All members of a cell meet, however crowded it is."""
-        bits = math.ceil(math.log2(max(1, 2 * self._nodes.count() / self._descent.block_size)))
         coded = self._nodes.mapInArrow(
-            partial(cosines.hyperplane_codes, self._descent.tables if bits else 1, bits, step),
+            partial(cosines.hyperplane_codes, *self._descent.seeding(self._size), step),
             "vec_id long, length long, code long",
         )
         cells = self._with_blocks(
@@ -181,18 +202,30 @@ class _Search:
         return self._store(edges.withColumn("fits", fits).where("fits").drop("fits"))
 
     def _true_links(self) -> DataFrame:
-        sample = self._nodes.orderBy(F.xxhash64("vec_id")).limit(self._descent.audit_size)
-        counts = self._nodes.mapInArrow(
-            partial(cosines.count_true_links, sample.toArrow(), self._descent.threshold),
-            "source long, true long",
-        )
-        return counts.groupBy("source").agg(F.sum("true").alias("true"))
-
-    def _recall(self, graph: DataFrame, truth: DataFrame) -> float:
+        """Count the links of vectors in random order, block by block, until enough have any."""
+        lot = F.struct(F.xxhash64("vec_id").alias("lot"), "vec_id")
+        truth = self._nodes.sparkSession.range(0).selectExpr("id AS source", "id AS `true`")
+        waiting, left, size = self._nodes, self._size, self._descent.audit_size
+        while left > 0:
+            block = waiting.orderBy(lot).limit(size).toArrow()
+            counts = self._nodes.mapInArrow(
+                partial(cosines.count_true_links, block, self._descent.threshold),
+                "source long, true long",
+            )
+            totals = truth.union(counts).groupBy("source").agg(F.sum("true").alias("true"))
+            truth = self._store(totals)
+            if truth.count() >= self._descent.audit_linked:
+                break
+            last = F.lit(block["vec_id"][-1].as_py()).cast("long")
+            reached = F.struct(F.xxhash64(last).alias("lot"), last.alias("vec_id"))
+            waiting, left = self._nodes.where(lot > reached), left - size
+            size = min(2 * size, AUDIT_GROWTH * self._descent.audit_size)
+        return truth
+
+    def _recall(self, graph: DataFrame, truth: DataFrame) -> float | None:
         found = graph.where(self._is_link).groupBy("source").count()
         share = F.least(F.coalesce("count", F.lit(0)) / F.col("true"), F.lit(1.0))
-        mean = F.coalesce(F.avg(share), F.lit(1.0))
-        return truth.join(found, "source", "left").agg(mean).first()[0]
+        return truth.join(found, "source", "left").agg(F.avg(share)).first()[0]
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:

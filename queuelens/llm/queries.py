@@ -34,9 +34,9 @@ def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Per vector: its links, its component and whether it is kept; and the audited recall."""
+    """Per vector: its links, its component and whether it is kept; and any audited recall."""
     found = embedding_near_duplicates(read_table(spark, folder, "embeddings"))
-    return found.vectors.withColumn("audited_recall", F.lit(found.recall))
+    return found.vectors.withColumn("audited_recall", F.lit(found.recall).cast("double"))
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,6 +65,31 @@ def test_the_audit_notices_an_unfinished_graph(session, vectors):
     assert 0 < found.recall < 0.9
 
 
+def test_the_audit_grows_until_it_sees_rare_links(session):
+    draw = np.random.default_rng(3)
+    spread = draw.standard_normal((200, 64))
+    spread[:8] = spread[8:16] + 0.25 * draw.standard_normal((8, 64))
+    rows = table(session, enumerate(spread.tolist()), EMBEDDINGS)
+    with pytest.warns(UserWarning, match="recall"):
+        found = embedding_near_duplicates(
+            rows, Descent(block_size=4, tables=1, audit_size=7, max_steps=0)
+        )
+    assert 0 < found.recall == pytest.approx(found.links.count() / len(close_pairs(spread)))
+
+
+def test_no_recall_is_claimed_without_links(session):
+    rows = table(session, enumerate(np.eye(5).tolist()), EMBEDDINGS)
+    assert embedding_near_duplicates(rows).recall is None
+
+
+@pytest.mark.parametrize("threshold", [0.8, 0.95])
+@pytest.mark.parametrize("size", [10**6, 5 * 10**6, 10**8])
+def test_seeding_is_as_strong_at_every_size(size, threshold):
+    tables, bits = Descent(threshold).seeding(size)
+    missed = 1 - (1 - math.acos(threshold) / math.pi) ** bits
+    assert missed**tables <= 0.001 < missed ** (tables - 1)
+
+
 def test_odd_rows(session):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [
@@ -84,4 +109,4 @@ def test_odd_rows(session):
 
 def test_no_vectors(session):
     found = embedding_near_duplicates(table(session, [], EMBEDDINGS))
-    assert (found.vectors.count(), found.recall) == (0, 1)
+    assert (found.vectors.count(), found.recall) == (0, None)

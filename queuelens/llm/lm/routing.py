@@ -1,10 +1,13 @@
 """Sending every trigram to the shard of its middle word, in compressed packets.
 
-That shard holds all that is needed to predict the last word, so one shuffle suffices.
+That shard holds all that is needed to predict the last word, so one shuffle suffices. Only a hot
+word is sliced over several shards: its trigrams by the word before it, and its bigrams, which are
+asked for separately, by the word after it.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +21,37 @@ PACKETS = "shard long, packet binary"
 TRIGRAMS_AT_ONCE = 1 << 19
 # Three words are sorted as one number, so the frequent words and those of a run share 21 bits.
 ID_BITS = 21
-MAX_FREQUENT_WORDS = (1 << ID_BITS) - 2 * TRIGRAMS_AT_ONCE
+MAX_FREQUENT_WORDS = (1 << ID_BITS) - 2 * TRIGRAMS_AT_ONCE - 1
 # A word is spread over several shards if it would fill more than this share of one.
 HOT_SHARE = 0.125
+# In place of a trigram's first code, this makes it the bigram of the other two.
+ANY_WORD = -1
+
+
+class Layout:
+    """Where the n-grams lie among so many `shards`, and the codes of the `sliced` words."""
+
+    def __init__(self, vocabulary: Vocabulary, shards: int):
+        shares = vocabulary.counts * shards / max(1, vocabulary.tokens)
+        self._slices = np.append(np.clip(np.ceil(shares / HOT_SHARE), 1, shards), 1).astype("u8")
+        self.shards, self.sliced = shards, np.flatnonzero(self._slices > 1)
+
+    def is_sliced(self, codes: np.ndarray) -> np.ndarray:
+        """Whether each word has several shards."""
+        return self._slices[np.maximum(codes, -1)] > 1
+
+    def shard_of(self, middle: np.ndarray, neighbour: np.ndarray) -> np.ndarray:
+        """The shard of each word, whose `neighbour` picks the slice."""
+        offset = mix(neighbour.view(np.uint64)) % self._slices[np.maximum(middle, -1)]
+        return (self._first(middle) + offset.view(np.int64)) % self.shards
+
+    def sliced_in(self, shard: int) -> np.ndarray:
+        """The positions in `sliced` of the words that have a slice in this shard."""
+        offsets = (shard - self._first(self.sliced)) % self.shards
+        return np.flatnonzero(offsets < self._slices[self.sliced])
+
+    def _first(self, codes: np.ndarray) -> np.ndarray:
+        return (mix(codes.view(np.uint64)) % self.shards).view(np.int64)
 
 
 def local_ids(codes: np.ndarray, rare: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
@@ -30,21 +61,39 @@ def local_ids(codes: np.ndarray, rare: np.ndarray, vocabulary: Vocabulary) -> np
     return ids
 
 
-def route(
-    vocabulary: Vocabulary, shards: int, counted: bool, batches: Iterable[pa.RecordBatch]
+def route_counts(
+    vocabulary: Vocabulary, layout: Layout, only_sliced: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Turn texts into packets of trigrams with their counts if `counted`, else with their ids."""
-    # A hot word's shard also depends on the word before it. Each slice then backs off to bigram
-    # statistics of its own, for which a word so frequent has data enough.
-    shares = vocabulary.counts * shards / max(1, vocabulary.tokens)
-    slices = np.append(np.clip(np.ceil(shares / HOT_SHARE), 1, shards), 1).astype(np.uint64)
-    for run in in_runs(_trigrams(vocabulary, batches), TRIGRAMS_AT_ONCE):
+    """Turn texts into packets of trigrams with their counts: all, or those around sliced words."""
+    pieces = _trigrams(vocabulary, batches)
+    if only_sliced:
+        pieces = (rows.compress(layout.is_sliced(rows[1]), axis=1) for rows in pieces)
+    return _route(vocabulary, layout, True, pieces)
+
+
+def route_requests(
+    vocabulary: Vocabulary, layout: Layout, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Turn texts into packets of their trigrams and of the bigrams of sliced words, with ids."""
+
+    def pieces() -> Iterator[np.ndarray]:
+        for rows in _trigrams(vocabulary, batches):
+            bigrams = rows.compress(layout.is_sliced(rows[1]), axis=1)
+            bigrams[0] = ANY_WORD
+            yield from (rows, bigrams)
+
+    return _route(vocabulary, layout, False, pieces())
+
+
+def _route(
+    vocabulary: Vocabulary, layout: Layout, counted: bool, pieces: Iterable[np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    for run in in_runs(pieces, TRIGRAMS_AT_ONCE):
         codes = run[:3]
         before, middle, after = local_ids(codes, distinct(codes[codes < 0]), vocabulary)
         keys = (middle << ID_BITS | before) << ID_BITS | after
-        offset = mix(codes[0].view(np.uint64)) % slices.take(middle, mode="clip")
-        shard = (mix(codes[1].view(np.uint64)) + offset) % shards
-        shard = shard.astype(np.min_scalar_type(shards))
+        shard = layout.shard_of(codes[1], np.where(codes[0] == ANY_WORD, codes[2], codes[0]))
+        shard = shard.astype(np.min_scalar_type(layout.shards))
         order = np.argsort(keys)
         order = order[np.argsort(shard[order], kind="stable")]
         if counted:
@@ -117,6 +166,12 @@ def received(batches: Iterable[pa.RecordBatch]) -> Iterator[Sequence]:
             yield shard, unpack(packet.as_buffer())
 
 
+def by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
+    """Each shard with its unpacked packets, which must follow one another."""
+    for shard, packets in groupby(received(batches), itemgetter(0)):
+        yield shard, map(itemgetter(1), packets)
+
+
 def _trigrams(vocabulary: Vocabulary, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """For each word and each text's end: the two codes before it, its own, and the `doc_id`."""
     for batch in text_chunks(batches):

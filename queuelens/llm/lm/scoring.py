@@ -4,7 +4,6 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from queuelens.llm.files import create_file, new_folder, open_mapped
 from queuelens.llm.lm import routing
+from queuelens.llm.lm.slices import sum_slices
 from queuelens.llm.lm.trie import TrieShard, write_shard
 from queuelens.llm.lm.vocabulary import Vocabulary, count_vocabulary
 from queuelens.llm.tables import identified_texts, scratch_tables
@@ -55,7 +55,8 @@ def train_trie_model(
 
     Tokens are the words between ASCII white space with A-Z lower-cased, then an end token. Nothing
     is pruned: there is a shard for every `shard_tokens` tokens, built by one task. Only the
-    `frequent_words` most frequent words are known everywhere.
+    `frequent_words` most frequent words are known everywhere. The number of shards changes no
+    probability, but for its rounding to one byte.
 
     Null texts are empty, and repeated rows count again. Rows without a `doc_id` and other columns
     are ignored. No rows give a model to which every token is the unknown one, of probability 1.
@@ -66,14 +67,21 @@ def train_trie_model(
     folder = new_folder(spark, folder)
     vocabulary = count_vocabulary(texts, frequent_words)
     shards = max(1, math.ceil(vocabulary.tokens / shard_tokens))
-    packets = texts.mapInArrow(partial(routing.route, vocabulary, shards, True), routing.PACKETS)
-    nothing = routing.pack(np.empty((3, 0), np.int64), np.empty(0, np.int64))
-    built = (
-        packets.union(spark.range(shards).select("id", F.lit(nothing)))
-        .repartitionById(shards, F.col("shard").cast("int"))
-        .mapInArrow(partial(_build_shards, folder, vocabulary), "trigrams long")
+    layout = routing.Layout(vocabulary, shards)
+    packets = texts.mapInArrow(
+        partial(routing.route_counts, vocabulary, layout, False), routing.PACKETS
     )
+    nothing = routing.pack(np.empty((3, 0), np.int64), np.empty(0, np.int64))
     with scratch_tables(spark) as store:
+        totals = np.empty((3, 0), np.int64)
+        if len(layout.sliced):
+            bigrams, totals = sum_slices(texts, vocabulary, layout, store)
+            packets = packets.union(bigrams)
+        built = (
+            packets.union(spark.range(shards).select("id", F.lit(nothing)))
+            .repartitionById(shards, F.col("shard").cast("int"))
+            .mapInArrow(partial(_build_shards, folder, vocabulary, layout, totals), "trigrams long")
+        )
         trigrams = store(built).agg(F.sum("trigrams")).first()[0]
     with create_file(f"{folder}/model.npz") as stream:
         np.savez(stream, shards=shards, trigrams=trigrams, **asdict(vocabulary))
@@ -90,8 +98,9 @@ def score_documents(documents: DataFrame, model: TrieModel) -> DataFrame:
     A null or empty text is just its end token. The figures of rows that share a `doc_id` add up.
     Rows without one and other columns are ignored, and no rows give no rows.
     """
+    layout = routing.Layout(model.vocabulary, model.shards)
     requests = identified_texts(documents).mapInArrow(
-        partial(routing.route, model.vocabulary, model.shards, False), routing.PACKETS
+        partial(routing.route_requests, model.vocabulary, layout), routing.PACKETS
     )
     answers = (
         requests.hint("rebalance", "shard")
@@ -108,31 +117,33 @@ def _shard_file(folder: str, shard: int) -> str:
     return f"{folder}/shard-{shard:06d}.arrow"
 
 
-def _by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
-    for shard, packets in groupby(routing.received(batches), itemgetter(0)):
-        yield shard, map(itemgetter(1), packets)
-
-
 def _build_shards(
-    folder: str, vocabulary: Vocabulary, batches: Iterable[pa.RecordBatch]
+    folder: str,
+    vocabulary: Vocabulary,
+    layout: routing.Layout,
+    totals: np.ndarray,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    for shard, packets in _by_shard(batches):
-        trigrams = write_shard(_shard_file(folder, shard), packets, vocabulary)
+    for shard, packets in routing.by_shard(batches):
+        sliced = totals[:, layout.sliced_in(shard)]
+        trigrams = write_shard(_shard_file(folder, shard), packets, vocabulary, sliced)
         yield pa.record_batch({"trigrams": [trigrams]})
 
 
 def _sums(model: TrieModel, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """What each shard adds to each document: its counts, base score, score and `doc_id`."""
-    for shard, packets in _by_shard(batches):
+    for shard, packets in routing.by_shard(batches):
         trie = TrieShard(_shard_file(model.folder, shard), model.vocabulary)
         for rows in routing.in_runs(packets, QUERIES_AT_ONCE):
             # Every token is the middle of one trigram, the start standing in for the end.
             counts, terms = trie.score(rows[:3])
             ids, owners = np.unique(rows[3], return_inverse=True)
-            unknown = np.bincount(owners[counts == 0], minlength=len(ids))
-            base = np.bincount(owners, np.log10(model.vocabulary.probability(counts)))
+            is_token = rows[0] != routing.ANY_WORD
+            tokens = np.bincount(owners[is_token], minlength=len(ids))
+            unknown = np.bincount(owners[is_token & (counts == 0)], minlength=len(ids))
+            base = np.bincount(owners, is_token * np.log10(model.vocabulary.probability(counts)))
             steps = np.rint([base / BASE_STEP, np.bincount(owners, terms) / SCORE_STEP])
-            yield np.vstack([unknown << COUNT_BITS | np.bincount(owners), steps.astype(int), ids])
+            yield np.vstack([unknown << COUNT_BITS | tokens, steps.astype(int), ids])
 
 
 def _answer(model: TrieModel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

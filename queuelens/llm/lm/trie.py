@@ -16,7 +16,7 @@ import pyarrow as pa
 from queuelens.llm.files import create_file, open_mapped
 from queuelens.llm.batches import distinct, run_starts
 from queuelens.llm.lm.elias_fano import EliasFano, encode
-from queuelens.llm.lm.routing import local_ids
+from queuelens.llm.lm.routing import ANY_WORD, local_ids
 from queuelens.llm.lm.vocabulary import Vocabulary
 
 DISCOUNT = 0.9
@@ -77,6 +77,8 @@ class TrieShard:
 
         The term is the log probability of the last word, but for one part. Only a rare word's own
         shard knows its count, so backing off to its unigram is paid for one trigram later.
+
+        After a sliced word the bigram gets a term of its own, and the trigram what it adds to that.
         """
         before, middle, after = local_ids(codes, self._arrays["rare"], self._vocabulary)
         word = self._words.find(np.zeros_like(middle), middle)
@@ -88,8 +90,10 @@ class TrieShard:
 
         terms = self._value("words", word) + self._frequent.take(after, mode="clip")
         terms = np.where(successor >= 0, self._value("successors", successor), terms)
+        is_split = np.isin(middle, self._arrays["sliced"]) & (codes[0] != ANY_WORD)
+        elsewhere = np.where(is_split, terms, 0.0)
         terms += self._value("contexts", context)
-        terms = np.where(trigram >= 0, self._value("trigrams", trigram), terms)
+        terms = np.where(trigram >= 0, self._value("trigrams", trigram), terms) - elsewhere
 
         is_rare = codes[1] < 0
         counts = np.where(is_rare, 0, self._vocabulary.counts.take(middle, mode="clip"))
@@ -106,26 +110,34 @@ class TrieShard:
         return values
 
 
-def write_shard(location: str, packets: Iterable[np.ndarray], vocabulary: Vocabulary) -> int:
-    """Build a shard from rows of three codes and a count. Returns its number of trigrams."""
+def write_shard(
+    location: str, packets: Iterable[np.ndarray], vocabulary: Vocabulary, sliced: np.ndarray
+) -> int:
+    """Build a shard from rows of three codes and a count. Returns its number of trigrams.
+
+    The rows include the bigrams that `sum_slices` gives this shard, and `sliced` has its totals.
+    """
+    arrays = _build(gathered(packets), vocabulary, sliced)
+    lists = {name: pa.LargeListArray.from_arrays([0, len(a)], a) for name, a in arrays.items()}
+    stored = pa.record_batch(lists)
+    with create_file(location) as stream, pa.ipc.new_file(stream, stored.schema) as writer:
+        writer.write_batch(stored)
+    return len(arrays["trigrams.bins"])
+
+
+def gathered(packets: Iterable[np.ndarray]) -> np.ndarray:
+    """The rows of all packets, merged whenever they become many."""
     held, size, limit = [np.empty((4, 0), np.int64)], 0, MERGE_AT
     for rows in packets:
         held.append(rows)
         size += rows.shape[1]
         if size > limit:
-            held = [_merged(held)]
+            held = [merged(held)]
             size, limit = held[0].shape[1], max(limit, 2 * held[0].shape[1])
-    rows = np.hstack(held)
-    held.clear()
-    arrays = _build(rows, vocabulary)
-    lists = {name: pa.LargeListArray.from_arrays([0, len(a)], a) for name, a in arrays.items()}
-    stored = pa.record_batch(lists)
-    with create_file(location) as stream, pa.ipc.new_file(stream, stored.schema) as writer:
-        writer.write_batch(stored)
-    return len(arrays["trigrams.bins"])
+    return np.hstack(held)
 
 
-def _merged(pieces: list[np.ndarray]) -> np.ndarray:
+def merged(pieces: list[np.ndarray]) -> np.ndarray:
     """Add up the counts of equal trigrams, so that memory follows only their variety."""
     rows = np.hstack(pieces)
     pieces.clear()
@@ -134,34 +146,48 @@ def _merged(pieces: list[np.ndarray]) -> np.ndarray:
     return np.vstack([rows[:3, starts], np.add.reduceat(rows[3], starts)])
 
 
-def _build(rows: np.ndarray, vocabulary: Vocabulary) -> dict[str, np.ndarray]:
+def _build(rows: np.ndarray, vocabulary: Vocabulary, sliced: np.ndarray) -> dict[str, np.ndarray]:
     rare = distinct(rows[:3][rows[:3] < 0])
+    is_bigram = rows[0] == ANY_WORD
+    bigrams, rows = rows.compress(is_bigram, axis=1), rows.compress(~is_bigram, axis=1)
 
-    def children(parents: np.ndarray | int, row: int) -> tuple[np.ndarray, np.ndarray]:
-        ids = local_ids(rows[row], rare, vocabulary)
-        return np.unique(parents << 32 | ids, return_inverse=True)
+    def keys_of(parents: np.ndarray | int, codes: np.ndarray) -> np.ndarray:
+        return parents << 32 | local_ids(codes, rare, vocabulary)
 
-    words, word_of = children(0, 1)
-    successors, successor_of = children(word_of, 2)
+    def children(parents: np.ndarray | int, row: int, *more: np.ndarray) -> tuple[np.ndarray, ...]:
+        keys = np.concatenate([keys_of(parents, rows[row]), *more])
+        nodes, node_of = np.unique(keys, return_inverse=True)
+        return nodes, node_of[: rows.shape[1]]
+
+    words, word_of = children(0, 1, sliced[0])
+    summed = keys_of(np.searchsorted(words, bigrams[1]), bigrams[2])
+    successors, successor_of = children(word_of, 2, summed)
     contexts, context_of = children(word_of, 0)
     first_successor = np.searchsorted(successors, np.arange(len(words)) << 32)
     trigrams, trigram_of = np.unique(
         context_of << 32 | successor_of - first_successor[word_of], return_inverse=True
     )
-    word_counts = np.bincount(word_of, rows[3]).astype(np.uint64)
+    word_counts = np.bincount(word_of, rows[3], len(words)).astype(np.uint64)
     trigram_counts = np.bincount(trigram_of, rows[3])
     del word_of, successor_of, context_of, trigram_of
 
     suffixes = first_successor[contexts[trigrams >> 32] >> 32] + (trigrams & LOW_HALF)
     # A rare successor is taken to have the least count it can have, so no mass is ever invented.
     unigram_counts = np.append(vocabulary.counts, 1).take(successors & LOW_HALF, mode="clip")
+    continuations = np.bincount(suffixes, minlength=len(successors))
+    continuations[np.searchsorted(successors, summed)] = bigrams[3]
+    totals = _totals(continuations, successors >> 32, len(words))
+    totals[:, np.searchsorted(words, sliced[0])] = sliced[1:]
     bigram, word_backoff = _interpolate(
-        np.bincount(suffixes), successors >> 32, vocabulary.probability(unigram_counts)
+        continuations, successors >> 32, totals, vocabulary.probability(unigram_counts)
+    )
+    totals = _totals(trigram_counts, trigrams >> 32, len(contexts))
+    trigram, context_backoff = _interpolate(
+        trigram_counts, trigrams >> 32, totals, bigram[suffixes]
     )
-    trigram, context_backoff = _interpolate(trigram_counts, trigrams >> 32, bigram[suffixes])
 
     width = np.min_scalar_type(word_counts.max(initial=0))
-    arrays = {"rare": rare, "counts": word_counts.astype(width)}
+    arrays = {"rare": rare, "counts": word_counts.astype(width), "sliced": sliced[0].copy()}
     for name, keys, parents, values in (
         ("words", words, 1, word_backoff),
         ("successors", successors, len(words), bigram),
@@ -172,13 +198,18 @@ def _build(rows: np.ndarray, vocabulary: Vocabulary) -> dict[str, np.ndarray]:
     return arrays
 
 
+def _totals(counts: np.ndarray, parents: np.ndarray, size: int) -> np.ndarray:
+    """For each of `size` parents: the sum of its children's counts, and their number."""
+    return np.stack([np.bincount(parents, counts, size), np.bincount(parents, minlength=size)])
+
+
 def _interpolate(
-    counts: np.ndarray, parents: np.ndarray, lower: np.ndarray
+    counts: np.ndarray, parents: np.ndarray, totals: np.ndarray, lower: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The probability of each child, and the weight that each parent leaves to the lower order."""
-    totals = np.bincount(parents, counts) + PRIOR_WEIGHT
-    backoff = (DISCOUNT * np.bincount(parents) + PRIOR_WEIGHT) / totals
-    return (counts - DISCOUNT) / totals[parents] + backoff[parents] * lower, backoff
+    mass = totals[0] + PRIOR_WEIGHT
+    backoff = (DISCOUNT * totals[1] + PRIOR_WEIGHT) / mass
+    return (counts - DISCOUNT) / mass[parents] + backoff[parents] * lower, backoff
 
 
 def _quantised(name: str, logs: np.ndarray) -> dict[str, np.ndarray]:

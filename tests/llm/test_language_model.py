@@ -65,8 +65,11 @@ def test_packets_round_trip(rows):
     assert (routing.unpack(routing.pack(rows[:3], rows[3])) == rows).all()
 
 
-def test_sharded_tries_equal_the_plain_model(session, generated_texts, tmp_path, monkeypatch):
-    monkeypatch.setattr(routing, "HOT_SHARE", 100)
+@pytest.mark.parametrize("hot_share", [100, 0.002], ids=["whole words", "sliced words"])
+def test_sharded_tries_equal_the_plain_model(
+    session, generated_texts, tmp_path, monkeypatch, hot_share
+):
+    monkeypatch.setattr(routing, "HOT_SHARE", hot_share)
     monkeypatch.setattr(routing, "TRIGRAMS_AT_ONCE", 9000)
     monkeypatch.setattr(trie, "MERGE_AT", 1000)
     training = {doc: text for doc, text in generated_texts.items() if doc % 4}

@@ -32,7 +32,7 @@ def scan_licenses(
     A template matches a window that holds `min_containment` of its distinct three-word shingles.
     Such a window retrieves it with at least `collision_probability`, and every match is verified
     exactly. Of templates that match overlapping words, like two versions of a notice, the one
-    that fits best counts; ties all count.
+    that fits best counts there; ties all count. The others still count in any other place.
 
     Returns per `doc_id` the sorted `licenses` and their `matches`: `license`, `containment` and
     the words from `start` up to `end`, for each template's best and then earliest place.
@@ -128,7 +128,7 @@ def _windows(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
         .agg(F.collect_set(F.struct("at", "shingle")).alias("places"), F.min("needed").alias("n"))
         .withColumn("found", F.sort_array(F.array_distinct("places.shingle")))
         .where(F.size("found") >= F.col("n"))
-        .select("doc_id", "scale", "found", "places")
+        .select("doc_id", "variant", "scale", "found", "places")
     )
 
 
@@ -161,35 +161,80 @@ def _matches(windows: DataFrame, catalog: DataFrame, bands: int) -> DataFrame:
         .join(catalog.drop("scale"), "template")
         .withColumn("shared", F.array_intersect("found", "shingles"))
         .where(F.size("shared") >= F.col("needed"))
-        .select("scale", "found", "template", "license", "shared", F.size("shingles").alias("size"))
+        .withColumn("size", F.size("shingles"))
+        .select("scale", "found", "template", "license", "shared", "size", "needed")
     )
 
 
-def _best_per_document(matched: DataFrame) -> DataFrame:
-    """At most one match per template and document, less those that a better one overlaps."""
-    places = F.filter("places", lambda place: F.array_contains("shared", place["shingle"]))["at"]
-    # Shingles found less shingles missed: a long clause beats its own first half.
-    fit = 2 * F.size("shared") - F.col("size")
-    match = F.struct(
-        F.array_min(places).alias("start"),
-        (F.array_max(places) + SHINGLE_WORDS).alias("end"),
-        "license",
-        (F.size("shared") / F.col("size")).alias("containment"),
-        fit.alias("fit"),
-    )
-    rivals = (
-        matched.select("doc_id", "template", match.alias("match"))
-        .groupBy("doc_id", "template")
-        .agg(F.min_by("match", F.struct(-F.col("match.fit"), "match")).alias("match"))
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set("match")).alias("rivals"))
-    )
+def _shortest(places: Column) -> Column:
+    """Trim sorted places at both ends as far as no shingle is lost, so as to span one copy."""
+
+    def head(run: Column) -> Column:
+        last_new = F.try_element_at(F.array_distinct(run["shingle"]), F.lit(-1))
+        return F.slice(run, 1, F.array_position(run["shingle"], last_new).cast("int"))
 
-    def unbeaten(own: Column) -> Column:
-        return ~F.exists(
-            "rivals",
-            lambda other: (other.fit > own.fit) & (other.start < own.end) & (own.start < other.end),
+    return F.reverse(bind(F.reverse(bind(places, head)), head))
+
+
+def _match(rival: Column, places: Column) -> Column:
+    """The match of a template in these places. The best sort first, and of those the shortest."""
+
+    def described(run: Column) -> Column:
+        shared = F.size(F.array_distinct(run["shingle"]))
+        start, end = F.array_min(run["at"]), F.array_max(run["at"]) + SHINGLE_WORDS
+        return F.struct(
+            # Shingles missed less shingles found: a long clause beats its own first half.
+            (rival["size"] - 2 * shared).alias("misfit"),
+            (end - start).alias("length"),
+            start.alias("start"),
+            end.alias("end"),
+            rival["license"].alias("license"),
+            (shared / rival["size"]).alias("containment"),
+            rival["template"].alias("template"),
+            (shared >= rival["needed"]).alias("suffices"),
         )
 
-    winners = F.transform(F.filter("rivals", unbeaten), lambda winner: winner.dropFields("fit"))
-    return rivals.select("doc_id", winners.alias("matches"))
+    return bind(_shortest(places), described)
+
+
+def _winners(rivals: Column) -> Column:
+    """Let sorted rivals take their words in turn, each from those that no better one has taken."""
+
+    def is_free(kept: Column, own: Column, start: Column, end: Column) -> Column:
+        def is_in_the_way(other: Column) -> Column:
+            beats = (other.misfit < own.misfit) | (other.template == own.template) & (other < own)
+            return (other.start < end) & (start < other.end) & beats
+
+        return ~F.exists(kept, is_in_the_way)
+
+    def standing(kept: Column, matches: Column) -> Column:
+        return F.filter(matches, lambda own: own.suffices & is_free(kept, own, own.start, own.end))
+
+    def take(kept: Column, rival: Column) -> Column:
+        left = F.filter(
+            rival.window.places,
+            lambda place: is_free(kept, rival.match, place.at, place.at + SHINGLE_WORDS),
+        )
+        return F.array_union(kept, standing(kept, F.array(_match(rival.window, left))))
+
+    nothing = F.filter(F.array(F.get(rivals, 0)["match"]), lambda _: F.lit(False))
+    return F.aggregate(rivals, nothing, take, lambda kept: standing(kept, kept))
+
+
+def _best_per_document(matched: DataFrame) -> DataFrame:
+    """Settle overlaps place by place, and then keep one match per template and document."""
+    places = F.filter("places", lambda place: F.array_contains("shared", place["shingle"]))
+    window = F.struct("template", "license", "size", "needed", F.sort_array(places).alias("places"))
+    rival = F.struct(_match(F.col("window"), F.col("window.places")).alias("match"), "window")
+    reported = F.col("match").dropFields("misfit", "length", "template", "suffices")
+    return (
+        matched.select("doc_id", "variant", window.alias("window"))
+        .select("doc_id", "variant", rival.alias("rival"))
+        .groupBy("doc_id", "variant")
+        .agg(F.sort_array(F.collect_set("rival")).alias("rivals"))
+        .select("doc_id", F.explode(_winners(F.col("rivals"))).alias("match"))
+        .groupBy("doc_id", "match.template")
+        .agg(F.min_by(reported, F.struct("match.misfit", reported)).alias("match"))
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_set("match")).alias("matches"))
+    )

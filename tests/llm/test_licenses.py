@@ -58,6 +58,22 @@ def test_every_standard_template_names_only_its_own_licence(session):
     assert [found[doc].licenses for doc in texts] == [[name] for name, _ in TEMPLATES]
 
 
+def test_a_template_that_is_beaten_in_one_place_counts_in_another(session):
+    two, three = (dict(TEMPLATES)[f"BSD-{clauses}-Clause"] for clauses in (2, 3))
+    edited = two.replace("other materials", "further materials")
+    orders = [(three, two), (two, three), (three, edited), (edited, three)]
+    cases = [(first, gap, second) for first, second in orders for gap in (0, 5, 40, 600)]
+    texts = [" ".join([first, *prose(gap, gap), second]) for first, gap, second in cases]
+    docs = documents(session, enumerate([*texts, f"{three} {three}"]))
+    found = by("doc_id", scan_licenses(docs, standard_templates(session)))
+    for doc, (first, gap, second) in enumerate(cases):
+        end, length = (len(shingles(text)) + 2 for text in (first, second))
+        assert found[doc].licenses == ["BSD-2-Clause", "BSD-3-Clause"], doc
+        places = [(match.start, match.end) for match in found[doc].matches]
+        assert places == [(0, end), (end + gap, end + gap + length)], doc
+    assert found[len(cases)].licenses == ["BSD-3-Clause"]
+
+
 def test_odd_rows(session):
     notice = "All rights reserved"
     catalog = [

@@ -26,6 +26,8 @@ IMPERSONAL_CUES = (
     *("order", "invoice", "tracking", "serial", "isbn", "sku", "item", "ticket", "total"),
     *("version", "build", "commit", "sha256", "md5", "checksum", "uuid", "timestamp"),
 )
+# Words that stand before "at" and a web site in prose, and name no mailbox.
+SITE_LEADS = ("us", "me", "them", "it", "available", "online", "found", "hosted", "look", "more")
 
 
 def digits_of(value: Column) -> Column:
@@ -90,7 +92,7 @@ PROPOSALS = (
         "email",
         r"(?<![\w.+-])[\w.+-]++(?: ?[\[(]at[\])] ?| at | ?@ ?)"
         r"[\w-]++(?:(?: ?[\[(]dot[\])] ?| dot |\.)[\w-]++)++",
-        ("@", "at]", "at)", "dot]", "dot)", " dot "),
+        ("@", "at]", "at)", " at ", "dot]", "dot)", " dot "),
     ),
     Generator("ip", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])", (":",)),
     Generator(
@@ -134,6 +136,7 @@ def features(candidate: Column) -> Column:
         value.rlike(r"^\(?\d{3}\)?[ .-]\d{2,3}[ .-]\d{4}$"),
         value.rlike(r"^(?:(?:19|20)\d\d[./-]\d\d|\d\d?[./-]\d\d?[./-](?:19|20)\d\d)"),
         value.rlike(r"^(?:AKIA|gh[pos]_|sk[_-]|xox[bp]-)"),
+        value.rlike(rf"(?i)^(?:{'|'.join(SITE_LEADS)}) at "),
     ]
     contexts = [
         F.regexp_like(before, own_cues),

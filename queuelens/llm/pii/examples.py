@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuelens.llm.pii.candidates import CUES, IMPERSONAL_CUES, passes_luhn
+from queuelens.llm.pii.candidates import CUES, IMPERSONAL_CUES, SITE_LEADS, passes_luhn
 
 # In a shape, each of these signs stands for a random character, and ? for a Luhn check digit.
 PLACEHOLDERS = {
@@ -29,6 +29,7 @@ PERSONAL = {
 SUSPECT = {"card": ("#" * 16, "#### #### #### ####", "####-####-####-####")}
 # Shapes that are personal only if they are announced as such.
 AMBIGUOUS = {
+    "email": ("~~~ at ~~~~~~~.org", "~~~~~~~ at ~~~~~.com", "~~~.~~~~~ at ~~~~.~~~~~~.net"),
     "phone": ("%#########", "%##-####", "%## ### ###"),
     "ssn": ("%########",),
     "secret": ("&" * 17 + "#", "&" * 31 + "#", "&" * 39 + "#", "*" * 23 + "#", "^~~~~~~##!"),
@@ -40,6 +41,8 @@ HARMLESS = (
     *("&&&&&&&&-&&&&-4&&&-&&&&-&&&&&&&&&&&&", "~~~~/~~~~~~/~~~~~#/~~~", "~~~~~-~~~-~~~~~~-20##"),
     *("~~~~~~~~", "^~~~~~~", "https://~~~~~~.org/~~~~", "~~~~~@%.#.#", "## ## ## ## ## ## ##"),
 )
+# Shapes that look like an address but point to a web site, even where an address is announced.
+SITES = tuple(f"{lead} at ~~~~~~~.org" for lead in SITE_LEADS)
 # Words around a value that say nothing about it, and what may stand between a word and a value.
 PLAIN_WORDS = ("", "see", "and then", "it was", "note", "name", "siehe", "voir", "con", "value")
 LINKS = (" ", " ", ": ", "=", ' = "', " is ")
@@ -78,7 +81,7 @@ def _cases() -> list[tuple[str | None, tuple[str, ...], tuple[str, ...]]]:
         cases += [(kind, shapes, CUES[kind]), (None, shapes, PLAIN_WORDS)]
     for shapes in [*SUSPECT.values(), *AMBIGUOUS.values()]:
         cases.append((None, shapes, IMPERSONAL_CUES))
-    return cases
+    return [*cases, (None, SITES, CUES["email"] + PLAIN_WORDS)]
 
 
 def _strings(values: tuple[str, ...]) -> Column:

@@ -2,10 +2,12 @@
 
 import random
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from queuelens.llm.pii.candidates import PROPOSALS, RULES, generate
 from queuelens.llm.pii.examples import synthetic_examples
 from queuelens.llm.pii.model import cheapest_threshold, train_span_model
 from queuelens.llm.pii.redaction import find_personal_data, redact
@@ -85,6 +87,30 @@ def test_format_and_context_decide(session, model):
     assert [redacted[doc].text for doc in range(len(expected))] == list(expected.values())
 
 
+def test_the_gates_change_no_matches(session):
+    ats = ("@", " @ ", " at ", "[at]", " (at) ", "[at)")
+    dots = (".", " dot ", "[dot]", " (dot) ")
+    spelled = [f"ann{at}example{dot}org" for at in ats for dot in dots]
+    texts = documents(session, enumerate([*spelled, "10.0.0.1", "+1 202 555 0143", "a::b"]))
+    texts = texts.select("text").union(synthetic_examples(session, 1000).select("text"))
+    gated = RULES + PROPOSALS
+    ungated = tuple(replace(generator, needs=("",)) for generator in gated)
+    found = texts.select(*(generate(F.col("text"), own) for own in (gated, ungated))).collect()
+    assert [row[0] for row in found] == [row[1] for row in found]
+
+
+def test_a_plain_at_makes_an_address_where_one_is_announced(session, model):
+    expected = {
+        "write to ann at example.org": "write to [EMAIL]",
+        "email: ann.lee at mail.example.com today": "email: [EMAIL] today",
+        "the slides are available at example.org": "the slides are available at example.org",
+        "contact us at example.org": "contact us at example.org",
+        "it was sold at example.com": "it was sold at example.com",
+    }
+    redacted = by("doc_id", redact(documents(session, enumerate(expected)), model))
+    assert [redacted[doc].text for doc in range(len(expected))] == list(expected.values())
+
+
 def test_odd_rows_pass_through(session, model):
     many, runs = "é a@example.org " * 5000, f"{'7' * 200_000} {'a' * 200_000} @ {'1 ' * 3000}"
     rows = [(1, None), (2, ""), (None, "a@b.c"), (3, many), (3, many), (4, "a@b" + ".c" * 50_000)]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from queuelens.functions.clock import utc_date, utc_hour, utc_weekday, weekday_name
 from queuelens.operators.distributions import highest_median
 from queuelens.operators.joins import join_lookup
+from queuelens.operators.partitions import deal_out
 from queuelens.operators.ranking import with_compact_key
 from queuelens.plans.dimensions import (
     configured_directory,
@@ -66,6 +67,16 @@ def as_weighted(rows: DataFrame) -> DataFrame:
     )
 
 
+def dealt_by(rows: DataFrame, tables: Tables, *keys: str) -> DataFrame:
+    """Partition single measurements by `keys`, in tasks sized for the whole stored history."""
+    return deal_out(rows, tables.read("wait_times").count(), *keys)
+
+
+def repeats_together(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Let the rows of a ride and instant meet. Tasks are even however large one ride is."""
+    return dealt_by(rows, tables, "name_key", "ts")
+
+
 def _recent_waits(tables: Tables, as_of: datetime, days: int) -> DataFrame:
     recent = F.col("ts") > as_of - timedelta(days=days)
     return tables.read("wait_times").where(recent & F.col("wait_time").isNotNull())
@@ -103,8 +114,7 @@ def distinct_rows(tables: Tables, *carry: str, any_status: bool = False) -> Data
 
     Rides of one park that share a name aren't told apart. `carry` names what is needed out of
     `park_name`, `ride_name`, `operator`, `tier`, `local_hour` and `event_name`; all of these
-    follow from the reading, and nothing else is shuffled. The key includes the instant, so the
-    shuffle is even however large one ride is.
+    follow from the reading, and nothing else is shuffled.
     """
     waits = plausible(tables.read("wait_times"))
     reading = ["name_key", "ts", "wait_time", "evento"]
@@ -118,7 +128,7 @@ def distinct_rows(tables: Tables, *carry: str, any_status: bool = False) -> Data
         rows = with_local_hour(rows, tables)
     if "event_name" in carry:
         rows = with_event_name(rows, tables, F.col("utc_date"))
-    return as_weighted(rows.select(*reading, *carry).distinct())
+    return as_weighted(repeats_together(rows.select(*reading, *carry), tables).distinct())
 
 
 def sheet_rows(tables: Tables, *carry: str) -> DataFrame:

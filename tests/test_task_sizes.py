@@ -14,6 +14,7 @@ from tests.support import World, assert_as_defined
 STUDIES = [
     "park_headliner_curves",
     "park_headliner_ranking",
+    "sample_study",
 ]
 
 

@@ -15,6 +15,7 @@ from queuelens.plans.studies.cohorts import (
     OUTLIER_LIMIT,
     RECENT_DAYS,
     as_weighted,
+    dealt_by,
     plausible,
     recent_counts,
     recent_rows,
@@ -29,11 +30,12 @@ READING = ["name_key", "ts", "weekday", "status", "wait_time", "evento"]
 NO_EVENT = "Sin evento"
 MIN_DAYS_TO_COMPARE = 50
 
-# Columns that vary together are counted together, which keeps each tally small.
+# Columns that vary together are counted together, which keeps each tally small. Instants are
+# too many for a tally, so `ts` is counted apart.
 PROFILED_COLUMNS = (
     ("park_name", "country", "continent", "ride_name"),
     ("weekday", "status", "wait_time", "evento"),
-    ("ts", "utc_date", "utc_hour", "local_hour"),
+    ("utc_date", "utc_hour", "local_hour"),
 )
 
 
@@ -43,7 +45,8 @@ def column_profile(
     """Give the type, the nulls and the exact number of distinct values of each analysis column."""
     tables = open_tables(spark, source)
     rows = with_local_hour(recent_rows(tables, as_of, days, clock=True), tables)
-    return reduce(DataFrame.unionByName, map(_profile, tally_sets(rows, *PROFILED_COLUMNS)))
+    parts = [*tally_sets(rows, *PROFILED_COLUMNS), dealt_by(rows.select("ts", "n"), tables, "ts")]
+    return reduce(DataFrame.unionByName, map(_profile, parts))
 
 
 def _profile(rows: DataFrame) -> DataFrame:

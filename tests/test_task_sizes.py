@@ -15,6 +15,7 @@ STUDIES = [
     "park_headliner_curves",
     "park_headliner_ranking",
     "sample_study",
+    "column_profile",
 ]
 
 

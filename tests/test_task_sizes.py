@@ -16,6 +16,7 @@ STUDIES = [
     "park_headliner_ranking",
     "sample_study",
     "column_profile",
+    "operator_summary",
 ]
 
 

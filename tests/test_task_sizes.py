@@ -17,6 +17,7 @@ STUDIES = [
     "sample_study",
     "column_profile",
     "operator_summary",
+    "operator_study",
 ]
 
 

@@ -18,6 +18,7 @@ STUDIES = [
     "column_profile",
     "operator_summary",
     "operator_study",
+    "weekend_uplift",
 ]
 
 

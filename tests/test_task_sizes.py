@@ -20,6 +20,7 @@ STUDIES = [
     "operator_study",
     "weekend_uplift",
     "tier_study",
+    "parks_within_operator",
 ]
 
 

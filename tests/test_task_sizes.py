@@ -22,6 +22,7 @@ STUDIES = [
     "tier_study",
     "parks_within_operator",
     "tier_coverage",
+    "operator_time_patterns",
 ]
 
 

@@ -23,6 +23,7 @@ STUDIES = [
     "parks_within_operator",
     "tier_coverage",
     "operator_time_patterns",
+    "operator_box_stats",
 ]
 
 

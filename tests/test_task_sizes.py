@@ -25,6 +25,7 @@ STUDIES = [
     "operator_time_patterns",
     "operator_box_stats",
     "event_study",
+    "operator_wait_density",
 ]
 
 

@@ -19,6 +19,7 @@ from queuelens.plans.studies.cohorts import (
     plausible,
     recent_counts,
     recent_rows,
+    repeats_together,
     with_local_hour,
 )
 from queuelens.settings import AS_OF
@@ -68,7 +69,8 @@ def quality_report(
     spark: SparkSession, source: Source, *, as_of: datetime = AS_OF, days: int = RECENT_DAYS
 ) -> DataFrame:
     """Count the outliers among recent measurements, and every other defect among the rest."""
-    rows = recent_rows(open_tables(spark, source), as_of, days, clock=True)
+    tables = open_tables(spark, source)
+    rows = repeats_together(recent_rows(tables, as_of, days, clock=True), tables)
     no_clock = F.col("timezone").isNull().alias("no_clock")
     readings = rows.groupBy(*READING, no_clock).agg(F.count("*").alias("n"))
     kept = F.col("wait_time") <= OUTLIER_LIMIT
@@ -117,7 +119,8 @@ def park_coverage(
     spark: SparkSession, source: Source, *, as_of: datetime = AS_OF, days: int = RECENT_DAYS
 ) -> DataFrame:
     """Rank all parks by their clean recent rows, and flag those with too few days as `sparse`."""
-    rows = plausible(recent_rows(open_tables(spark, source), as_of, days))
+    tables = open_tables(spark, source)
+    rows = repeats_together(plausible(recent_rows(tables, as_of, days)), tables)
     readings = as_weighted(rows.select(*READING, "park_name").distinct())
     parks = describe(readings, ["park_name"], "median_wait")
     ranked = with_place(
@@ -146,7 +149,8 @@ def clean_waits(
     rows = with_local_hour(recent_rows(warehouse, as_of, days, clock=True), warehouse)
     kept = F.col("wait_time") <= limit
     ride = ["park_name", "country", "continent", "ride_name"]
-    clean = as_weighted(rows.where(kept).select(*READING, *ride, "local_hour").distinct()).select(
+    readings = repeats_together(rows.where(kept).select(*READING, *ride, "local_hour"), warehouse)
+    clean = as_weighted(readings.distinct()).select(
         *ride,
         "ts",
         "utc_date",

@@ -26,6 +26,9 @@ STUDIES = [
     "operator_box_stats",
     "event_study",
     "operator_wait_density",
+    "clean_waits",
+    "quality_report",
+    "park_coverage",
 ]
 
 

@@ -29,6 +29,7 @@ STUDIES = [
     "clean_waits",
     "quality_report",
     "park_coverage",
+    "hourly_wait_band",
 ]
 
 

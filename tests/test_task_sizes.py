@@ -30,6 +30,7 @@ STUDIES = [
     "quality_report",
     "park_coverage",
     "hourly_wait_band",
+    "event_ranking",
 ]
 
 

@@ -31,6 +31,7 @@ STUDIES = [
     "park_coverage",
     "hourly_wait_band",
     "event_ranking",
+    "tier_heatmap",
 ]
 
 

@@ -32,6 +32,7 @@ STUDIES = [
     "hourly_wait_band",
     "event_ranking",
     "tier_heatmap",
+    "tier_event_impact",
 ]
 
 

@@ -2,7 +2,8 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 500_000
 # Up to so many partitions Spark streams a shuffle to disk. Beyond, senders buffer their rows.
@@ -22,3 +23,14 @@ def deal_out(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     most = max(MOST_STREAMED_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions")))
     wanted = max(math.ceil(size / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
     return rows.repartition(min(wanted, most), *keys)
+
+
+def sorted_distinct(rows: DataFrame, varied: str) -> DataFrame:
+    """`distinct` for rows that were dealt out, by sorting them on their most `varied` column first.
+
+    Spark aggregates in two steps even if no shuffle lies between them, so with `distinct` a task
+    holds all its rows in two hash tables at once. A sort holds them once.
+    """
+    others = [name for name in rows.columns if name != varied]
+    copy = F.row_number().over(Window.partitionBy(varied, *others).orderBy(varied))
+    return rows.withColumn("_copy", copy).where(F.col("_copy") == 1).drop("_copy")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from queuelens.functions.clock import utc_date, utc_hour, utc_weekday, weekday_name
 from queuelens.operators.distributions import highest_median
 from queuelens.operators.joins import join_lookup
-from queuelens.operators.partitions import deal_out
+from queuelens.operators.partitions import deal_out, sorted_distinct
 from queuelens.operators.ranking import with_compact_key
 from queuelens.plans.dimensions import (
     configured_directory,
@@ -128,7 +128,8 @@ def distinct_rows(tables: Tables, *carry: str, any_status: bool = False) -> Data
         rows = with_local_hour(rows, tables)
     if "event_name" in carry:
         rows = with_event_name(rows, tables, F.col("utc_date"))
-    return as_weighted(repeats_together(rows.select(*reading, *carry), tables).distinct())
+    dealt = repeats_together(rows.select(*reading, *carry), tables)
+    return as_weighted(sorted_distinct(dealt, "ts"))
 
 
 def sheet_rows(tables: Tables, *carry: str) -> DataFrame:

@@ -10,6 +10,7 @@ from queuelens.plans.studies import cohorts
 
 STUDIES = [
     "park_headliner_ranking",
+    "operator_summary",
 ]
 
 

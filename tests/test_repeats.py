@@ -11,6 +11,7 @@ from queuelens.plans.studies import cohorts
 STUDIES = [
     "park_headliner_ranking",
     "operator_summary",
+    "operator_study",
 ]
 
 

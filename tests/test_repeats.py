@@ -12,6 +12,7 @@ STUDIES = [
     "park_headliner_ranking",
     "operator_summary",
     "operator_study",
+    "weekend_uplift",
 ]
 
 

@@ -13,6 +13,7 @@ STUDIES = [
     "operator_summary",
     "operator_study",
     "weekend_uplift",
+    "tier_study",
 ]
 
 

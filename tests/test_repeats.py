@@ -15,6 +15,7 @@ STUDIES = [
     "weekend_uplift",
     "tier_study",
     "parks_within_operator",
+    "tier_coverage",
 ]
 
 

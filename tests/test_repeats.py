@@ -18,6 +18,7 @@ STUDIES = [
     "tier_coverage",
     "operator_time_patterns",
     "operator_box_stats",
+    "event_study",
 ]
 
 

@@ -20,6 +20,7 @@ STUDIES = [
     "operator_box_stats",
     "event_study",
     "operator_wait_density",
+    "hourly_wait_band",
 ]
 
 

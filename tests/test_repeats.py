@@ -21,6 +21,7 @@ STUDIES = [
     "event_study",
     "operator_wait_density",
     "hourly_wait_band",
+    "event_ranking",
 ]
 
 

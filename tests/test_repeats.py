@@ -22,6 +22,7 @@ STUDIES = [
     "operator_wait_density",
     "hourly_wait_band",
     "event_ranking",
+    "tier_heatmap",
 ]
 
 

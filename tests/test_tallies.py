@@ -1,6 +1,12 @@
 """Tallies of several grains are stored as they leave the aggregate, without being sorted."""
 
+import pytest
+
+from queuelens.operators import distributions
 from queuelens.operators.distributions import tally_sets
+from queuelens.plans.studies.events import event_ranking
+from queuelens.session import materialize
+from tests.support import pick
 
 
 def test_grains_share_their_files_and_stay_apart(spark):
@@ -10,3 +16,25 @@ def test_grains_share_their_files_and_stay_apart(spark):
     assert sorted(map(tuple, parks.collect()), key=str) == [("a", 19), (None, 12)]
     assert sorted(map(tuple, waits.collect()), key=str) == [(5, 21), (None, 10)]
     assert len({path.rpartition("/")[0] for path in parks.inputFiles() + waits.inputFiles()}) == 1
+
+
+@pytest.fixture
+def stored_tallies(monkeypatch):
+    stored = []
+
+    def recording(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(distributions, "materialize", recording)
+    return stored
+
+
+def test_normal_days_add_nothing_to_the_tallies_of_events(world, stored_tallies):
+    fair = {"nombre": "Fair", "desde": "2026-01-05", "hasta": "2026-01-07"}
+    world.park(1, "Pier", rides=[("r", "Wheel", 1)], eventos=[fair])
+    world.waits("r", "2026-01-01", [5, 10, 15, 20] * 30, minutes=360)
+    ranking = pick(world.query(event_ranking), "n_days", "n_rows", "event_median", "baseline")
+    assert ranking == [(3, 12, 12.5, 12.5)]
+    waits, dates = 2 * 4, 3 + 1
+    assert [tallies.count() for tallies in stored_tallies] == [waits + dates]
